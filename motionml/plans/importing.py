@@ -120,3 +120,52 @@ def import_upsert(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, fresh_dir(spark, "import_upsert"))
     store.overwrite(PREPARED, merge_by_id(stored, incoming), meta={"features": features})
     return store.read(PREPARED)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for a strict
+# import: valid files only, one path (the first in byte order) per content.
+
+IMPORTED_ROWS_SQL = """
+WITH cat AS (
+  SELECT string_agg(name, ',' ORDER BY CASE WHEN name = 'activity' THEN 1000000
+                                           ELSE TRY_CAST(substr(name, 9) AS INTEGER) END) AS header
+  FROM attribute_catalog),
+files AS (
+  SELECT path, md5(string_agg(text || chr(10), '' ORDER BY line_no)) AS md5
+  FROM csv_lines GROUP BY path),
+heads AS (
+  SELECT path, regexp_replace(regexp_replace(text, '\\r$', ''), '^' || chr(65279), '') AS header
+  FROM csv_lines WHERE line_no = 1),
+data AS (
+  SELECT path, line_no, string_split(regexp_replace(text, '\\r$', ''), ',') AS cells
+  FROM csv_lines WHERE line_no > 1 AND NOT regexp_full_match(text, '\\s*')),
+checked AS (
+  SELECT *, len(cells) = 562
+        AND len(list_filter(cells[1:561],
+              lambda c: NOT regexp_full_match(c, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'))) = 0
+        AND (cells[562] = '' OR (regexp_full_match(cells[562], '[+-]?[0-9]+')
+                                 AND TRY_CAST(cells[562] AS INTEGER) IS NOT NULL)) AS valid
+  FROM data),
+good AS (
+  SELECT f.path, f.md5 FROM files f JOIN heads h USING (path) CROSS JOIN cat
+  WHERE h.header = cat.header
+    AND NOT EXISTS (SELECT 1 FROM checked c WHERE c.path = f.path AND NOT c.valid)),
+chosen AS (SELECT md5, min(path) AS path FROM good GROUP BY md5),
+numbered AS (
+  SELECT d.*, c.md5, row_number() OVER (PARTITION BY d.path ORDER BY d.line_no) - 1 AS row
+  FROM data d JOIN chosen c USING (path))
+SELECT md5 || '_' || CAST(row AS VARCHAR) AS _id,
+       regexp_extract(path, '[^/]*$', 0) AS file,
+       row,
+       CASE WHEN cells[562] <> '' THEN CAST(cells[562] AS INTEGER) END AS activity,
+       list_transform(cells[1:561], lambda c: CAST(CAST(c AS FLOAT) AS DOUBLE)) AS features
+FROM numbered
+"""
+
+UPSERTED_IMPORT_SQL = f"""
+WITH incoming AS ({IMPORTED_ROWS_SQL}),
+stored AS (SELECT _id, file, row, activity,
+                  CAST(list_value(*COLUMNS('^feature_')) AS DOUBLE[]) AS features FROM readings)
+SELECT * FROM stored WHERE _id NOT IN (SELECT _id FROM incoming)
+UNION ALL SELECT * FROM incoming
+"""

@@ -63,3 +63,71 @@ def row_count(spark: SparkSession, folder: str, tables=COUNTED_TABLES) -> DataFr
     counts = [read_table(spark, folder, t).agg(F.count(F.lit(1)).alias("n_rows"))
               .select(F.lit(t).alias("table_name"), "n_rows") for t in tables]
     return reduce(DataFrame.unionByName, counts)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each
+# report returns; the tests compare the jobs with it.
+
+ACCURACY_SQL = """
+SELECT CAST(count(*) FILTER (WHERE prediction = activity) AS DOUBLE)
+       / NULLIF(count(*) FILTER (WHERE activity IS NOT NULL), 0) AS accuracy
+FROM scored_rows
+"""
+
+ACCURACY_TALLY_SQL = """
+SELECT n_right, n_total - n_right AS n_wrong, n_total,
+       CAST(round_even(CAST(n_right AS DOUBLE) * 100 / NULLIF(n_total, 0), 0) AS INTEGER) AS percent
+FROM (SELECT count(*) FILTER (WHERE prediction = activity) AS n_right, count(*) AS n_total
+      FROM scored_rows WHERE activity IS NOT NULL)
+"""
+
+EVALUATE_JOB_SQL = """
+SELECT n_labelled, n_right,
+       round_even(CAST(n_right AS DOUBLE) * 100 / NULLIF(n_labelled, 0), 2) AS accuracy_pct
+FROM (SELECT count(*) AS n_labelled, count(*) FILTER (WHERE prediction = activity) AS n_right
+      FROM scored_rows WHERE activity IS NOT NULL)
+"""
+
+ACCURACY_OVERALL_AND_HOLDOUT_SQL = """
+SELECT count(*) AS n_all,
+       CAST(count(*) FILTER (WHERE prediction = activity) AS DOUBLE) / NULLIF(count(*), 0) AS acc_all,
+       count(*) FILTER (WHERE held) AS n_holdout,
+       CAST(count(*) FILTER (WHERE held AND prediction = activity) AS DOUBLE)
+         / NULLIF(count(*) FILTER (WHERE held), 0) AS acc_holdout
+FROM (SELECT *, (('0x' || substr(md5('1234:' || _id), 1, 8))::BIGINT % 10000) >= 8000 AS held
+      FROM scored_rows WHERE activity IS NOT NULL)
+"""
+
+CONFUSION_COUNTS_SQL = """
+SELECT activity, prediction, count(*) AS n
+FROM scored_rows WHERE activity IS NOT NULL GROUP BY activity, prediction
+"""
+
+ACCURACY_BY_FILE_SQL = """
+SELECT file, count(*) AS n_labelled, count(*) FILTER (WHERE prediction = activity) AS n_right,
+       CAST(count(*) FILTER (WHERE prediction = activity) AS DOUBLE) / count(*) AS accuracy
+FROM scored_rows WHERE activity IS NOT NULL GROUP BY file
+"""
+
+RESULTS_CHECK_SQL = """
+SELECT count(*) AS n_rows,
+       count(*) FILTER (WHERE coalesce(len(probability), -1) <> 7
+                           OR coalesce(len(raw_prediction), -1) <> 7) AS n_bad_length,
+       count(*) FILTER (WHERE len(probability) = 7 AND NOT coalesce(
+           abs(list_sum(probability) - 1) <= 1e-9 AND list_min(probability) >= 0
+           AND list_max(probability) <= 1, false)) AS n_bad_sum,
+       count(*) FILTER (WHERE NOT coalesce(
+           prediction = floor(prediction) AND prediction >= 0 AND prediction < len(probability)
+           AND probability[CAST(prediction AS INTEGER) + 1] = list_max(probability), false))
+         AS n_bad_prediction,
+       count(*) FILTER (WHERE activity IS NULL) AS n_unlabelled
+FROM scored_rows
+"""
+
+ROW_COUNT_SQL = """
+SELECT 'attribute_catalog' AS table_name, count(*) AS n_rows FROM attribute_catalog
+UNION ALL SELECT 'readings', count(*) FROM readings
+UNION ALL SELECT 'csv_lines', count(*) FROM csv_lines
+UNION ALL SELECT 'scored_rows', count(*) FROM scored_rows
+UNION ALL SELECT 'score_updates', count(*) FROM score_updates
+"""

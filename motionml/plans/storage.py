@@ -77,3 +77,18 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
     store.overwrite(RESULTS, read_table(spark, folder, "scored_rows"))
     store.append(RESULTS, read_table(spark, folder, "score_updates"))
     return store.read(RESULTS)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+STORED_RESULTS_SQL = "SELECT * FROM scored_rows"
+
+APPENDED_RESULTS_SQL = "SELECT * FROM scored_rows UNION ALL SELECT * FROM score_updates"
+
+UPSERTED_RESULTS_SQL = """
+WITH latest AS (
+  SELECT DISTINCT * FROM score_updates u
+  WHERE scored_at = (SELECT max(scored_at) FROM score_updates v WHERE v._id = u._id))
+SELECT * FROM scored_rows WHERE _id NOT IN (SELECT _id FROM score_updates)
+UNION ALL SELECT * FROM latest
+"""
