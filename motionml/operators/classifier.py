@@ -37,6 +37,15 @@ class GateRejected(RuntimeError):
     """The model's holdout accuracy did not clear the gate."""
 
 
+class NoTrainingRows(RuntimeError):
+    """No row has a label and a complete set of features."""
+
+
+def _require_rows(df: DataFrame) -> None:
+    if df.isEmpty():
+        raise NoTrainingRows("no training row has a label and no null feature; nothing to fit")
+
+
 def pack(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus ``features``: the named columns as one array<double>,
     nulls kept as null entries."""
@@ -80,6 +89,7 @@ def fit(rows: DataFrame, label: str = LABEL, base: dict | None = None,
         for key, value in params.items():
             merged[lr.getParam(key)] = value
     data = training_frame(usable(rows, label), label)
+    _require_rows(data)
     return lr.fit(data, merged) if merged else lr.fit(data)
 
 
@@ -152,6 +162,7 @@ def fit_with_holdout(rows: DataFrame, label: str = LABEL, key: str = "_id",
     data = usable(rows, label).select(split_side(key).alias("split"), "features", label)
     cached = training_frame(data, label, extra=["split"]).persist()
     try:
+        _require_rows(cached.where(F.col("split") == "train"))
         lr = logistic_regression(label)
         model = lr.fit(cached.where(F.col("split") == "train"),
                        {lr.getParam(k): v for k, v in settings.items()})

@@ -89,11 +89,8 @@ def catalog_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, tables as views under their names). The catalog's
-# stored row order is its column order; for these tables that order is
-# feature_1 .. feature_561 followed by activity, which the SQL spells out.
-
-_CATALOG_ORDER = ("CASE WHEN name = 'activity' THEN 1000000 "
-                  "ELSE TRY_CAST(substr(name, 9) AS INTEGER) END")
+# stored row order is its column order; a plain scan of its single row group
+# keeps that order.
 _DATA_LINES = "line_no > 1 AND NOT regexp_full_match(text, '\\s*')"
 _BODY = "regexp_replace(text, '\\r$', '')"
 _HEADER_BODY = "regexp_replace(regexp_replace(text, '\\r$', ''), '^' || chr(65279), '')"
@@ -127,7 +124,7 @@ FROM ({FILE_MD5_SQL}) GROUP BY md5 HAVING count(*) >= 2
 """
 
 CSV_HEADER_CHECK_SQL = f"""
-WITH c AS (SELECT list(name ORDER BY {_CATALOG_ORDER}) AS names FROM attribute_catalog),
+WITH c AS (SELECT list(name) AS names FROM attribute_catalog),
 h AS (SELECT path, starts_with(text, chr(65279)) AS has_bom, ends_with(text, chr(13)) AS crlf,
              string_split({_HEADER_BODY}, ',') AS got
       FROM csv_lines WHERE line_no = 1),
@@ -169,7 +166,7 @@ FROM range(1, 563) p(position) LEFT JOIN k USING (position) LEFT JOIN hn USING (
 """
 
 CATALOG_SCHEMA_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY {_CATALOG_ORDER}) AS INTEGER) AS position, name,
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, name,
        CASE type WHEN 'float' THEN 'float' WHEN 'integer' THEN 'int' END AS field_type,
        false AS nullable
 FROM attribute_catalog

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionml.functions.columns import feature_columns
 from motionml.operators import classifier as clf
 from motionml.operators.importer import PREPARED_SCHEMA, import_files, import_lines
 from motionml.session import ensure_checkpoint_dir, fresh_dir
@@ -115,10 +116,12 @@ def import_upsert(spark: SparkSession, folder: str) -> DataFrame:
     lines, catalog = _inputs(spark, folder)
     readings = read_table(spark, folder, "readings")
     features, _ = split_catalog(catalog)
-    stored = clf.pack(readings, features, ["_id", "file", "row", "activity"])
-    incoming = import_files(lines, catalog).rows
+    stored_features = feature_columns(readings.columns)
+    stored = clf.pack(readings, stored_features, ["_id", "file", "row", "activity"])
+    # Incoming rows follow the catalog's order; bind them to the stored order by name.
+    incoming = clf.align_features(import_files(lines, catalog).rows, features, stored_features)
     store = TableStore(spark, fresh_dir(spark, "import_upsert"))
-    store.overwrite(PREPARED, merge_by_id(stored, incoming), meta={"features": features})
+    store.overwrite(PREPARED, merge_by_id(stored, incoming), meta={"features": stored_features})
     return store.read(PREPARED)
 
 
@@ -126,10 +129,7 @@ def import_upsert(spark: SparkSession, folder: str) -> DataFrame:
 # import: valid files only, one path (the first in byte order) per content.
 
 IMPORTED_ROWS_SQL = """
-WITH cat AS (
-  SELECT string_agg(name, ',' ORDER BY CASE WHEN name = 'activity' THEN 1000000
-                                           ELSE TRY_CAST(substr(name, 9) AS INTEGER) END) AS header
-  FROM attribute_catalog),
+WITH cat AS (SELECT string_agg(name, ',') AS header FROM attribute_catalog),
 files AS (
   SELECT path, md5(string_agg(text || chr(10), '' ORDER BY line_no)) AS md5
   FROM csv_lines GROUP BY path),
