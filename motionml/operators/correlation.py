@@ -31,7 +31,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MOMENT_SCHEMA = ("i int, j int, n double, sx double, sy double, "
@@ -90,13 +90,12 @@ def pair_moments(df: DataFrame, columns: Sequence[str], max_partials: int | None
     (0-based positions in ``columns``), over rows where both cells are present.
 
     ``max_partials`` caps the number of partial results (one per task); by
-    default twice the default parallelism. Larger inputs are read by fewer,
-    longer tasks, which keeps the shuffle of partial statistics bounded.
+    default twice the default parallelism, so every core still reads data
+    while the shuffle of partial statistics stays bounded by
+    ``max_partials * pairs`` rows however large the input is.
     """
-    data = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{k}") for k, c in enumerate(columns)])
-    limit = max_partials or 2 * data.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() > limit:
-        data = data.coalesce(limit)
+    limit = max_partials or 2 * df.sparkSession.sparkContext.defaultParallelism
+    data = df.select(*columns).coalesce(limit)
     partials = data.mapInPandas(_moment_batches(len(columns)), MOMENT_SCHEMA)
     return partials.groupBy("i", "j").agg(
         *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
@@ -114,25 +113,18 @@ def _pearson() -> F.Column:
             .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
-def _names(spark: SparkSession, columns: Sequence[str], prefix: str) -> DataFrame:
-    return spark.createDataFrame([(k, c) for k, c in enumerate(columns)],
-                                 f"{prefix}_pos int, {prefix} string")
-
-
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(col_a, col_b, r)`` for every pair with col_a before col_b in ``columns``.
+    """``(col_a, col_b, r, i, j)`` for every pair with col_a before col_b in
+    ``columns`` (i, j are 0-based positions).
 
     r is null when fewer than two rows hold both cells or either column is
     constant on them.
     """
-    spark = df.sparkSession
-    moments = pair_moments(df, columns)
-    a = F.broadcast(_names(spark, columns, "col_a"))
-    b = F.broadcast(_names(spark, columns, "col_b"))
-    return (moments.select("i", "j", _pearson().alias("r"))
-            .join(a, F.col("i") == F.col("col_a_pos"))
-            .join(b, F.col("j") == F.col("col_b_pos"))
-            .select("col_a", "col_b", "r", "i", "j"))
+    names = F.array(*[F.lit(c) for c in columns])
+    return pair_moments(df, columns).select(
+        F.element_at(names, F.col("i") + 1).alias("col_a"),
+        F.element_at(names, F.col("j") + 1).alias("col_b"),
+        _pearson().alias("r"), "i", "j")
 
 
 def correlated_pairs(matrix: DataFrame, threshold: float = 0.5, absolute: bool = False) -> DataFrame:

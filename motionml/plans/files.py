@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionml.operators.importer import import_files
+from motionml.session import ensure_checkpoint_dir
 from motionml.sources import catalog as cat
 from motionml.sources import csvfiles
 from motionml.sources.folder import read_table
@@ -180,3 +182,11 @@ SELECT CAST(count(*) AS INTEGER) AS n_columns,
        CAST(count(*) - count(DISTINCT name) AS INTEGER) AS n_repeated_names
 FROM attribute_catalog
 """
+
+
+def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV file with its import verdict (imported, duplicate or rejected),
+    content hash, size and, for rejected files, the first reason."""
+    ensure_checkpoint_dir(spark)
+    result = import_files(_lines(spark, folder), _entries(spark, folder))
+    return result.files.select("path", "md5", "n_bytes", "status", "reason")

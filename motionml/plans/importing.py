@@ -47,9 +47,10 @@ def import_into(store: TableStore, lines: DataFrame, catalog: list[CatalogEntry]
 
 
 def import_in_batches(store: TableStore, lines: DataFrame, catalog: list[CatalogEntry],
-                      batch_format: str = "yyyy-MM", max_batches: int | None = None) -> int:
+                      batch_format: str = "yyyy-QQQ", max_batches: int | None = None) -> int:
     """Restartable import: files not yet in the ledger are taken in batches by
-    the period of their ``modified`` time (oldest first); each batch appends its
+    the period of their ``modified`` time (``batch_format``, a date pattern;
+    calendar quarters by default), oldest first; each batch appends its
     rows and its ledger entries (path, md5, status) in one commit, so a batch is
     published whole or not at all and a restart skips every recorded file.
     Content already imported adds nothing. Returns the number of batches run."""

@@ -131,3 +131,18 @@ UNION ALL SELECT 'csv_lines', count(*) FROM csv_lines
 UNION ALL SELECT 'scored_rows', count(*) FROM scored_rows
 UNION ALL SELECT 'score_updates', count(*) FROM score_updates
 """
+
+
+def accuracy_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of stored scored rows per calendar month of ``scored_at``, to see
+    whether the model in use drifts; labelled rows only, repeats counted."""
+    scored = _scored(spark, folder).withColumn("month", F.date_format("scored_at", "yyyy-MM"))
+    return metrics.accuracy_by_group(scored, "month")
+
+
+ACCURACY_BY_MONTH_SQL = """
+SELECT strftime(scored_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS n_labelled,
+       count(*) FILTER (WHERE prediction = activity) AS n_right,
+       CAST(count(*) FILTER (WHERE prediction = activity) AS DOUBLE) / count(*) AS accuracy
+FROM scored_rows WHERE activity IS NOT NULL GROUP BY 1
+"""

@@ -99,10 +99,10 @@ def verify_lines(lines: DataFrame, stored_model, label: str = "activity") -> Dat
     data = (prepared.where("is_data")
             .select("path", "line_no", csvfiles.split_cells("body").alias("cells"))
             .join(layout, "path"))
-    values = F.transform("picks", lambda p: F.when(p > 0, F.element_at("cells", F.greatest(p, F.lit(1)))))
+    values = F.transform("picks", lambda p: F.when(p > 0, F.try_element_at("cells", F.greatest(p, F.lit(1)))))
     data = data.select("path", "cells", "width", "label_at", values.alias("values"),
                        F.when(F.col("label_at") > 0,
-                              F.element_at("cells", F.greatest(F.col("label_at"), F.lit(1)))).alias("label_cell"))
+                              F.try_element_at("cells", F.greatest(F.col("label_at"), F.lit(1)))).alias("label_cell"))
     line_ok = ((F.size("cells") == F.col("width")) & (F.col("label_at") > 0)
                & F.forall("values", lambda v: F.coalesce(v.rlike(csvfiles.NUMBER_RE), F.lit(False)))
                & ((F.col("label_cell") == "") | (F.col("label_cell").rlike(csvfiles.WHOLE_RE)

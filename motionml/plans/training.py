@@ -160,21 +160,19 @@ def lr_threshold_binary(spark: SparkSession, folder: str) -> DataFrame:
 def reduced_train_job(spark: SparkSession, folder: str) -> DataFrame:
     """Drop correlated features (chosen on training rows), fit on the rest and
     tally holdout predictions; nothing is stored."""
-    rows, names = packed_readings(spark, folder)
-    data = clf.usable(rows).withColumn("split", split_side("_id"))
-    wide = data.select("split", clf.LABEL, *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
-    wide = wide.persist()
-    try:
-        train = wide.where(F.col("split") == "train")
-        pruner = CorrelationPruner(inputCols=names, threshold=0.5, absolute=False).fit(train)
-        kept = pruner.kept()
-        kept_rows = clf.pack(wide, kept, ["split", clf.LABEL])
-        model = clf.fit(kept_rows.where(F.col("split") == "train"),
-                        base=clf.QUICK_SETTINGS, overrides=[clf.KEPT_SETTINGS])
-        scored = clf.score(model, kept_rows.where(F.col("split") == "test"), [clf.LABEL])
-        tally = accuracy_tally(scored).collect()[0]
-    finally:
-        wide.unpersist()
+    readings = read_table(spark, folder, "readings")
+    names = list_features(readings.columns)
+    values = F.array(*[F.col(f"`{c}`") for c in names])
+    usable = readings.where(F.col(clf.LABEL).isNotNull() & ~F.exists(values, lambda x: x.isNull())) \
+                     .withColumn("split", split_side("_id"))
+    pruner = CorrelationPruner(inputCols=names, threshold=0.5, absolute=False) \
+        .fit(usable.where(F.col("split") == "train"))
+    kept = pruner.kept()
+    kept_rows = clf.pack(usable, kept, ["split", clf.LABEL])
+    model = clf.fit(kept_rows.where(F.col("split") == "train"),
+                    base=clf.QUICK_SETTINGS, overrides=[clf.KEPT_SETTINGS])
+    scored = clf.score(model, kept_rows.where(F.col("split") == "test"), [clf.LABEL])
+    tally = accuracy_tally(scored).collect()[0]
     return spark.createDataFrame(
         [(len(kept), tally["n_right"], tally["n_wrong"], tally["n_total"], tally["percent"])],
         "n_kept int, n_right bigint, n_wrong bigint, n_total bigint, percent int")

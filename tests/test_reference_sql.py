@@ -17,6 +17,7 @@ CASES = [
     (results.accuracy_by_file, results.ACCURACY_BY_FILE_SQL),
     (results.results_check, results.RESULTS_CHECK_SQL),
     (results.row_count, results.ROW_COUNT_SQL),
+    (results.accuracy_by_month, results.ACCURACY_BY_MONTH_SQL),
     (readings.project_columns, readings.PROJECT_COLUMNS_SQL),
     (readings.feature_columns, readings.FEATURE_COLUMNS_SQL),
     (readings.duplicate_rows, readings.DUPLICATE_ROWS_SQL),
