@@ -39,7 +39,8 @@ def latest_per_key(incoming: DataFrame, key: str = "_id", order: str = "scored_a
 def upsert(stored: DataFrame, incoming: DataFrame, key: str = "_id", order: str = "scored_at") -> DataFrame:
     """Stored rows whose key is not incoming, plus the latest incoming row per key."""
     winners = latest_per_key(incoming, key, order)
-    kept = stored.join(winners.select(key), key, "left_anti")
+    # Every incoming key has a winner, so the keys to replace are the incoming keys.
+    kept = stored.join(incoming.select(key).distinct(), key, "left_anti")
     return kept.unionByName(winners)
 
 
