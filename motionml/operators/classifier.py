@@ -155,29 +155,23 @@ def fit_with_holdout(rows: DataFrame, label: str = LABEL, key: str = "_id",
                      settings: dict | None = None) -> HoldoutResult:
     """Hash split of the usable rows, fit on the train side, accuracy on the test side.
 
-    The usable rows are cached once: the fit passes over them many times and
-    the holdout pass reads them again.
+    Spark ML caches its own copy of the training instances for the iterations,
+    so the input is not cached again here; one more pass counts both sides and
+    the right test predictions.
     """
     settings = dict(KEPT_SETTINGS if settings is None else settings)
-    data = usable(rows, label).select(split_side(key).alias("split"), "features", label)
-    cached = training_frame(data, label, extra=["split"]).persist()
-    try:
-        _require_rows(cached.where(F.col("split") == "train"))
-        lr = logistic_regression(label)
-        model = lr.fit(cached.where(F.col("split") == "train"),
-                       {lr.getParam(k): v for k, v in settings.items()})
-        counts = (model.transform(cached)
-                  .groupBy("split")
-                  .agg(F.count(F.lit(1)).alias("n"),
-                       F.count_if(F.col("prediction") == F.col(label)).alias("n_right"))
-                  .collect())
-    finally:
-        cached.unpersist()
-    by_side = {r["split"]: r for r in counts}
-    n_train = int(by_side["train"]["n"]) if "train" in by_side else 0
-    n_test = int(by_side["test"]["n"]) if "test" in by_side else 0
-    n_right = int(by_side["test"]["n_right"]) if "test" in by_side else 0
-    return HoldoutResult(model, n_train, n_test, n_right)
+    data = training_frame(usable(rows, label).select(split_side(key).alias("split"), "features", label),
+                          label, extra=["split"])
+    train = data.where(F.col("split") == "train")
+    _require_rows(train)
+    lr = logistic_regression(label)
+    model = lr.fit(train, {lr.getParam(k): v for k, v in settings.items()})
+    test = F.col("split") == "test"
+    counts = (model.transform(data)
+              .agg(F.count_if(~test).alias("n_train"), F.count_if(test).alias("n_test"),
+                   F.count_if(test & (F.col("prediction") == F.col(label))).alias("n_right"))
+              .collect()[0])
+    return HoldoutResult(model, int(counts["n_train"]), int(counts["n_test"]), int(counts["n_right"]))
 
 
 def gate_passes(accuracy: float | None, threshold: float = GATE_THRESHOLD) -> bool:

@@ -28,10 +28,6 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, list[CatalogEn
     return read_table(spark, folder, "csv_lines"), catalog_entries(read_table(spark, folder, "attribute_catalog"))
 
 
-def _content_hash(id_column: str = "_id"):
-    return F.substring_index(F.col(id_column), "_", 1)
-
-
 def import_into(store: TableStore, lines: DataFrame, catalog: list[CatalogEntry]) -> int:
     """Strict import of ``lines`` as the store's prepared table (replacing it);
     the per-file report, rejected files with their reasons included, is stored
@@ -65,15 +61,21 @@ def import_in_batches(store: TableStore, lines: DataFrame, catalog: list[Catalog
         keys = keys[:max_batches]
     for key in keys:
         batch_lines = lines.join(files.where(F.col("batch") == key).select("path"), "path", "left_semi")
-        done = None
-        if store.exists(PREPARED):
-            done = store.read(PREPARED).select(_content_hash().alias("md5")).distinct()
-        result = import_files(batch_lines, catalog, skip_md5=done)
+        result = import_files(batch_lines, catalog, skip_md5=imported_content(store))
         entries = result.files.select("path", "md5", "status", "reason", F.lit(key).alias("batch"))
         store.append_with(PREPARED, result.rows, {LEDGER: entries}, meta={"features": features})
     return len(keys)
 
 
+def imported_content(store: TableStore, table: str = PREPARED) -> DataFrame | None:
+    """Content hashes already imported into ``table``, from its ledger (one row
+    per file, so this never rereads the imported rows)."""
+    ledger = store.read_sidecar(table, LEDGER)
+    if ledger is None:
+        return None
+    return ledger.where(F.col("status") == "imported").select("md5").distinct()
+
+
 def merge_by_id(stored: DataFrame, incoming: DataFrame, key: str = "_id") -> DataFrame:
     """Stored rows whose key no incoming row has, plus every incoming row."""
     return stored.join(incoming.select(key).distinct(), key, "left_anti").unionByName(incoming)

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from motionml.functions.metrics import accuracy_percent
 from motionml.operators import classifier as clf
 from motionml.operators.importer import import_files
+from motionml.plans.importing import imported_content
 from motionml.plans.storage import upsert
 from motionml.sources.catalog import CatalogEntry, split_catalog
 from motionml.sources.store import TableStore
@@ -59,10 +60,7 @@ def start_import(lines: DataFrame, catalog: list[CatalogEntry], store: TableStor
         ledger = store.read_sidecar(table, "ledger")
         if ledger is not None:
             batch = batch.join(ledger.select("path"), "path", "left_anti")
-        done = None
-        if store.exists(table):
-            done = store.read(table).select(F.substring_index("_id", "_", 1).alias("md5")).distinct()
-        result = import_files(batch, catalog, skip_md5=done)
+        result = import_files(batch, catalog, skip_md5=imported_content(store, table))
         entries = result.files.select("path", "md5", "status", "reason", F.lit(batch_id).alias("batch"))
         store.append_with(table, result.rows, {"ledger": entries},
                           meta={"features": features, BATCH_KEY: batch_id})
@@ -108,6 +106,19 @@ def merged_results(base: DataFrame, store: TableStore) -> DataFrame:
     return upsert(base, store.read(UPDATES))
 
 
+def compact_results(base_name: str, store: TableStore) -> None:
+    """Fold the update log into the base table: store the merged table as the new
+    base, then empty the log. Applying an update twice gives the same rows, so
+    stopping between the two commits loses nothing."""
+    if not store.exists(UPDATES):
+        return
+    merged = merged_results(store.read(base_name), store)
+    store.overwrite(base_name, merged)
+    commit = store.latest(UPDATES)
+    empty = store.read(UPDATES).limit(0)
+    store.overwrite(UPDATES, empty, meta={BATCH_KEY: commit.meta.get(BATCH_KEY, -1)})
+
+
 def start_evaluation(scored: DataFrame, store: TableStore, checkpoint: str, table: str = "figures",
                      available_now: bool = True) -> StreamingQuery:
     """Running labelled and right counts and the percentage right over a stream."""

@@ -103,3 +103,20 @@ def test_result_merge_and_evaluation_streams_restart(spark, sf001, tmp_path):
     labelled = base.where("activity IS NOT NULL")
     assert final["n_labelled"] == labelled.count()
     assert final["n_right"] == labelled.where("prediction = activity").count()
+
+
+def test_compacting_the_update_log_keeps_the_merged_rows(spark, sf001, tmp_path):
+    base = read_table(spark, sf001, "scored_rows")
+    updates = read_table(spark, sf001, "score_updates")
+    store = TableStore(spark, fresh_dir(spark, "compact"))
+    store.overwrite("base", base)
+    landing = str(tmp_path / "updates")
+    updates.write.parquet(f"{landing}/part-0")
+    checkpoint = fresh_dir(spark, "compact-checkpoint")
+    jobs.start_result_merge(_stream(spark, landing, updates.schema), store, checkpoint).awaitTermination()
+    before = jobs.merged_results(store.read("base"), store)
+    want = content(before, before.columns)
+    jobs.compact_results("base", store)
+    assert store.read(jobs.UPDATES).count() == 0
+    after = jobs.merged_results(store.read("base"), store)
+    assert content(after, after.columns) == want
