@@ -11,9 +11,11 @@ binds features by those names.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,7 @@ QUICK_SETTINGS = {"maxIter": 10, "regParam": 0.01}
 GATE_THRESHOLD = 0.9
 VECTOR = "features_vec"
 LABEL = "activity"
+TARGET_PARTITION_BYTES = 64 << 20
 
 
 class GateRejected(RuntimeError):
@@ -41,8 +44,8 @@ class NoTrainingRows(RuntimeError):
     """No row has a label and a complete set of features."""
 
 
-def _require_rows(df: DataFrame) -> None:
-    if df.isEmpty():
+def _require_rows(n_rows: int) -> None:
+    if n_rows == 0:
         raise NoTrainingRows("no training row has a label and no null feature; nothing to fit")
 
 
@@ -79,18 +82,36 @@ def training_frame(df: DataFrame, label: str = LABEL, extra: Sequence[str] = ())
                      F.col(label).cast("double").alias(label))
 
 
+def _sized(data: DataFrame, n_rows: int) -> DataFrame:
+    """Merge cached partitions (never a shuffle) so each holds about
+    ``TARGET_PARTITION_BYTES`` of vectors; every optimizer pass then runs fewer,
+    fuller tasks. Large inputs already exceed the target and stay as they are."""
+    width = data.select(F.size(vector_to_array(VECTOR))).first()[0] if n_rows else 0
+    wanted = max(1, math.ceil(n_rows * (width + 2) * 8 / TARGET_PARTITION_BYTES))
+    return data.coalesce(wanted)
+
+
 def fit(rows: DataFrame, label: str = LABEL, base: dict | None = None,
         overrides: Sequence[dict] = ()):
     """Fit on usable rows. ``overrides`` are parameter maps applied in order,
-    the last value of a parameter winning, as with ``Estimator.fit(df, params)``."""
+    the last value of a parameter winning, as with ``Estimator.fit(df, params)``.
+
+    The training vectors are cached (memory, spilling to disk) for the
+    optimizer's passes and released afterwards.
+    """
     lr = logistic_regression(label, base)
     merged = {}
     for params in overrides:
         for key, value in params.items():
             merged[lr.getParam(key)] = value
-    data = training_frame(usable(rows, label), label)
-    _require_rows(data)
-    return lr.fit(data, merged) if merged else lr.fit(data)
+    data = training_frame(usable(rows, label), label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_rows = data.count()
+        _require_rows(n_rows)
+        train = _sized(data, n_rows)
+        return lr.fit(train, merged) if merged else lr.fit(train)
+    finally:
+        data.unpersist()
 
 
 def align_features(df: DataFrame, have: Sequence[str], want: Sequence[str]) -> DataFrame:
@@ -155,23 +176,25 @@ def fit_with_holdout(rows: DataFrame, label: str = LABEL, key: str = "_id",
                      settings: dict | None = None) -> HoldoutResult:
     """Hash split of the usable rows, fit on the train side, accuracy on the test side.
 
-    Spark ML caches its own copy of the training instances for the iterations,
-    so the input is not cached again here; one more pass counts both sides and
-    the right test predictions.
+    The training vectors are cached (memory, spilling to disk) for the
+    optimizer's passes; the test side is scored in one more pass.
     """
     settings = dict(KEPT_SETTINGS if settings is None else settings)
     data = training_frame(usable(rows, label).select(split_side(key).alias("split"), "features", label),
                           label, extra=["split"])
-    train = data.where(F.col("split") == "train")
-    _require_rows(train)
-    lr = logistic_regression(label)
-    model = lr.fit(train, {lr.getParam(k): v for k, v in settings.items()})
-    test = F.col("split") == "test"
-    counts = (model.transform(data)
-              .agg(F.count_if(~test).alias("n_train"), F.count_if(test).alias("n_test"),
-                   F.count_if(test & (F.col("prediction") == F.col(label))).alias("n_right"))
+    train = data.where(F.col("split") == "train").drop("split").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_train = train.count()
+        _require_rows(n_train)
+        lr = logistic_regression(label)
+        model = lr.fit(_sized(train, n_train), {lr.getParam(k): v for k, v in settings.items()})
+    finally:
+        train.unpersist()
+    counts = (model.transform(data.where(F.col("split") == "test"))
+              .agg(F.count(F.lit(1)).alias("n_test"),
+                   F.count_if(F.col("prediction") == F.col(label)).alias("n_right"))
               .collect()[0])
-    return HoldoutResult(model, int(counts["n_train"]), int(counts["n_test"]), int(counts["n_right"]))
+    return HoldoutResult(model, int(n_train), int(counts["n_test"]), int(counts["n_right"]))
 
 
 def gate_passes(accuracy: float | None, threshold: float = GATE_THRESHOLD) -> bool:
