@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,14 +69,3 @@ def assemble_features(df: DataFrame, columns: Sequence[str], label: str = DEFAUL
     if label in columns:
         raise ColumnError(f"label column {label!r} is listed as a feature")
     return df.select(*keep, packed(columns).alias("features"), F.col(label))
-
-
-def no_null_features(columns: Sequence[str]) -> Column:
-    """True when none of ``columns`` is null on the row."""
-    values = F.array(*[F.col(f"`{c}`").cast("double") for c in columns])
-    return ~F.exists(values, lambda x: x.isNull())
-
-
-def as_vector(column: str | Column) -> Column:
-    """array<double> to an ML vector, for estimators."""
-    return array_to_vector(column)

@@ -50,11 +50,3 @@ def seeded_split(df: DataFrame, seed: int = SEED, train_fraction: float = TRAIN_
     """
     return df.withColumn(column, F.when(F.rand(seed) < F.lit(train_fraction), F.lit("train"))
                          .otherwise(F.lit("test")))
-
-
-def train_part(df: DataFrame, column: str = "split") -> DataFrame:
-    return df.where(F.col(column) == "train")
-
-
-def test_part(df: DataFrame, column: str = "split") -> DataFrame:
-    return df.where(F.col(column) == "test")

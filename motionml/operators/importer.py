@@ -31,7 +31,6 @@ from motionml.sources.csvfiles import (
     split_cells, valid_line, with_row_ordinals)
 
 PREPARED_SCHEMA = "_id string, file string, row bigint, activity int, features array<double>"
-PREPARED_COLUMNS = ["_id", "file", "row", "activity", "features"]
 
 
 @dataclass

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,7 +154,7 @@ def lr_threshold_binary(spark: SparkSession, folder: str) -> DataFrame:
     vectors = clf.training_frame(test, "label", extra=KEYS)
     return model.transform(vectors).select(
         *KEYS, F.col("label").cast("int").alias("label"),
-        F.element_at(clf.vector_to_array(F.col("probability")), 2).alias("p1"),
+        F.element_at(vector_to_array(F.col("probability")), 2).alias("p1"),
         F.col("prediction"))
 
 

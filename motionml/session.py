@@ -12,7 +12,6 @@ folder every executor can reach (HDFS, object store, shared mount).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -84,12 +83,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
     return root
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path of ``path``, or None for remote URIs."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

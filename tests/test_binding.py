@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from motionml.functions.columns import ColumnError, feature_columns, project_columns
@@ -60,5 +61,5 @@ def test_binary_threshold_predicts_one_only_above_055(spark):
     df = spark.createDataFrame(rows, "label int, features array<double>")
     model = clf.fit(df, label="label", base={"maxIter": 30, "regParam": 0.1, "threshold": 0.55})
     out = model.transform(clf.training_frame(df, "label")).select(
-        F.element_at(clf.vector_to_array("probability"), 2).alias("p1"), "prediction").collect()
+        F.element_at(vector_to_array("probability"), 2).alias("p1"), "prediction").collect()
     assert all((r["p1"] > 0.55) == (r["prediction"] == 1.0) for r in out)
