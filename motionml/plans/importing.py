@@ -12,6 +12,7 @@ from motionml.operators import classifier as clf
 from motionml.operators.importer import PREPARED_SCHEMA, import_files, import_lines
 from motionml.session import ensure_checkpoint_dir, fresh_dir
 from motionml.sources.catalog import CatalogEntry, catalog_entries, split_catalog
+from motionml.sources.csvfiles import read_csv_lines
 from motionml.sources.folder import read_table
 from motionml.sources.store import TableStore
 
@@ -85,6 +86,15 @@ def empty_prepared(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], PREPARED_SCHEMA)
 
 
+def import_raw_files(spark: SparkSession, paths, catalog: DataFrame, root: str) -> DataFrame:
+    """Import raw CSV files (a folder, glob or list of paths) into the prepared
+    table of the store at ``root``, typed by the ``catalog`` table, and read it back."""
+    ensure_checkpoint_dir(spark)
+    store = TableStore(spark, root)
+    import_into(store, read_csv_lines(spark, paths), catalog_entries(catalog))
+    return store.read(PREPARED)
+
+
 # ---------------------------------------------------------------- jobs
 
 def import_job(spark: SparkSession, folder: str) -> DataFrame:

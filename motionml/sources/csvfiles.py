@@ -235,3 +235,53 @@ def infer_types(lines: DataFrame, width: int) -> DataFrame:
                     F.when(F.coalesce("all_int", F.lit(True)), F.lit("int"))
                      .when(F.col("all_num"), F.lit("double"))
                      .otherwise(F.lit("string")).alias("type")))
+
+
+# ---------------------------------------------------------------- raw files
+
+def _bom_flags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Whether each file (by URI) starts with a UTF-8 byte-order mark; reads 3 bytes."""
+    from pyarrow import fs as pafs
+    for batch in batches:
+        flags = []
+        for uri in batch["uri"]:
+            filesystem, location = pafs.FileSystem.from_uri(uri)
+            with filesystem.open_input_stream(location) as stream:
+                flags.append(stream.read(3) == b"\xef\xbb\xbf")
+        yield pd.DataFrame({"uri": batch["uri"], "has_bom": flags})
+
+
+def read_csv_lines(spark, paths, recursive: bool = True) -> DataFrame:
+    """Raw CSV files as lines ``(path, modified, line_no, text)``.
+
+    Files are read with the text source split at ``\n`` only, so a CRLF line
+    keeps its ``\r``: the lines are the file's bytes. The line reader drops a
+    byte-order mark at the start of a file, so every file's first three bytes
+    are checked on an executor and the mark is put back on line 1. Line numbers
+    come from the scan itself: every file split is read in order by one task,
+    so within a ``(file, split start)`` group the generated ids are
+    consecutive; a running sum over the splits of a file (ordered by their
+    start) turns them into 1-based line numbers. Both uses of the scan see the
+    same splits, because numbering happens before any filter.
+    """
+    reader = spark.read.format("text").option("lineSep", "\n")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    raw = reader.load(paths).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("text"))
+    splits = raw.groupBy("uri", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("uri").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("uri", "_split", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    boms = splits.select("uri").distinct().mapInPandas(_bom_flags, "uri string, has_bom boolean")
+    numbered = (raw.join(offsets, ["uri", "_split"]).join(boms, "uri")
+                .withColumn("line_no", F.col("_id") - F.col("_first") + F.col("_before") + 1))
+    text = F.when((F.col("line_no") == 1) & F.col("has_bom"), F.concat(F.lit(BOM), "text")) \
+            .otherwise(F.col("text"))
+    # The metadata path is a URI; '+' is literal there, so protect it from url_decode.
+    path = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
+    return numbered.select(path.alias("path"), "modified", "line_no", text.alias("text"))
