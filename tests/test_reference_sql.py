@@ -22,6 +22,8 @@ CASES = [
     (readings.feature_columns, readings.FEATURE_COLUMNS_SQL),
     (readings.duplicate_rows, readings.DUPLICATE_ROWS_SQL),
     (readings.class_counts, readings.CLASS_COUNTS_SQL),
+    (readings.feature_summary, readings.FEATURE_SUMMARY_SQL),
+    (readings.label_conflicts, readings.LABEL_CONFLICTS_SQL),
     (readings.null_cells, readings.NULL_CELLS_SQL),
     (readings.split_mask, readings.SPLIT_MASK_SQL),
     (readings.split_sizes, readings.SPLIT_SIZES_SQL),
