@@ -251,28 +251,28 @@ def _bom_flags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"uri": batch["uri"], "has_bom": flags})
 
 
-def read_csv_lines(spark, paths, recursive: bool = True) -> DataFrame:
-    """Raw CSV files as lines ``(path, modified, line_no, text)``.
-
-    Files are read with the text source split at ``\n`` only, so a CRLF line
-    keeps its ``\r``: the lines are the file's bytes. The line reader drops a
-    byte-order mark at the start of a file, so every file's first three bytes
-    are checked on an executor and the mark is put back on line 1. Line numbers
-    come from the scan itself: every file split is read in order by one task,
-    so within a ``(file, split start)`` group the generated ids are
-    consecutive; a running sum over the splits of a file (ordered by their
-    start) turns them into 1-based line numbers. Both uses of the scan see the
-    same splits, because numbering happens before any filter.
-    """
-    reader = spark.read.format("text").option("lineSep", "\n")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.load(paths).select(
+def raw_text_lines(reader_output: DataFrame) -> DataFrame:
+    """The columns a text-source scan must carry for :func:`number_lines`:
+    file URI, modification time, split start and the line text."""
+    return reader_output.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("text"))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """``(path, modified, line_no, text)`` from a text scan of whole files.
+
+    Every file split is read in order by one task, so within a
+    ``(file, split start)`` group generated ids are consecutive; a running sum
+    over the splits of a file (ordered by their start) turns them into 1-based
+    line numbers. Ids are generated directly on the scan, before any filter or
+    shuffle, so both uses of it see the same splits. The line reader drops a
+    byte-order mark at the start of a file, so each file's first three bytes
+    are checked on an executor and the mark is put back on line 1.
+    """
+    raw = raw.withColumn("_id", F.monotonically_increasing_id())
     splits = raw.groupBy("uri", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("uri").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("uri", "_split", "_first",
@@ -285,3 +285,26 @@ def read_csv_lines(spark, paths, recursive: bool = True) -> DataFrame:
     # The metadata path is a URI; '+' is literal there, so protect it from url_decode.
     path = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
     return numbered.select(path.alias("path"), "modified", "line_no", text.alias("text"))
+
+
+def read_csv_lines(spark, paths, recursive: bool = True) -> DataFrame:
+    """Raw CSV files as lines ``(path, modified, line_no, text)``.
+
+    Files are read with the text source split at ``\n`` only, so a CRLF line
+    keeps its ``\r`` and the lines are the file's bytes; see :func:`number_lines`.
+    """
+    reader = spark.read.format("text").option("lineSep", "\n")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return number_lines(raw_text_lines(reader.load(paths)))
+
+
+def stream_csv_files(spark, folder: str, max_files: int | None = None) -> DataFrame:
+    """A stream of raw text lines of CSV files landing in ``folder`` (any depth);
+    each micro-batch holds whole files. Number them with :func:`number_lines`
+    inside ``foreachBatch``."""
+    reader = (spark.readStream.format("text").option("lineSep", "\n")
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return raw_text_lines(reader.load(folder))

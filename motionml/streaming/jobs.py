@@ -31,6 +31,7 @@ from motionml.operators.importer import import_files
 from motionml.plans.importing import imported_content
 from motionml.plans.storage import upsert
 from motionml.sources.catalog import CatalogEntry, split_catalog
+from motionml.sources.csvfiles import number_lines
 from motionml.sources.store import TableStore
 
 BATCH_KEY = "last_batch_id"
@@ -50,13 +51,17 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 
 
 def start_import(lines: DataFrame, catalog: list[CatalogEntry], store: TableStore, checkpoint: str,
-                 table: str = "prepared", available_now: bool = True) -> StreamingQuery:
-    """Import CSV files from a stream of their lines ``(path, modified, line_no, text)``."""
+                 table: str = "prepared", available_now: bool = True,
+                 raw_files: bool = False) -> StreamingQuery:
+    """Import CSV files from a stream of their lines ``(path, modified, line_no, text)``,
+    or, with ``raw_files``, from :func:`~motionml.sources.csvfiles.stream_csv_files`."""
     features, _ = split_catalog(catalog)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _already_done(store, table, batch_id):
             return
+        if raw_files:
+            batch = number_lines(batch)
         ledger = store.read_sidecar(table, "ledger")
         if ledger is not None:
             batch = batch.join(ledger.select("path"), "path", "left_anti")

@@ -57,3 +57,32 @@ def test_import_from_raw_files_matches_import_from_lines(spark, sf001, tmp_path)
     want = import_files(lines, catalog_entries(catalog)).rows
     cols = ["_id", "row", "activity", "features"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_drop_folder_stream_imports_files_as_they_land(spark, sf001, tmp_path):
+    from motionml.operators.importer import import_files
+    from motionml.plans.importing import PREPARED
+    from motionml.session import fresh_dir
+    from motionml.sources.catalog import catalog_entries
+    from motionml.sources.csvfiles import stream_csv_files
+    from motionml.sources.store import TableStore
+    from motionml.streaming import jobs
+
+    lines = read_table(spark, sf001, "csv_lines")
+    catalog = catalog_entries(read_table(spark, sf001, "attribute_catalog"))
+    staged = str(tmp_path / "staged")
+    written = sorted(write_files(lines, staged))
+    drop = tmp_path / "drop"
+    store = TableStore(spark, fresh_dir(spark, "drop-stream"))
+    checkpoint = fresh_dir(spark, "drop-stream-checkpoint")
+    for wave in (written[: len(written) // 2], written[len(written) // 2:]):
+        for path in wave:
+            target = drop / path
+            target.parent.mkdir(parents=True, exist_ok=True)
+            target.write_bytes((tmp_path / "staged" / path).read_bytes())
+        jobs.start_import(stream_csv_files(spark, str(drop), max_files=3), catalog, store, checkpoint,
+                          raw_files=True).awaitTermination()
+    cols = ["_id", "row", "activity", "features"]
+    want = import_files(lines, catalog).rows.select(*cols).collect()
+    got = store.read(PREPARED).select(*cols).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
