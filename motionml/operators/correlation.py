@@ -34,6 +34,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motionml.session import ship_package
+
 MOMENT_SCHEMA = ("i int, j int, n double, sx double, sy double, "
                  "sxx double, syy double, sxy double")
 # Variance terms this small relative to their scale count as a constant column.
@@ -94,6 +96,7 @@ def pair_moments(df: DataFrame, columns: Sequence[str], max_partials: int | None
     while the shuffle of partial statistics stays bounded by
     ``max_partials * pairs`` rows however large the input is.
     """
+    ship_package(df.sparkSession)
     limit = max_partials or 2 * df.sparkSession.sparkContext.defaultParallelism
     data = df.select(*columns).coalesce(limit)
     partials = data.mapInPandas(_moment_batches(len(columns)), MOMENT_SCHEMA)

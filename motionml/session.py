@@ -12,6 +12,7 @@ folder every executor can reach (HDFS, object store, shared mount).
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -83,3 +84,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
     return root
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    The few steps that run Python on executors (file hashing, correlation
+    statistics, byte-order-mark checks) refer to functions of this package, so
+    the package is zipped once per application and added with ``addPyFile``;
+    Spark distributes it to the executors.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    import zipfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="motionml-pkg-"), "motionml.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    context.addPyFile(archive)
+    _SHIPPED.add(context.applicationId)

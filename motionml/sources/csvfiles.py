@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motionml.session import ship_package
+
 BOM = "\ufeff"
 # A plain or exponent-form decimal number (no NaN, no infinity, no thousands separators).
 NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -133,6 +135,7 @@ def file_hashes(lines: DataFrame) -> DataFrame:
     MD5 cannot be split, so all lines of a file meet in one task; they arrive
     sorted and are hashed as a stream, one Arrow batch at a time.
     """
+    ship_package(lines.sparkSession)
     ordered = (lines.select("path", "line_no", "text")
                     .repartition("path")
                     .sortWithinPartitions("path", "line_no"))
@@ -272,6 +275,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     byte-order mark at the start of a file, so each file's first three bytes
     are checked on an executor and the mark is put back on line 1.
     """
+    ship_package(raw.sparkSession)
     raw = raw.withColumn("_id", F.monotonically_increasing_id())
     splits = raw.groupBy("uri", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("uri").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
