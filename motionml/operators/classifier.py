@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionml.functions.columns import ColumnError
+from motionml.functions.columns import ColumnError, double_array, ident, literal_array
 from motionml.functions.splits import split_side
 
 # Settings of the kept model: at most 30 iterations, L2 penalty weight 0.1,
@@ -54,8 +54,7 @@ def pack(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFra
     nulls kept as null entries."""
     if LABEL in features:
         raise ColumnError(f"label column {LABEL!r} is listed as a feature")
-    values = F.array(*[F.col(f"`{c}`").cast("double") for c in features])
-    return df.select(*[F.col(f"`{c}`") for c in keep], values.alias("features"))
+    return df.select(*[F.col(ident(c)) for c in keep], double_array(features).alias("features"))
 
 
 def has_null_feature(column: str = "features") -> Column:
@@ -122,7 +121,7 @@ def align_features(df: DataFrame, have: Sequence[str], want: Sequence[str]) -> D
     missing = [n for n in want if n not in index]
     if missing:
         raise ColumnError(f"the model needs features the table lacks: {missing[:5]}")
-    picks = F.array(*[F.lit(index[n] + 1) for n in want])
+    picks = literal_array([index[n] + 1 for n in want], "int")
     return df.withColumn("features", F.transform(picks, lambda i: F.element_at("features", i)))
 
 

@@ -34,6 +34,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motionml.functions.columns import literal_array, select_named
 from motionml.session import ship_package
 
 MOMENT_SCHEMA = ("i int, j int, n double, sx double, sy double, "
@@ -98,7 +99,7 @@ def pair_moments(df: DataFrame, columns: Sequence[str], max_partials: int | None
     """
     ship_package(df.sparkSession)
     limit = max_partials or 2 * df.sparkSession.sparkContext.defaultParallelism
-    data = df.select(*columns).coalesce(limit)
+    data = select_named(df, columns).coalesce(limit)
     partials = data.mapInPandas(_moment_batches(len(columns)), MOMENT_SCHEMA)
     return partials.groupBy("i", "j").agg(
         *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
@@ -123,7 +124,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     r is null when fewer than two rows hold both cells or either column is
     constant on them.
     """
-    names = F.array(*[F.lit(c) for c in columns])
+    names = literal_array(columns)
     return pair_moments(df, columns).select(
         F.element_at(names, F.col("i") + 1).alias("col_a"),
         F.element_at(names, F.col("j") + 1).alias("col_b"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionml.functions.columns import feature_columns
+from motionml.functions.columns import double_array, feature_columns
 from motionml.functions.splits import split_side
 from motionml.operators import correlation as corr
 from motionml.sources.folder import read_table
@@ -86,9 +86,8 @@ def corr_prune_train_only(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _usable_train(df: DataFrame, names: list[str]) -> DataFrame:
-    values = F.array(*[F.col(f"`{c}`") for c in names])
     return df.where(F.col("activity").isNotNull()
-                    & ~F.exists(values, lambda x: x.isNull())
+                    & ~F.exists(double_array(names), lambda x: x.isNull())
                     & (split_side("_id") == "train"))
 
 

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionml.functions.columns import literal_array
 from motionml.functions.metrics import accuracy_percent
 from motionml.operators import classifier as clf
 from motionml.plans import importing, training
@@ -91,7 +92,7 @@ def verify_lines(lines: DataFrame, stored_model, label: str = "activity") -> Dat
     prepared = csvfiles.prepared_lines(lines)
     headers = prepared.where("is_header").select(
         "path", F.split("body", ",", -1).alias("header"))
-    wanted = F.array(*[F.lit(n) for n in names])
+    wanted = literal_array(names)
     # Per file: where each model feature and the label sit in this file's header.
     layout = headers.select(
         "path", F.size("header").alias("width"),

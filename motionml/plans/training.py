@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionml.functions.columns import double_array
 from motionml.functions.columns import feature_columns as list_features
 from motionml.functions.metrics import accuracy_tally
 from motionml.functions.splits import split_side
@@ -163,8 +164,7 @@ def reduced_train_job(spark: SparkSession, folder: str) -> DataFrame:
     tally holdout predictions; nothing is stored."""
     readings = read_table(spark, folder, "readings")
     names = list_features(readings.columns)
-    values = F.array(*[F.col(f"`{c}`") for c in names])
-    usable = readings.where(F.col(clf.LABEL).isNotNull() & ~F.exists(values, lambda x: x.isNull())) \
+    usable = readings.where(F.col(clf.LABEL).isNotNull() & ~F.exists(double_array(names), lambda x: x.isNull())) \
                      .withColumn("split", split_side("_id"))
     pruner = CorrelationPruner(inputCols=names, threshold=0.5, absolute=False) \
         .fit(usable.where(F.col("split") == "train"))

@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motionml.functions.columns import literal_array
 from motionml.session import ship_package
 
 BOM = "\ufeff"
@@ -173,7 +174,7 @@ def header_check(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     header = lines.where(F.col("line_no") == 1)
     text = F.col("text")
     clean = F.regexp_replace(F.regexp_replace(text, "\r$", ""), f"^{BOM}", "")
-    expected = F.array(*[F.lit(n) for n in names])
+    expected = literal_array(names)
     split = header.select("path", text.startswith(BOM).alias("has_bom"),
                           text.endswith("\r").alias("crlf"), F.split(clean, ",", -1).alias("got"))
     width = F.greatest(F.size("got"), F.lit(len(names)))
