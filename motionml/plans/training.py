@@ -108,18 +108,33 @@ def lr_fit_overrides(spark: SparkSession, folder: str) -> DataFrame:
     return clf.model_coefficients(spark, model, clf.KEPT_SETTINGS)
 
 
+def _usable_test_rows(rows: DataFrame) -> int:
+    return clf.usable(rows).where(split_side("_id") == "test").count()
+
+
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Test rows and accuracy of the kept fit."""
+    """Test rows and accuracy of the kept fit; accuracy is null when nothing can
+    be fitted or tested."""
     rows, _ = packed_readings(spark, folder)
-    result = clf.fit_with_holdout(rows)
-    return spark.createDataFrame([(result.n_test, result.accuracy)], "n_test bigint, accuracy double")
+    try:
+        result = clf.fit_with_holdout(rows)
+        figures = (result.n_test, result.accuracy)
+    except clf.NoTrainingRows:
+        figures = (_usable_test_rows(rows), None)
+    return spark.createDataFrame([figures], "n_test bigint, accuracy double")
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the kept fit only when its holdout accuracy is strictly above 0.9."""
+    """Store the kept fit only when its holdout accuracy is strictly above 0.9;
+    a missing accuracy (nothing to fit or test) fails the gate."""
     rows, names = packed_readings(spark, folder)
-    result, passed = _train_and_gate(rows, names, model_store(spark, folder), raise_on_reject=False)
-    return spark.createDataFrame([(result.accuracy, clf.GATE_THRESHOLD, passed)],
+    try:
+        result, passed = _train_and_gate(rows, names, model_store(spark, folder), raise_on_reject=False)
+        accuracy = result.accuracy
+    except clf.NoTrainingRows:
+        log.warning("model rejected: no usable training rows; the stored model is unchanged")
+        accuracy, passed = None, False
+    return spark.createDataFrame([(accuracy, clf.GATE_THRESHOLD, passed)],
                                  "accuracy double, threshold double, passed boolean")
 
 
