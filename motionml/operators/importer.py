@@ -79,20 +79,30 @@ def _prepared(rows: DataFrame, n_features: int) -> DataFrame:
         feature_values(F.col("cells"), n_features).alias("features"))
 
 
+def lines_report(lines: DataFrame, catalog: list[CatalogEntry]) -> DataFrame:
+    """The per-file report of :func:`file_report`, checkpointed (one row per
+    file) so the hashing pass runs once however often the report is used."""
+    catalog_struct(catalog)
+    features, _ = split_catalog(catalog)
+    return file_report(lines, _data_lines(lines, len(features)), [e.name for e in catalog]).checkpoint()
+
+
 def import_files(lines: DataFrame, catalog: list[CatalogEntry],
-                 skip_md5: DataFrame | None = None) -> ImportResult:
+                 skip_md5: DataFrame | None = None, report: DataFrame | None = None) -> ImportResult:
     """Strict import: valid files only, each content hash once.
 
     ``skip_md5`` (a one-column ``md5`` table) lists content already imported;
-    such files add nothing.
+    such files add nothing. ``report`` may hold a precomputed
+    :func:`lines_report` covering at least these files.
     """
     catalog_struct(catalog)
-    names = [e.name for e in catalog]
     features, _ = split_catalog(catalog)
     n_features = len(features)
     data = _data_lines(lines, n_features)
-    # One row per file, used twice below: checkpointed so the hashing pass runs once.
-    report = file_report(lines, data, names).checkpoint()
+    if report is None:
+        report = lines_report(lines, catalog)
+    else:
+        report = report.join(lines.select("path").distinct(), "path", "left_semi")
     ok = report.where(F.col("header_ok") & (F.col("n_bad") == 0))
     chosen = _one_path_per_content(ok)
     if skip_md5 is not None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from motionml.functions.columns import feature_columns
 from motionml.operators import classifier as clf
-from motionml.operators.importer import PREPARED_SCHEMA, import_files, import_lines
+from motionml.operators.importer import PREPARED_SCHEMA, import_files, import_lines, lines_report
 from motionml.session import ensure_checkpoint_dir, fresh_dir
 from motionml.sources.catalog import CatalogEntry, catalog_entries, split_catalog
 from motionml.sources.csvfiles import read_csv_lines
@@ -60,9 +60,14 @@ def import_in_batches(store: TableStore, lines: DataFrame, catalog: list[Catalog
     keys = sorted(r["batch"] for r in files.select("batch").distinct().collect())
     if max_batches is not None:
         keys = keys[:max_batches]
+    if not keys:
+        return 0
+    pending = lines.join(files.select("path"), "path", "left_semi")
+    # Hash and validate every pending file once; each batch takes its slice.
+    report = lines_report(pending, catalog)
     for key in keys:
         batch_lines = lines.join(files.where(F.col("batch") == key).select("path"), "path", "left_semi")
-        result = import_files(batch_lines, catalog, skip_md5=imported_content(store))
+        result = import_files(batch_lines, catalog, skip_md5=imported_content(store), report=report)
         entries = result.files.select("path", "md5", "status", "reason", F.lit(key).alias("batch"))
         store.append_with(PREPARED, result.rows, {LEDGER: entries}, meta={"features": features})
     return len(keys)
