@@ -134,9 +134,11 @@ UNION ALL SELECT 'score_updates', count(*) FROM score_updates
 
 
 def accuracy_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy of stored scored rows per calendar month of ``scored_at``, to see
-    whether the model in use drifts; labelled rows only, repeats counted."""
-    scored = _scored(spark, folder).withColumn("month", F.date_format("scored_at", "yyyy-MM"))
+    """Accuracy of stored scored rows per calendar month (UTC) of ``scored_at``, to
+    see whether the model in use drifts; labelled rows only, repeats counted."""
+    session_zone = spark.conf.get("spark.sql.session.timeZone")
+    utc_clock = F.to_utc_timestamp(F.col("scored_at"), session_zone)
+    scored = _scored(spark, folder).withColumn("month", F.date_format(utc_clock, "yyyy-MM"))
     return metrics.accuracy_by_group(scored, "month")
 
 
