@@ -148,3 +148,40 @@ SELECT strftime(scored_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS n_l
        CAST(count(*) FILTER (WHERE prediction = activity) AS DOUBLE) / count(*) AS accuracy
 FROM scored_rows WHERE activity IS NOT NULL GROUP BY 1
 """
+
+
+def class_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per class label of the labelled scored rows: rows with that label, rows
+    predicted as it, right predictions, precision, recall and F1 (null where a
+    denominator is zero). Classes are unbalanced, so accuracy alone hides weak
+    classes. Two partial aggregations over (label) and (prediction), joined per class."""
+    labelled = _scored(spark, folder).where(F.col("activity").isNotNull())
+    truth = labelled.groupBy(F.col("activity").cast("double").alias("label")).agg(
+        F.count(F.lit(1)).alias("n_true"),
+        F.count_if(F.col("prediction") == F.col("activity").cast("double")).alias("n_right"))
+    predicted = labelled.groupBy(F.col("prediction").alias("label")).agg(F.count(F.lit(1)).alias("n_predicted"))
+    joined = truth.join(predicted, "label", "full_outer").select(
+        F.col("label"),
+        F.coalesce("n_true", F.lit(0)).alias("n_true"),
+        F.coalesce("n_predicted", F.lit(0)).alias("n_predicted"),
+        F.coalesce("n_right", F.lit(0)).alias("n_right"))
+    precision = F.try_divide(F.col("n_right").cast("double"), F.col("n_predicted").cast("double"))
+    recall = F.try_divide(F.col("n_right").cast("double"), F.col("n_true").cast("double"))
+    return joined.select("label", "n_true", "n_predicted", "n_right",
+                         precision.alias("precision"), recall.alias("recall")) \
+                 .withColumn("f1", F.try_divide(2 * F.col("precision") * F.col("recall"),
+                                                F.col("precision") + F.col("recall")))
+
+
+CLASS_METRICS_SQL = """
+WITH l AS (SELECT CAST(activity AS DOUBLE) AS truth, prediction FROM scored_rows WHERE activity IS NOT NULL),
+t AS (SELECT truth AS label, count(*) AS n_true, count(*) FILTER (WHERE prediction = truth) AS n_right
+      FROM l GROUP BY truth),
+p AS (SELECT prediction AS label, count(*) AS n_predicted FROM l GROUP BY prediction),
+j AS (SELECT coalesce(t.label, p.label) AS label, coalesce(n_true, 0) AS n_true,
+             coalesce(n_predicted, 0) AS n_predicted, coalesce(n_right, 0) AS n_right
+      FROM t FULL OUTER JOIN p ON t.label = p.label),
+m AS (SELECT *, CAST(n_right AS DOUBLE) / NULLIF(n_predicted, 0) AS precision,
+             CAST(n_right AS DOUBLE) / NULLIF(n_true, 0) AS recall FROM j)
+SELECT *, 2 * precision * recall / NULLIF(precision + recall, 0) AS f1 FROM m
+"""

@@ -18,6 +18,7 @@ CASES = [
     (results.results_check, results.RESULTS_CHECK_SQL),
     (results.row_count, results.ROW_COUNT_SQL),
     (results.accuracy_by_month, results.ACCURACY_BY_MONTH_SQL),
+    (results.class_metrics, results.CLASS_METRICS_SQL),
     (readings.project_columns, readings.PROJECT_COLUMNS_SQL),
     (readings.feature_columns, readings.FEATURE_COLUMNS_SQL),
     (readings.duplicate_rows, readings.DUPLICATE_ROWS_SQL),
