@@ -1,0 +1 @@
+"""Import, pairwise correlation with greedy pruning, and classifier fitting and scoring."""

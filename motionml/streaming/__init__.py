@@ -1,0 +1 @@
+"""Restartable Structured Streaming jobs that commit each micro-batch once."""
