@@ -106,3 +106,26 @@ def test_header_check_positions(spark):
     assert out["drops/a.csv"]["has_bom"] and out["drops/a.csv"]["header_ok"]
     assert out["drops/b.csv"]["crlf"] and out["drops/b.csv"]["header_ok"]
     assert out["drops/swapped.csv"]["mismatched"] == [1, 2]
+
+
+def test_split_cells_agrees_with_python_csv(spark):
+    import csv
+    import io
+    import random
+
+    rng = random.Random(17)
+    alphabet = ['a', 'b', '1', '.', '-', ' ', ',', '"', 'é']
+    lines, expected = [], []
+    for _ in range(300):
+        cells = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6)))
+                 for _ in range(rng.randint(1, 6))]
+        if cells == [""]:
+            continue
+        buffer = io.StringIO()
+        csv.writer(buffer, lineterminator="").writerow(cells)
+        lines.append((len(lines), buffer.getvalue()))
+        expected.append(cells)
+    df = spark.createDataFrame(lines, "k int, body string")
+    got = {r["k"]: r["cells"] for r in df.select("k", csvfiles.split_cells("body").alias("cells")).collect()}
+    for k, cells in enumerate(expected):
+        assert got[k] == cells, (lines[k][1], got[k], cells)
