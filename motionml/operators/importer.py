@@ -48,14 +48,18 @@ def _data_lines(lines: DataFrame, n_features: int) -> DataFrame:
                     .withColumn("valid", valid).withColumn("reason", reason))
 
 
-def file_report(lines: DataFrame, data: DataFrame, names: list[str]) -> DataFrame:
-    """Per file: md5, size, header verdict, count of bad lines and the first reason."""
+def file_report(lines: DataFrame, data: DataFrame, names: list[str],
+                hashes: DataFrame | None = None) -> DataFrame:
+    """Per file: md5, size, header verdict, count of bad lines and the first reason.
+    ``hashes`` (path, n_bytes, md5) may come from the stored files themselves;
+    otherwise they are computed from the lines."""
     headers = header_check(lines, names).select("path", "header_ok", "mismatched")
     bad = data.groupBy("path").agg(
         F.count_if(~F.col("valid")).alias("n_bad"),
         F.min_by(F.when(~F.col("valid"), F.format_string("line %d: %s", "line_no", "reason")),
                  F.when(~F.col("valid"), F.col("line_no"))).alias("first_bad"))
-    report = (file_hashes(lines).join(headers, "path", "left").join(bad, "path", "left")
+    hashes = file_hashes(lines) if hashes is None else hashes
+    report = (hashes.join(headers, "path", "left").join(bad, "path", "left")
               .withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
               .withColumn("n_bad", F.coalesce("n_bad", F.lit(0))))
     reason = (F.when(~F.col("header_ok"),
@@ -79,28 +83,32 @@ def _prepared(rows: DataFrame, n_features: int) -> DataFrame:
         feature_values(F.col("cells"), n_features).alias("features"))
 
 
-def lines_report(lines: DataFrame, catalog: list[CatalogEntry]) -> DataFrame:
+def lines_report(lines: DataFrame, catalog: list[CatalogEntry],
+                 hashes: DataFrame | None = None) -> DataFrame:
     """The per-file report of :func:`file_report`, checkpointed (one row per
     file) so the hashing pass runs once however often the report is used."""
     catalog_struct(catalog)
     features, _ = split_catalog(catalog)
-    return file_report(lines, _data_lines(lines, len(features)), [e.name for e in catalog]).checkpoint()
+    return file_report(lines, _data_lines(lines, len(features)), [e.name for e in catalog],
+                       hashes).checkpoint()
 
 
 def import_files(lines: DataFrame, catalog: list[CatalogEntry],
-                 skip_md5: DataFrame | None = None, report: DataFrame | None = None) -> ImportResult:
+                 skip_md5: DataFrame | None = None, report: DataFrame | None = None,
+                 hashes: DataFrame | None = None) -> ImportResult:
     """Strict import: valid files only, each content hash once.
 
     ``skip_md5`` (a one-column ``md5`` table) lists content already imported;
     such files add nothing. ``report`` may hold a precomputed
-    :func:`lines_report` covering at least these files.
+    :func:`lines_report` covering at least these files; ``hashes`` may hold
+    file hashes computed from the stored files.
     """
     catalog_struct(catalog)
     features, _ = split_catalog(catalog)
     n_features = len(features)
     data = _data_lines(lines, n_features)
     if report is None:
-        report = lines_report(lines, catalog)
+        report = lines_report(lines, catalog, hashes)
     else:
         report = report.join(lines.select("path").distinct(), "path", "left_semi")
     ok = report.where(F.col("header_ok") & (F.col("n_bad") == 0))

@@ -12,7 +12,7 @@ from motionml.operators import classifier as clf
 from motionml.operators.importer import PREPARED_SCHEMA, import_files, import_lines, lines_report
 from motionml.session import ensure_checkpoint_dir, fresh_dir
 from motionml.sources.catalog import CatalogEntry, catalog_entries, split_catalog
-from motionml.sources.csvfiles import read_csv_lines
+from motionml.sources.csvfiles import raw_file_hashes, read_csv_lines
 from motionml.sources.folder import read_table
 from motionml.sources.store import TableStore
 
@@ -29,12 +29,13 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, list[CatalogEn
     return read_table(spark, folder, "csv_lines"), catalog_entries(read_table(spark, folder, "attribute_catalog"))
 
 
-def import_into(store: TableStore, lines: DataFrame, catalog: list[CatalogEntry]) -> int:
+def import_into(store: TableStore, lines: DataFrame, catalog: list[CatalogEntry],
+                hashes: DataFrame | None = None) -> int:
     """Strict import of ``lines`` as the store's prepared table (replacing it);
     the per-file report, rejected files with their reasons included, is stored
     beside it. Returns the number of rows written."""
     features, _ = split_catalog(catalog)
-    result = import_files(lines, catalog)
+    result = import_files(lines, catalog, hashes=hashes)
     store.overwrite(FILES, result.files)
     store.overwrite(PREPARED, result.rows, meta={"features": features})
     written = store.read(PREPARED).count()
@@ -93,10 +94,13 @@ def empty_prepared(spark: SparkSession) -> DataFrame:
 
 def import_raw_files(spark: SparkSession, paths, catalog: DataFrame, root: str) -> DataFrame:
     """Import raw CSV files (a folder, glob or list of paths) into the prepared
-    table of the store at ``root``, typed by the ``catalog`` table, and read it back."""
+    table of the store at ``root``, typed by the ``catalog`` table, and read it
+    back. File hashes come from the stored bytes, so no file text is shuffled
+    for hashing."""
     ensure_checkpoint_dir(spark)
     store = TableStore(spark, root)
-    import_into(store, read_csv_lines(spark, paths), catalog_entries(catalog))
+    import_into(store, read_csv_lines(spark, paths), catalog_entries(catalog),
+                hashes=raw_file_hashes(spark, paths))
     return store.read(PREPARED)
 
 

@@ -287,9 +287,44 @@ def number_lines(raw: DataFrame) -> DataFrame:
                 .withColumn("line_no", F.col("_id") - F.col("_first") + F.col("_before") + 1))
     text = F.when((F.col("line_no") == 1) & F.col("has_bom"), F.concat(F.lit(BOM), "text")) \
             .otherwise(F.col("text"))
+    return numbered.select(_decoded_path(F.col("uri")).alias("path"), "modified", "line_no",
+                           text.alias("text"))
+
+
+def _hash_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """MD5 and size of each file (by URI), read in 8 MiB chunks on the executor."""
+    from pyarrow import fs as pafs
+    for batch in batches:
+        sizes, digests = [], []
+        for uri in batch["uri"]:
+            filesystem, location = pafs.FileSystem.from_uri(uri)
+            digest, size = hashlib.md5(), 0
+            with filesystem.open_input_stream(location) as stream:
+                while chunk := stream.read(8 << 20):
+                    digest.update(chunk)
+                    size += len(chunk)
+            sizes.append(size)
+            digests.append(digest.hexdigest())
+        yield pd.DataFrame({"uri": batch["uri"], "n_bytes": sizes, "md5": digests})
+
+
+def _decoded_path(uri: Column) -> Column:
     # The metadata path is a URI; '+' is literal there, so protect it from url_decode.
-    path = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
-    return numbered.select(path.alias("path"), "modified", "line_no", text.alias("text"))
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def raw_file_hashes(spark, paths, recursive: bool = True) -> DataFrame:
+    """(path, n_bytes, md5) of raw files, hashed from their bytes where they are
+    stored: one small row per file is spread over tasks and each task streams
+    its files, so no file content is shuffled."""
+    ship_package(spark)
+    reader = spark.read.format("binaryFile")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    # Only file metadata is selected, so the binary source never loads contents.
+    listed = reader.load(paths).select(F.col("_metadata.file_path").alias("uri")).repartition("uri")
+    hashed = listed.mapInPandas(_hash_files, "uri string, n_bytes bigint, md5 string")
+    return hashed.select(_decoded_path(F.col("uri")).alias("path"), "n_bytes", "md5")
 
 
 def read_csv_lines(spark, paths, recursive: bool = True) -> DataFrame:

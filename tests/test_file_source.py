@@ -86,3 +86,18 @@ def test_drop_folder_stream_imports_files_as_they_land(spark, sf001, tmp_path):
     want = import_files(lines, catalog).rows.select(*cols).collect()
     got = store.read(PREPARED).select(*cols).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def test_hashes_of_stored_bytes(spark, sf001, tmp_path):
+    from motionml.sources.csvfiles import raw_file_hashes
+
+    lines = read_table(spark, sf001, "csv_lines")
+    root = str(tmp_path / "drop")
+    written = write_files(lines, root)
+    (tmp_path / "drop" / "no final newline.csv").write_bytes(b"a,b\r\n1,2")
+    got = {r["path"].split(root + "/")[-1]: (r["n_bytes"], r["md5"])
+           for r in raw_file_hashes(spark, root).collect()}
+    for path in list(written) + ["no final newline.csv"]:
+        with open(os.path.join(root, path), "rb") as f:
+            data = f.read()
+        assert got[path] == (len(data), hashlib.md5(data).hexdigest())
