@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motionml.session import ensure_checkpoint_dir
 from motionml.sources.catalog import CatalogEntry, catalog_struct, split_catalog
 from motionml.sources.csvfiles import (
     feature_values, file_hashes, file_name, header_check, label_value, prepared_lines,
@@ -89,6 +90,7 @@ def lines_report(lines: DataFrame, catalog: list[CatalogEntry],
     file) so the hashing pass runs once however often the report is used."""
     catalog_struct(catalog)
     features, _ = split_catalog(catalog)
+    ensure_checkpoint_dir(lines.sparkSession)
     return file_report(lines, _data_lines(lines, len(features)), [e.name for e in catalog],
                        hashes).checkpoint()
 
