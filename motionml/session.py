@@ -94,21 +94,26 @@ def ship_package(spark: SparkSession) -> None:
 
     The few steps that run Python on executors (file hashing, correlation
     statistics, byte-order-mark checks) refer to functions of this package, so
-    the package is zipped once per application and added with ``addPyFile``;
-    Spark distributes it to the executors.
+    the package is zipped once per application into the shared folder and
+    added with ``addPyFile``; Spark distributes it to the executors.
     """
     context = spark.sparkContext
     if context.applicationId in _SHIPPED:
         return
+    import io
     import zipfile
+
+    from motionml.sources.store import _Files
     package_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="motionml-pkg-"), "motionml.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, parent))
+    archive = f"{fresh_dir(spark, 'packages')}/motionml.zip"
+    _Files(spark).create_bytes(archive, buffer.getvalue())
     context.addPyFile(archive)
     _SHIPPED.add(context.applicationId)

@@ -90,10 +90,14 @@ class _Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a new file; fails when the file already exists."""
+        self.create_bytes(path, text.encode("utf-8"))
+
+    def create_bytes(self, path: str, data: bytes) -> None:
+        """Create a new file holding ``data``; fails when the file already exists."""
         p = self._path(path)
         out = self._fs(p).create(p, False)
         try:
-            out.write(bytearray(text.encode("utf-8")))
+            out.write(bytearray(data))
         finally:
             out.close()
 
