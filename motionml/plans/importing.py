@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +46,20 @@ def import_into(store: TableStore, lines: DataFrame, catalog: list[CatalogEntry]
 
 
 def import_in_batches(store: TableStore, lines: DataFrame, catalog: list[CatalogEntry],
-                      batch_format: str = "yyyy-QQQ", max_batches: int | None = None) -> int:
+                      batch_format: str = "yyyy-QQQ", max_batches: int | None = None,
+                      stage_above: int = 4) -> int:
     """Restartable import: files not yet in the ledger are taken in batches by
     the period of their ``modified`` time (``batch_format``, a date pattern;
     calendar quarters by default), oldest first; each batch appends its
     rows and its ledger entries (path, md5, status) in one commit, so a batch is
     published whole or not at all and a restart skips every recorded file.
-    Content already imported adds nothing. Returns the number of batches run."""
+    Content already imported adds nothing. Returns the number of batches run.
+
+    With more than ``stage_above`` batches the pending lines are written once
+    into a staging folder partitioned by batch, so each batch reads only its
+    own partition instead of scanning all lines again; the run removes that
+    folder when it is done.
+    """
     features, _ = split_catalog(catalog)
     files = lines.groupBy("path").agg(F.max("modified").alias("modified"))
     ledger = store.read_sidecar(PREPARED, LEDGER)
@@ -63,14 +71,24 @@ def import_in_batches(store: TableStore, lines: DataFrame, catalog: list[Catalog
         keys = keys[:max_batches]
     if not keys:
         return 0
-    pending = lines.join(files.select("path"), "path", "left_semi")
-    # Hash and validate every pending file once; each batch takes its slice.
-    report = lines_report(pending, catalog)
-    for key in keys:
-        batch_lines = lines.join(files.where(F.col("batch") == key).select("path"), "path", "left_semi")
-        result = import_files(batch_lines, catalog, skip_md5=imported_content(store), report=report)
-        entries = result.files.select("path", "md5", "status", "reason", F.lit(key).alias("batch"))
-        store.append_with(PREPARED, result.rows, {LEDGER: entries}, meta={"features": features})
+    spark = lines.sparkSession
+    pending = lines.join(files.where(F.col("batch").isin(keys)).select("path", "batch"), "path")
+    staging = None
+    if len(keys) > stage_above:
+        staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
+        pending.write.partitionBy("batch").parquet(staging)
+        pending = spark.read.parquet(staging)
+    try:
+        # Hash and validate every pending file once; each batch takes its slice.
+        report = lines_report(pending.drop("batch"), catalog)
+        for key in keys:
+            batch_lines = pending.where(F.col("batch") == key).drop("batch")
+            result = import_files(batch_lines, catalog, skip_md5=imported_content(store), report=report)
+            entries = result.files.select("path", "md5", "status", "reason", F.lit(key).alias("batch"))
+            store.append_with(PREPARED, result.rows, {LEDGER: entries}, meta={"features": features})
+    finally:
+        if staging is not None:
+            store.files.delete_tree(staging)
     return len(keys)
 
 

@@ -88,6 +88,11 @@ class _Files:
         finally:
             stream.close()
 
+    def delete_tree(self, path: str) -> None:
+        """Remove a folder; callers pass only folders they created in the same run."""
+        p = self._path(path)
+        self._fs(p).delete(p, True)
+
     def create_text(self, path: str, text: str) -> None:
         """Create a new file; fails when the file already exists."""
         self.create_bytes(path, text.encode("utf-8"))
@@ -113,6 +118,11 @@ class TableStore:
         self.format = fmt
         self._files = _Files(spark)
 
+    @property
+    def files(self) -> "_Files":
+        """Metadata file operations on the store's file system."""
+        return self._files
+
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

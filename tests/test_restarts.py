@@ -120,3 +120,14 @@ def test_compacting_the_update_log_keeps_the_merged_rows(spark, sf001, tmp_path)
     assert store.read(jobs.UPDATES).count() == 0
     after = jobs.merged_results(store.read("base"), store)
     assert content(after, after.columns) == want
+
+
+def test_staged_batches_give_the_same_rows(spark, inputs):
+    lines, catalog, expected = inputs
+    store = TableStore(spark, fresh_dir(spark, "staged"))
+    # Monthly batches with staging forced: each batch reads its own partition.
+    runs = import_in_batches(store, lines, catalog, batch_format="yyyy-MM", stage_above=0)
+    assert runs > 1
+    assert content(store.read(PREPARED)) == expected
+    assert not store.files.exists(f"{store.root}/_staging") or \
+        store.files.list_names(f"{store.root}/_staging") == []
