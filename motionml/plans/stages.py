@@ -72,7 +72,7 @@ def run_stages(spark: SparkSession, folder: str, stages: Iterable[str] | None =
         prepared = tables.read(importing.PREPARED)
         names = tables.latest(importing.PREPARED).meta["features"]
     if "train" in chosen:
-        result, _ = training._train_and_gate(prepared, names, models, raise_on_reject=True)
+        result, _ = training.train_and_gate(prepared, names, models, raise_on_reject=True)
         out.append(("train", result.n_train + result.n_test, result.accuracy))
     if "predict" in chosen:
         written, _ = predict_into(tables, models.load(training.MODEL_NAME), prepared, names)

@@ -44,8 +44,11 @@ def packed_readings(spark: SparkSession, folder: str) -> tuple[DataFrame, list[s
     return clf.pack(readings, names, KEYS + [clf.LABEL]), names
 
 
-def _train_and_gate(rows: DataFrame, names: list[str], store: ModelStore,
-                    raise_on_reject: bool) -> tuple[clf.HoldoutResult, bool]:
+def train_and_gate(rows: DataFrame, names: list[str], store: ModelStore,
+                   raise_on_reject: bool) -> tuple[clf.HoldoutResult, bool]:
+    """Fit with a holdout and store the model (with its feature names and
+    types) only when the gate passes; a rejection leaves the stored model as
+    it was and, with ``raise_on_reject``, fails stating the accuracy."""
     result = clf.fit_with_holdout(rows)
     passed = clf.gate_passes(result.accuracy)
     if passed:
@@ -63,7 +66,7 @@ def _train_and_gate(rows: DataFrame, names: list[str], store: ModelStore,
 def train_rows(spark: SparkSession, rows: DataFrame, names: list[str], store: ModelStore) -> DataFrame:
     """Split, fit, test and gate; the model is stored only when it passes, else
     the job fails stating the accuracy."""
-    result, passed = _train_and_gate(rows, names, store, raise_on_reject=True)
+    result, passed = train_and_gate(rows, names, store, raise_on_reject=True)
     return spark.createDataFrame(
         [(result.n_train, result.n_test, result.accuracy, clf.GATE_THRESHOLD, passed)],
         "n_train bigint, n_test bigint, accuracy double, threshold double, passed boolean")
@@ -74,7 +77,7 @@ def stored_model(spark: SparkSession, folder: str):
     store = model_store(spark, folder)
     if not store.exists(MODEL_NAME):
         rows, names = packed_readings(spark, folder)
-        _train_and_gate(rows, names, store, raise_on_reject=True)
+        train_and_gate(rows, names, store, raise_on_reject=True)
     return store.load(MODEL_NAME)
 
 
@@ -129,7 +132,7 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     a missing accuracy (nothing to fit or test) fails the gate."""
     rows, names = packed_readings(spark, folder)
     try:
-        result, passed = _train_and_gate(rows, names, model_store(spark, folder), raise_on_reject=False)
+        result, passed = train_and_gate(rows, names, model_store(spark, folder), raise_on_reject=False)
         accuracy = result.accuracy
     except clf.NoTrainingRows:
         log.warning("model rejected: no usable training rows; the stored model is unchanged")

@@ -70,13 +70,13 @@ def test_store_round_trip_and_missing_name(spark, model, rows):
 
 
 def test_rejected_model_leaves_the_stored_one(spark, rows):
-    from motionml.plans.training import _train_and_gate
+    from motionml.plans.training import train_and_gate
     store = ModelStore(spark, fresh_dir(spark, "models"))
-    _train_and_gate(rows, NAMES, store, raise_on_reject=True)
+    train_and_gate(rows, NAMES, store, raise_on_reject=True)
     first = store._latest_record("lrm")["path"]
     noise = rows.withColumn("activity", (F.abs(F.hash("_id")) % 6 + 1).cast("int"))
     with pytest.raises(clf.GateRejected, match="not above 0.9"):
-        _train_and_gate(noise, NAMES, store, raise_on_reject=True)
+        train_and_gate(noise, NAMES, store, raise_on_reject=True)
     assert store._latest_record("lrm")["path"] == first
 
 
