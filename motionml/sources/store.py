@@ -193,6 +193,19 @@ class TableStore:
         merged.update(meta or {})
         return self._commit(name, parts, schema, merged, previous)
 
+    def compact(self, name: str, partitions: int | None = None) -> Commit:
+        """Rewrite the current rows of ``name`` as one new part (streams append
+        many small ones). The new version keeps the commit metadata (ledgers,
+        batch ids); readers of the previous version are not disturbed."""
+        previous = self.latest(name)
+        if previous is None:
+            raise MissingTableError(f"no table named {name!r} under {self.root}")
+        rows = self.read(name)
+        if partitions:
+            rows = rows.repartition(partitions)
+        part = self._write_part(name, rows)
+        return self._commit(name, [part], previous.schema, dict(previous.meta), previous)
+
     def append_with(self, name: str, df: DataFrame, sidecars: dict[str, DataFrame],
                     meta: dict | None = None) -> Commit:
         """Append ``df`` and, in the same commit, one part to each named side

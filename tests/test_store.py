@@ -69,3 +69,16 @@ def test_latest_incoming_row_wins_and_ties_fail(spark):
     tied = rows(spark, [("k", 1, None, later), ("k", 2, None, later)])
     with pytest.raises(Exception, match="share _id"):
         latest_per_key(tied, order="at").collect()
+
+
+def test_compaction_keeps_rows_and_metadata(spark):
+    store = TableStore(spark, fresh_dir(spark, "t"))
+    for i in range(4):
+        store.append_with("t", rows(spark, [(f"k{i}", i, [0.5], T0)]),
+                          {"ledger": spark.createDataFrame([(f"f{i}",)], "path string")},
+                          meta={"last_batch_id": i})
+    before = sorted(map(tuple, store.read("t").collect()), key=repr)
+    commit = store.compact("t", partitions=1)
+    assert len(commit.parts) == 1 and commit.meta["last_batch_id"] == 3
+    assert sorted(map(tuple, store.read("t").collect()), key=repr) == before
+    assert store.read_sidecar("t", "ledger").count() == 4
