@@ -67,10 +67,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder all executors share")
-    folder = tempfile.mkdtemp(prefix="motionml-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="motionml-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

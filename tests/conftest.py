@@ -11,10 +11,8 @@ def spark(tmp_path_factory):
                             extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     # Tests own their session, so they pick the shared folder when none is set.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("shared"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(f"{folder}/rdd-checkpoints")
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
