@@ -129,3 +129,16 @@ def test_split_cells_agrees_with_python_csv(spark):
     got = {r["k"]: r["cells"] for r in df.select("k", csvfiles.split_cells("body").alias("cells")).collect()}
     for k, cells in enumerate(expected):
         assert got[k] == cells, (lines[k][1], got[k], cells)
+
+
+def test_large_file_spans_blocks_and_keeps_positions(spark):
+    # Made-up files: one large file of 40,000 data lines (three line blocks) and a small one.
+    big = [HEADER] + [f"{i % 7}.5,{i % 11},-{i % 5}e-1,{1 + i % 6}" for i in range(40000)]
+    small = [HEADER, "0.1,0.2,0.3,1"]
+    lines = lines_frame(spark, {"drops/big.csv": big, "drops/small.csv": small}).repartition(7)
+    result = import_files(lines, CATALOG)
+    got = result.rows.where(F.col("file") == "big.csv").select("row", "_id", "activity").collect()
+    digest = hashlib.md5(file_bytes(big)).hexdigest()
+    assert len(got) == 40000
+    assert {r["row"] for r in got} == set(range(40000))
+    assert all(r["_id"] == f"{digest}_{r['row']}" and r["activity"] == 1 + r["row"] % 6 for r in got)
