@@ -44,9 +44,10 @@ class ImportResult:
 def _data_lines(lines: DataFrame, n_features: int) -> DataFrame:
     prepared = prepared_lines(lines).where("is_data")
     cells = split_cells("body")
-    valid, reason = valid_line(F.col("cells"), n_features)
-    return (prepared.select("path", "line_no", "text", cells.alias("cells"))
-                    .withColumn("valid", valid).withColumn("reason", reason))
+    valid, reason = valid_line(F.col("cells"), n_features, F.col("body"))
+    return (prepared.select("path", "line_no", "text", "body", cells.alias("cells"))
+                    .withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+                    .drop("body"))
 
 
 def file_report(lines: DataFrame, data: DataFrame, names: list[str],

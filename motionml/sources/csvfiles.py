@@ -60,11 +60,10 @@ def file_name(path: str | Column = "path") -> Column:
 def split_cells(body: str | Column = "body") -> Column:
     """array<string>: the line split at commas outside double quotes; a quoted
     cell loses its quotes (a doubled quote inside stands for one quote).
-    Lines without quotes take the plain split."""
+    Lines without quotes take the plain split, with no per-cell function."""
     body = F.col(body) if isinstance(body, str) else body
-    raw = F.when(F.instr(body, '"') > 0, F.split(body, QUOTED_SPLIT_RE, -1)) \
-           .otherwise(F.split(body, ",", -1))
-    return F.transform(raw, _unquote)
+    return F.when(F.instr(body, '"') > 0, F.transform(F.split(body, QUOTED_SPLIT_RE, -1), _unquote)) \
+            .otherwise(F.split(body, ",", -1))
 
 
 def _unquote(c: Column) -> Column:
@@ -79,31 +78,48 @@ def fixed_width(cells: Column, width: int) -> Column:
     return F.slice(F.concat(cells, padding), 1, width)
 
 
-def valid_line(cells: Column, n_features: int) -> tuple[Column, Column]:
-    """(valid, reason) for a data line of ``n_features`` numbers and a label."""
+# A number cell between separators, for counting valid cells in one regex pass.
+NUMBER_CELL_RE = r"(?:^|,)[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?(?=,|$)"
+
+
+def valid_line(cells: Column, n_features: int, body: Column | None = None) -> tuple[Column, Column]:
+    """(valid, reason) for a data line of ``n_features`` numbers and a label.
+
+    With ``body`` (the line text), a line without quotes is checked by counting
+    number cells among its first ``n_features`` cells in one regex pass; the
+    per-cell check, which also names the first bad cell, runs only for lines
+    with quotes and to explain a failure.
+    """
     width = n_features + 1
     count_ok = F.size(cells) == width
     numbers = F.slice(cells, 1, n_features)
     flags = F.transform(numbers, lambda c: F.coalesce(c.rlike(NUMBER_RE), F.lit(False)))
     first_bad = F.array_position(flags, False)
-    label = F.element_at(cells, width)
+    label = F.try_element_at(cells, F.lit(width))
     label_ok = (label == "") | (label.rlike(WHOLE_RE) & label.try_cast("int").isNotNull())
     reason = (F.when(~count_ok, F.format_string(f"expected {width} cells, found %d", F.size(cells)))
                .when(first_bad > 0,
                      F.format_string("cell %d is not a number: %s", first_bad,
                                      F.element_at(numbers, first_bad.cast("int"))))
                .when(~label_ok, F.format_string("label is not a whole number: %s", label)))
-    return reason.isNull(), reason
+    if body is None:
+        return reason.isNull(), reason
+    leading = F.substring_index(body, ",", n_features)
+    plain_numbers_ok = F.regexp_count(leading, F.lit(NUMBER_CELL_RE)) == n_features
+    fast_ok = (F.instr(body, '"') == 0) & count_ok & plain_numbers_ok & label_ok
+    valid = F.coalesce(fast_ok, F.lit(False)) | reason.isNull()
+    return valid, F.when(F.coalesce(fast_ok, F.lit(False)), F.lit(None).cast("string")).otherwise(reason)
 
 
 def feature_values(cells: Column, n_features: int) -> Column:
-    """array<double>: the first ``n_features`` cells read as 32-bit floats, widened."""
-    return F.transform(F.slice(cells, 1, n_features), lambda c: c.try_cast("float").cast("double"))
+    """array<double>: the first ``n_features`` cells read as 32-bit floats, widened.
+    Only for validated lines (every cell a number): one array cast, no per-cell function."""
+    return F.slice(cells, 1, n_features).cast("array<float>").cast("array<double>")
 
 
 def label_value(cells: Column, n_features: int) -> Column:
     """The label cell as an int; empty or unparsable gives null."""
-    return F.nullif(F.element_at(cells, n_features + 1), F.lit("")).try_cast("int")
+    return F.nullif(F.try_element_at(cells, F.lit(n_features + 1)), F.lit("")).try_cast("int")
 
 
 # ---------------------------------------------------------------- file facts
