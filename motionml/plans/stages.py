@@ -105,15 +105,21 @@ def verify_lines(lines: DataFrame, stored_model, label: str = "activity") -> Dat
     data = data.select("path", "cells", "width", "label_at", values.alias("values"),
                        F.when(F.col("label_at") > 0,
                               F.try_element_at("cells", F.greatest(F.col("label_at"), F.lit(1)))).alias("label_cell"))
-    line_ok = ((F.size("cells") == F.col("width")) & (F.col("label_at") > 0)
-               & F.forall("values", lambda v: F.coalesce(v.rlike(csvfiles.NUMBER_RE), F.lit(False)))
+    # Every picked cell a number: count number cells in one regex pass (a missing
+    # cell becomes "-", which is not a number) instead of a lambda per cell. A
+    # cell holding a comma (quoted) would split, so the separators are counted too.
+    joined = F.array_join("values", ",", null_replacement="-")
+    separators = F.length(joined) - F.length(F.regexp_replace(joined, ",", ""))
+    numbers_ok = ((separators == F.size("values") - 1)
+                  & (F.regexp_count(joined, F.lit(csvfiles.NUMBER_CELL_RE)) == F.size("values")))
+    line_ok = ((F.size("cells") == F.col("width")) & (F.col("label_at") > 0) & numbers_ok
                & ((F.col("label_cell") == "") | (F.col("label_cell").rlike(csvfiles.WHOLE_RE)
                                                  & F.col("label_cell").try_cast("int").isNotNull())))
     checked = data.withColumn("ok", line_ok)
     good_files = checked.groupBy("path").agg(F.bool_and("ok").alias("file_ok")).where("file_ok")
     rows = (checked.join(good_files, "path", "left_semi")
             .where(F.col("label_cell") != "")
-            .select(F.transform("values", lambda v: v.try_cast("float").cast("double")).alias("features"),
+            .select(F.col("values").cast("array<float>").cast("array<double>").alias("features"),
                     F.col("label_cell").try_cast("int").alias(label)))
     scored = clf.score(stored_model.model, rows, [label])
     counts = scored.agg(F.count(F.lit(1)).alias("n_rows"),

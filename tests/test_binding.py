@@ -63,3 +63,11 @@ def test_binary_threshold_predicts_one_only_above_055(spark):
     out = model.transform(clf.training_frame(df, "label")).select(
         F.element_at(vector_to_array("probability"), 2).alias("p1"), "prediction").collect()
     assert all((r["p1"] > 0.55) == (r["prediction"] == 1.0) for r in out)
+
+
+def test_verification_rejects_a_quoted_cell_with_a_comma(spark, two_feature_model):
+    # Made-up file: the second line's first cell is the quoted text "1,5".
+    texts = ["a,b,activity", "0.9,0.1,1", '"1,5",0.2,2']
+    lines = spark.createDataFrame([("d/quoted.csv", i + 1, t) for i, t in enumerate(texts)],
+                                  "path string, line_no bigint, text string")
+    assert verify_lines(lines, two_feature_model).first()["n_rows"] == 0
