@@ -224,7 +224,7 @@ def scan_typed(lines: DataFrame, n_features: int) -> DataFrame:
     cells = fixed_width(split_cells("body"), n_features + 1)
     return prepared.select("path", "line_no", cells.alias("cells")).select(
         "path", "line_no",
-        F.slice(F.transform("cells", lambda c: c.try_cast("float")), 1, n_features).alias("features"),
+        F.slice(F.col("cells").try_cast("array<float>"), 1, n_features).alias("features"),
         F.element_at("cells", n_features + 1).try_cast("int").alias("activity"))
 
 
