@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(edges.sparkSession)
     u, v = (F.col(f"`{c}`") for c in edges.columns)
     current = edges.select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).filter(
-        u.isNotNull() & v.isNotNull() & (u != v)).distinct()
+        u.isNotNull() & v.isNotNull() & (u != v)).distinct().checkpoint()
     state = None
     while True:
         current = _small_star(_large_star(current)).checkpoint()

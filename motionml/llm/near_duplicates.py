@@ -6,9 +6,10 @@ documents into common buckets. Candidates are compared by their minima first, th
 by their whole sets, and links are joined into groups by ``connected_components``.
 
 Documents with equal sets are one node from the start. In each bucket, nodes are
-first compared with the bucket's least node only, which links a large group of
-copies without forming its pairs. Only nodes of a bucket that are then still in
-different groups are compared with each other, so no link that joins groups is lost.
+first compared with one hub only, and with another one in the next round, which
+links a large group of copies without forming its pairs. Only nodes of a bucket that
+are then still in different groups are compared with each other, so no link that
+joins groups is lost.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ from motionml.sources.folder import read_table
 WORDS = 5
 #: 30 bands of 6 minima miss a pair of similarity 0.85 with a chance below one in a million.
 BANDS, ROWS = 30, 6
+#: How often buckets are compared with one of their nodes before the rest is compared pair by pair.
+HUB_ROUNDS = 2
+#: So many nodes of a bucket are compared with each other in one place.
+BLOCK = 1000
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
@@ -86,26 +91,77 @@ def _sketch(batches):
             names=["doc_id", "text_key", "node", "n_shingles", "buckets", "signature"])
 
 
-def _alike_signatures(percent: int):
-    # Six standard deviations below what pairs at the threshold agree in on average.
+def _least_agreement(percent: int) -> float:
+    """Six standard deviations below the minima that pairs at the threshold share on average."""
     share, count = percent / 100, BANDS * ROWS
-    least = count * share - 6 * (count * share * (1 - share)) ** 0.5
+    return count * share - 6 * (count * share * (1 - share)) ** 0.5
+
+
+def _signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
 
+
+def _alike_signatures(percent: int):
     def alike(batches):
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, count)
-                    for i in (2, 3))
-            yield batch.select([0, 1]).filter(pa.array((a == b).sum(axis=1) >= least))
+            agreement = (_signatures(batch.column(2)) == _signatures(batch.column(3))).sum(axis=1)
+            yield batch.select([0, 1]).filter(pa.array(agreement >= _least_agreement(percent)))
+    return alike
+
+
+def _sets(batches):
+    """Each node's shingles, and the upper halves of their fingerprints."""
+    for batch in batches:
+        members = [shingles(text.as_py()) for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([m.tobytes() for m in members], pa.binary()),
+             pa.array([(m >> np.uint64(32)).astype(np.uint32).tobytes() for m in members], pa.binary())],
+            names=["node", "members", "halves"])
+
+
+def _like_pairs(node: np.ndarray, component: np.ndarray, halves: list[bytes], percent: int) -> np.ndarray:
+    """Pairs of nodes of different components whose sets are about alike."""
+    sets = [np.frombuffer(h, np.uint32) for h in halves]
+    sizes = np.array([len(s) for s in sets])
+    starts = np.r_[0, np.cumsum(sizes)]
+    known, members = np.unique(np.concatenate(sets), return_inverse=True)
+    held, pairs = np.zeros(len(known), bool), []
+    for i in range(len(sets) - 1):
+        own = members[starts[i]:starts[i + 1]]
+        held[own] = True
+        common = np.add.reduceat(held[members[starts[i + 1]:]], starts[i + 1:-1] - starts[i + 1], dtype=np.int64)
+        held[own] = False
+        # Half a fingerprint can be shared by chance, so this is a little wider than the threshold.
+        like = 100 * common >= (percent - 1) * (sizes[i] + sizes[i + 1:] - common)
+        other = node[i + 1:][like & (component[i + 1:] != component[i])]
+        pairs.append(np.column_stack([np.maximum(other, node[i]), np.minimum(other, node[i])]))
+    return np.concatenate(pairs)
+
+
+def _alike_in_place(percent: int):
+    def alike(batches):
+        parts = [[*(batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))]
+                 for batch in batches if batch.num_rows]
+        if not parts:
+            return
+        place, *columns = map(np.concatenate, zip(*parts))
+        order = np.argsort(place, kind="stable")
+        place, columns = place[order], [c[order] for c in columns]
+        borders = np.r_[np.flatnonzero(np.r_[True, place[1:] != place[:-1]]), len(place)]
+        for begin, end in zip(borders, borders[1:]):
+            if end - begin > 1:
+                pairs = _like_pairs(*(c[begin:end] for c in columns), percent)
+                if len(pairs):
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
     return alike
 
 
 def _alike_sets(percent: int):
     def alike(batches):
-        members = functools.lru_cache(64)(shingles)  # one text often meets many
         for batch in batches:
             linked = []
-            for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                a, b = members(a), members(b)
+            for a, b in zip(batch.column(2), batch.column(3)):
+                a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 linked.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
@@ -119,6 +175,39 @@ def _both(pairs: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
     return pairs.select("a", "b", f"{value}_a", f"{value}_b")
 
 
+def _with_hub(turn: int):
+    """Pairs of each bucket's hub with the nodes of other groups.
+
+    First the hub is the node with most company in all its buckets: of edited copies,
+    that is the one nearest to their common origin. Then each bucket draws its own.
+    """
+    order = F.xxhash64("node", "bucket", F.lit(turn)) if turn else -F.col("company")
+
+    def pairs(grouped: DataFrame) -> DataFrame:
+        hubs = grouped.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("hub"))
+        return (grouped.join(hubs, "bucket").filter("component != hub.component")
+                .select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")))
+    return pairs
+
+
+def _with_each_other(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs with like sets among a bucket's nodes that are still in different groups.
+
+    They are compared where the bucket lies, so only like pairs are ever rows. A large
+    bucket is cut into blocks, and every two blocks meet in a group of their own.
+    """
+    split = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.ceil(F.count("*") / BLOCK).alias("blocks"))
+             .filter("low != high").select("bucket", "blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    other = F.explode(F.expr("if(blocks = 1, array(0L), array_remove(sequence(0L, blocks - 1), own))"))
+    return (grouped.join(split, "bucket").withColumn("own", own).withColumn("other", other)
+            .withColumn("place", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
+            .select("place", "node", "component").join(sets, "node")
+            .select("place", "node", "component", "halves").repartition("place")
+            .mapInArrow(_alike_in_place(percent), "a long, b long"))
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Each document's group of near copies.
 
@@ -139,30 +228,26 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                                          "buckets array<long>, signature binary").checkpoint()
     nodes = sketches.filter("node is not null").dropDuplicates(["node"])
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    least = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
     # Buckets of one node say nothing; few are left after this.
-    shared = (members.join(least.filter("n > 1"), "bucket").select("bucket", "node", "hub").checkpoint())
-
-    candidates = nodes.join(shared.select("node").distinct(), "node", "left_semi").select(
-        "node", "text_key", "signature").checkpoint()
-    texts = (keyed.join(candidates, "text_key").select("node", "text").dropDuplicates(["node"]).checkpoint())
+    shared = members.join(sizes.filter("n > 1"), "bucket").checkpoint()
+    candidates = nodes.join(shared.groupBy("node").agg(F.sum("n").alias("company")), "node").select(
+        "node", "text_key", "signature", "company").checkpoint()
+    shared = shared.join(candidates.select("node", "company"), "node").select("bucket", "node", "company").checkpoint()
+    sets = (keyed.join(candidates, "text_key").select("node", "text").dropDuplicates(["node"])
+            .mapInArrow(_sets, "node long, members binary, halves binary").checkpoint())
 
     def verified(pairs: DataFrame) -> DataFrame:
-        alike = _both(pairs, candidates, "signature").mapInArrow(_alike_signatures(percent), "a long, b long")
-        return _both(alike, texts, "text").mapInArrow(_alike_sets(percent), "a long, b long")
-
-    tested = shared.filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    links = verified(tested).checkpoint()
-    groups = connected_components(links)
-
-    grouped = (shared.join(groups, "node", "left")
-               .select("bucket", "node", F.coalesce("component", "node").alias("component")))
-    split = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = grouped.join(split.filter("low != high").select("bucket"), "bucket")
-    rest = (apart.alias("x").join(apart.alias("y"), F.expr("x.bucket = y.bucket AND x.component > y.component"))
-            .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
-            .distinct().join(tested, ["a", "b"], "left_anti"))
-    groups = connected_components(links.union(verified(rest)))
+        alike = _both(pairs.distinct(), candidates, "signature").mapInArrow(
+            _alike_signatures(percent), "a long, b long")
+        return _both(alike, sets, "members").mapInArrow(_alike_sets(percent), "a long, b long")
+
+    groups = candidates.select("node", F.col("node").alias("component")).limit(0)
+    last = functools.partial(_with_each_other, sets=sets, percent=percent)
+    for compare in (*map(_with_hub, range(HUB_ROUNDS)), last):
+        grouped = (shared.join(groups, "node", "left")
+                   .select("bucket", "node", "company", F.coalesce("component", "node").alias("component")))
+        groups = connected_components(groups.union(verified(compare(grouped))))
 
     labelled = (sketches.select("doc_id", "node", "n_shingles").join(groups, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
