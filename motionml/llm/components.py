@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from motionml.session import ensure_checkpoint_dir
 
 
+#: Edges for each task of a round, so that a small graph doesn't make thousands of files.
+EDGES_PER_TASK = 200_000
+
+
 def _with_least(edges: DataFrame) -> DataFrame:
     """Each edge (u, v) with the least v of its u."""
     return edges.join(edges.groupBy("u").agg(F.min("v").alias("least")), "u")
@@ -45,9 +49,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         u.isNotNull() & v.isNotNull() & (u != v)).distinct().checkpoint()
     state = None
     while True:
-        current = _small_star(_large_star(current)).checkpoint()
-        digest = current.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        digest = current.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        current = current.coalesce(digest.n // EDGES_PER_TASK + 1)
         if digest == state:
             return current.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 current.select("v", "v").distinct())
-        state = digest
+        state, current = digest, _small_star(_large_star(current)).checkpoint()

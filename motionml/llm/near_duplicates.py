@@ -6,10 +6,9 @@ documents into common buckets. Candidates are compared by their minima first, th
 by their whole sets, and links are joined into groups by ``connected_components``.
 
 Documents with equal sets are one node from the start. In each bucket, nodes are
-first compared with one hub only, and with another one in the next round, which
-links a large group of copies without forming its pairs. Only nodes of a bucket that
-are then still in different groups are compared with each other, so no link that
-joins groups is lost.
+first compared with one hub only, which links a large group of copies without forming
+its pairs. Only nodes of a bucket that are then still in different groups are compared
+with each other, so no link that joins groups is lost.
 """
 
 from __future__ import annotations
@@ -30,8 +29,6 @@ from motionml.sources.folder import read_table
 WORDS = 5
 #: 30 bands of 6 minima miss a pair of similarity 0.85 with a chance below one in a million.
 BANDS, ROWS = 30, 6
-#: How often buckets are compared with one of their nodes before the rest is compared pair by pair.
-HUB_ROUNDS = 2
 #: So many nodes of a bucket are compared with each other in one place.
 BLOCK = 1000
 _random = np.random.default_rng(5)
@@ -175,19 +172,15 @@ def _both(pairs: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
     return pairs.select("a", "b", f"{value}_a", f"{value}_b")
 
 
-def _with_hub(turn: int):
-    """Pairs of each bucket's hub with the nodes of other groups.
+def _with_hub(grouped: DataFrame) -> DataFrame:
+    """Pairs of each bucket's hub with its other nodes.
 
-    First the hub is the node with most company in all its buckets: of edited copies,
-    that is the one nearest to their common origin. Then each bucket draws its own.
+    The hub is the node with most company in all its buckets: of edited copies, that is
+    the one nearest to their common origin.
     """
-    order = F.xxhash64("node", "bucket", F.lit(turn)) if turn else -F.col("company")
-
-    def pairs(grouped: DataFrame) -> DataFrame:
-        hubs = grouped.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("hub"))
-        return (grouped.join(hubs, "bucket").filter("component != hub.component")
-                .select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")))
-    return pairs
+    hubs = grouped.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "node")).alias("hub"))
+    return (grouped.join(hubs, "bucket").filter("node != hub.node")
+            .select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")))
 
 
 def _with_each_other(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -242,12 +235,10 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             _alike_signatures(percent), "a long, b long")
         return _both(alike, sets, "members").mapInArrow(_alike_sets(percent), "a long, b long")
 
-    groups = candidates.select("node", F.col("node").alias("component")).limit(0)
-    last = functools.partial(_with_each_other, sets=sets, percent=percent)
-    for compare in (*map(_with_hub, range(HUB_ROUNDS)), last):
-        grouped = (shared.join(groups, "node", "left")
-                   .select("bucket", "node", "company", F.coalesce("component", "node").alias("component")))
-        groups = connected_components(groups.union(verified(compare(grouped))))
+    groups = connected_components(verified(_with_hub(shared)))
+    grouped = (shared.join(groups, "node", "left")
+               .select("bucket", "node", F.coalesce("component", "node").alias("component")))
+    groups = connected_components(groups.union(verified(_with_each_other(grouped, sets, percent))))
 
     labelled = (sketches.select("doc_id", "node", "n_shingles").join(groups, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
