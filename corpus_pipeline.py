@@ -22,8 +22,8 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies; of exactly repeated rows, one."""
-    kept = near_duplicates.group_near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id"))
+    """One document of each group of near copies (80% alike); of exactly repeated rows, one."""
+    kept = near_duplicates.group_near_duplicates(docs, percent=80).filter("kept").select(F.col("doc_id").alias("kept_id"))
     return (docs.join(kept.distinct(), docs.doc_id.eqNullSafe(F.col("kept_id")), "left_semi")
             .dropDuplicates(["doc_id", "text"]))
 

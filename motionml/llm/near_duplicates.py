@@ -27,7 +27,8 @@ from motionml.session import ensure_checkpoint_dir, ship_package
 from motionml.sources.folder import read_table
 
 WORDS = 5
-#: 30 bands of 6 minima miss a pair of similarity 0.85 with a chance below one in a million.
+#: 30 bands of 6 minima miss a pair of similarity 0.85 with a chance below one in a million,
+#: and one of similarity 0.8 with about one in ten thousand.
 BANDS, ROWS = 30, 6
 #: So many nodes of a bucket are compared with each other in one place.
 BLOCK = 1000
