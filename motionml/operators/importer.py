@@ -97,23 +97,19 @@ def lines_report(lines: DataFrame, catalog: list[CatalogEntry],
 
 
 def import_files(lines: DataFrame, catalog: list[CatalogEntry],
-                 skip_md5: DataFrame | None = None, report: DataFrame | None = None,
+                 skip_md5: DataFrame | None = None,
                  hashes: DataFrame | None = None) -> ImportResult:
     """Strict import: valid files only, each content hash once.
 
     ``skip_md5`` (a one-column ``md5`` table) lists content already imported;
-    such files add nothing. ``report`` may hold a precomputed
-    :func:`lines_report` covering at least these files; ``hashes`` may hold
-    file hashes computed from the stored files.
+    such files add nothing. ``hashes`` may hold the hashes of exactly these
+    files, if they are known already.
     """
     catalog_struct(catalog)
     features, _ = split_catalog(catalog)
     n_features = len(features)
     data = _data_lines(lines, n_features)
-    if report is None:
-        report = lines_report(lines, catalog, hashes)
-    else:
-        report = report.join(lines.select("path").distinct(), "path", "left_semi")
+    report = lines_report(lines, catalog, hashes)
     ok = report.where(F.col("header_ok") & (F.col("n_bad") == 0))
     chosen = _one_path_per_content(ok)
     if skip_md5 is not None:
@@ -147,5 +143,7 @@ def import_lines(lines: DataFrame, catalog: list[CatalogEntry]) -> ImportResult:
                         .join(chosen.where(~F.col("header_ok")).select("path"), "path")
                         .select("path", "line_no",
                                 F.lit("header differs from the catalog").alias("reason"), "text"))
-    files = report.withColumn("status", F.lit("imported"))
+    status = (F.when(~F.col("header_ok"), "rejected").when(F.col("chosen"), "imported").otherwise("duplicate"))
+    files = (report.join(chosen.select("path", F.lit(True).alias("chosen")), "path", "left")
+             .withColumn("status", status).drop("chosen"))
     return ImportResult(rows, files, bad_lines.unionByName(bad_header_lines))

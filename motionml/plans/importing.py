@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionml.functions.columns import feature_columns
 from motionml.operators import classifier as clf
-from motionml.operators.importer import PREPARED_SCHEMA, import_files, import_lines, lines_report
+from motionml.operators.importer import PREPARED_SCHEMA, import_files, import_lines
 from motionml.session import ensure_checkpoint_dir, fresh_dir
 from motionml.sources.catalog import CatalogEntry, catalog_entries, split_catalog
-from motionml.sources.csvfiles import raw_file_hashes, read_csv_lines
+from motionml.sources.csvfiles import file_hashes, raw_file_hashes, read_csv_lines
 from motionml.sources.folder import read_table
 from motionml.sources.store import TableStore
 
@@ -21,6 +20,7 @@ log = logging.getLogger(__name__)
 
 PREPARED = "prepared"
 FILES = "import_files"
+INCOMING = "incoming"
 QUARANTINE = "quarantine"
 LEDGER = "ledger"
 
@@ -45,60 +45,76 @@ def import_into(store: TableStore, lines: DataFrame, catalog: list[CatalogEntry]
     return written
 
 
-def import_in_batches(store: TableStore, lines: DataFrame, catalog: list[CatalogEntry],
-                      batch_format: str = "yyyy-QQQ", max_batches: int | None = None,
-                      stage_above: int = 4) -> int:
-    """Restartable import: files not yet in the ledger are taken in batches by
-    the period of their ``modified`` time (``batch_format``, a date pattern;
-    calendar quarters by default), oldest first; each batch appends its
-    rows and its ledger entries (path, md5, status) in one commit, so a batch is
-    published whole or not at all and a restart skips every recorded file.
-    Content already imported adds nothing. Returns the number of batches run.
-
-    With more than ``stage_above`` batches the pending lines are written once
-    into a staging folder partitioned by batch, so each batch reads only its
-    own partition instead of scanning all lines again; the run removes that
-    folder when it is done.
-    """
-    features, _ = split_catalog(catalog)
-    files = lines.groupBy("path").agg(F.max("modified").alias("modified"))
-    ledger = store.read_sidecar(PREPARED, LEDGER)
-    if ledger is not None:
-        files = files.join(ledger.select("path"), "path", "left_anti")
-    files = files.withColumn("batch", F.date_format("modified", batch_format))
-    keys = sorted(r["batch"] for r in files.select("batch").distinct().collect())
-    if max_batches is not None:
-        keys = keys[:max_batches]
-    if not keys:
-        return 0
-    spark = lines.sparkSession
-    pending = lines.join(files.where(F.col("batch").isin(keys)).select("path", "batch"), "path")
-    staging = None
-    if len(keys) > stage_above:
-        staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
-        pending.write.partitionBy("batch").parquet(staging)
-        pending = spark.read.parquet(staging)
-    try:
-        # Hash and validate every pending file once; each batch takes its slice.
-        report = lines_report(pending.drop("batch"), catalog)
-        for key in keys:
-            batch_lines = pending.where(F.col("batch") == key).drop("batch")
-            result = import_files(batch_lines, catalog, skip_md5=imported_content(store), report=report)
-            entries = result.files.select("path", "md5", "status", "reason", F.lit(key).alias("batch"))
-            store.append_with(PREPARED, result.rows, {LEDGER: entries}, meta={"features": features})
-    finally:
-        if staging is not None:
-            store.files.delete_tree(staging)
-    return len(keys)
-
-
-def imported_content(store: TableStore, table: str = PREPARED) -> DataFrame | None:
-    """Content hashes already imported into ``table``, from its ledger (one row
-    per file, so this never rereads the imported rows)."""
+def known_files(store: TableStore, table: str = PREPARED) -> DataFrame | None:
+    """The latest content hash and status of every file that ``table`` took in."""
     ledger = store.read_sidecar(table, LEDGER)
     if ledger is None:
         return None
-    return ledger.where(F.col("status") == "imported").select("md5").distinct()
+    return (ledger.groupBy("path").agg(F.max_by(F.struct("md5", "status"), "version").alias("last"))
+            .select("path", "last.*"))
+
+
+def import_arrivals(store: TableStore, batch: DataFrame, earlier: DataFrame | None, catalog: list[CatalogEntry],
+                    table: str = PREPARED, sidecars: dict[str, DataFrame] | None = None,
+                    meta: dict | None = None, hashes: DataFrame | None = None) -> None:
+    """Add the files whose lines are in ``batch`` to ``table``, in one commit with
+    their ledger entries. Content already imported adds nothing.
+
+    A file known by its path is imported again whole, with its lines in ``earlier``,
+    and its earlier rows go. If copies of its earlier content exist, one of them takes
+    over. Only then the stored table is written anew; otherwise rows are appended.
+    Of a file delivered several times the lines with the latest ``modified`` count.
+    """
+    features, _ = split_catalog(catalog)
+    known, stored, skip, lines = known_files(store, table), None, None, batch
+    if known is not None:
+        again = known.join(batch.select("path").distinct(), "path", "left_semi").select("md5").distinct().checkpoint()
+        skip = known.where(F.col("status") == "imported").select("md5").distinct()
+        if not again.isEmpty():
+            skip = skip.join(again, "md5", "left_anti")
+            stored = store.read(table).join(again, F.substring_index("_id", "_", 1) == again.md5, "left_anti")
+            paths = known.join(again, "md5", "left_semi").select("path").distinct()
+            lines = batch.unionByName(earlier.join(paths, "path", "left_semi"))
+            latest = lines.groupBy(F.col("path").alias("_path")).agg(F.max("modified").alias("_modified"))
+            lines = lines.join(latest, (F.col("path") == F.col("_path"))
+                               & F.col("modified").eqNullSafe(F.col("_modified"))).drop("_path", "_modified")
+            hashes = None
+    result = import_files(lines, catalog, skip_md5=skip, hashes=hashes)
+    rows = result.rows if stored is None else stored.unionByName(result.rows)
+    previous = store.latest(table)
+    version = F.lit(previous.version + 1 if previous else 0).cast("bigint").alias("version")
+    entries = result.files.select("path", "md5", "status", "reason", version)
+    store.append_with(table, rows, {LEDGER: entries} | (sidecars or {}), {"features": features} | (meta or {}),
+                      replace=stored is not None)
+
+
+def import_in_batches(store: TableStore, lines: DataFrame, catalog: list[CatalogEntry],
+                      batch_format: str = "yyyy-MM", max_batches: int | None = None) -> int:
+    """Restartable import: files are taken in batches by the period of their
+    ``modified`` time (``batch_format``, a date pattern; calendar months by
+    default), oldest first. Each batch is published whole or not at all. A file is
+    skipped when the ledger holds its path with the same content hash; one
+    corrected under its old path replaces its earlier rows. Returns the number of
+    batches that held anything new, at most ``max_batches``.
+    """
+    micros = F.unix_micros("modified")
+    periods = lines.groupBy(F.date_format("modified", batch_format)).agg(
+        F.min(micros).alias("first"), F.max(micros).alias("last")).collect()
+    done = 0
+    for period in sorted(periods, key=lambda p: (p["first"] is not None, p["first"])):
+        if done == max_batches:
+            break
+        # A plain range of times is pushed down to the scan.
+        batch = lines.where(F.col("modified").isNull() if period["first"] is None else F.col("modified").between(
+            F.timestamp_micros(F.lit(period["first"])), F.timestamp_micros(F.lit(period["last"]))))
+        known, hashes = known_files(store), file_hashes(batch).checkpoint()
+        if known is not None:
+            hashes = hashes.join(known, ["path", "md5"], "left_anti").checkpoint()
+            batch = batch.join(hashes, "path", "left_semi")
+        if not hashes.isEmpty():
+            import_arrivals(store, batch, lines.join(hashes, "path", "left_anti"), catalog, hashes=hashes)
+            done += 1
+    return done
 
 
 def merge_by_id(stored: DataFrame, incoming: DataFrame, key: str = "_id") -> DataFrame:
@@ -159,9 +175,11 @@ def import_upsert(spark: SparkSession, folder: str) -> DataFrame:
     stored_features = feature_columns(readings.columns)
     stored = clf.pack(readings, stored_features, ["_id", "file", "row", "activity"])
     # Incoming rows follow the catalog's order; bind them to the stored order by name.
-    incoming = clf.align_features(import_files(lines, catalog).rows, features, stored_features)
+    result = import_files(lines, catalog)
     store = TableStore(spark, fresh_dir(spark, "import_upsert"))
-    store.overwrite(PREPARED, merge_by_id(stored, incoming), meta={"features": stored_features})
+    store.overwrite(FILES, result.files)
+    store.overwrite(INCOMING, clf.align_features(result.rows, features, stored_features))
+    store.overwrite(PREPARED, merge_by_id(stored, store.read(INCOMING)), meta={"features": stored_features})
     return store.read(PREPARED)
 
 

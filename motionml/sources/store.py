@@ -13,16 +13,19 @@ the record exists the new data is invisible, so a failed or interrupted write
 leaves the previous version readable. Overwrite commits a version with only the
 new part, append adds the new part to the previous list. Old parts are kept:
 nothing is ever deleted, so a reader of an older version is never broken.
-The commit record is created with ``overwrite=false``; two writers racing for
-the same version fail instead of losing data.
+A commit record is written under a temporary name and then renamed without
+overwriting: it exists whole or not at all, and of two writers racing for the
+same version one fails instead of losing the other's data.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -60,6 +63,7 @@ class _Files:
     file system Spark can reach (HDFS, object stores, local) works."""
 
     def __init__(self, spark: SparkSession):
+        self._gateway = spark.sparkContext._gateway
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -88,23 +92,30 @@ class _Files:
         finally:
             stream.close()
 
-    def delete_tree(self, path: str) -> None:
-        """Remove a folder; callers pass only folders they created in the same run."""
-        p = self._path(path)
-        self._fs(p).delete(p, True)
-
     def create_text(self, path: str, text: str) -> None:
-        """Create a new file; fails when the file already exists."""
+        """Like :meth:`create_bytes`, for text."""
         self.create_bytes(path, text.encode("utf-8"))
 
     def create_bytes(self, path: str, data: bytes) -> None:
-        """Create a new file holding ``data``; fails when the file already exists."""
-        p = self._path(path)
-        out = self._fs(p).create(p, False)
+        """Create a new file holding ``data``, whole or not at all; an existing
+        file stays as it is and gives a ``FileExistsError``."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        fs = self._fs(draft)
+        draft, target = fs.makeQualified(draft), fs.makeQualified(self._path(path))
+        out = fs.create(draft, False)
         try:
             out.write(bytearray(data))
         finally:
             out.close()
+        hadoop = self._jvm.org.apache.hadoop.fs
+        try:
+            hadoop.FileContext.getFileContext(target.toUri(), self._conf).rename(
+                draft, target, self._gateway.new_array(hadoop.Options.Rename, 0))
+        except Py4JJavaError as error:
+            fs.delete(draft, False)
+            if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+                raise FileExistsError(path) from error
+            raise
 
 
 class TableStore:
@@ -140,9 +151,9 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """The latest committed version, under its recorded schema."""
-        commit = self.latest(name)
+    def read(self, name: str, commit: Commit | None = None) -> DataFrame:
+        """A committed version (by default the latest), under its recorded schema."""
+        commit = commit or self.latest(name)
         if commit is None:
             if self._files.exists(self.table_path(name)):
                 raise MissingTableError(f"table {name!r} has data but no schema record")
@@ -187,11 +198,28 @@ class TableStore:
         if previous is not None and previous.schema != df.schema:
             df = df.to(previous.schema)
         part = self._write_part(name, df)
-        parts = ([] if previous is None else previous.parts) + [part]
-        schema = df.schema if previous is None else previous.schema
-        merged = dict(previous.meta if previous is not None else {})
-        merged.update(meta or {})
-        return self._commit(name, parts, schema, merged, previous)
+
+        def with_part(latest: Commit | None):
+            if latest is None:
+                return [part], df.schema, meta
+            return latest.parts + [part], latest.schema, latest.meta | (meta or {})
+        return self._commit_next(name, with_part)
+
+    def remove_parts(self, name: str, parts: Collection[str]) -> Commit:
+        """Leave these parts out of the next version; parts that other writers
+        add meanwhile stay."""
+        return self._commit_next(name, lambda latest: (
+            [p for p in latest.parts if p not in parts], latest.schema, latest.meta))
+
+    def _commit_next(self, name: str, change: Callable) -> Commit:
+        """Commit what ``change`` makes of the latest version, again whenever
+        another writer took that version first."""
+        while True:
+            previous = self.latest(name)
+            try:
+                return self._commit(name, *change(previous), previous)
+            except FileExistsError:
+                continue
 
     def compact(self, name: str, partitions: int | None = None) -> Commit:
         """Rewrite the current rows of ``name`` as one new part (streams append
@@ -207,11 +235,12 @@ class TableStore:
         return self._commit(name, [part], previous.schema, dict(previous.meta), previous)
 
     def append_with(self, name: str, df: DataFrame, sidecars: dict[str, DataFrame],
-                    meta: dict | None = None) -> Commit:
+                    meta: dict | None = None, replace: bool = False) -> Commit:
         """Append ``df`` and, in the same commit, one part to each named side
-        table (for example a ledger of the files a batch imported)."""
+        table (for example a ledger of the files a batch imported). With
+        ``replace``, ``df`` takes the place of all stored rows."""
         previous = self.latest(name)
-        if previous is not None and previous.schema != df.schema:
+        if previous is not None and not replace and previous.schema != df.schema:
             df = df.to(previous.schema)
         record = dict(previous.meta if previous is not None else {})
         record.update(meta or {})
@@ -222,8 +251,8 @@ class TableStore:
             sides[key] = entry
         record["sidecars"] = sides
         part = self._write_part(name, df)
-        parts = ([] if previous is None else previous.parts) + [part]
-        schema = df.schema if previous is None else previous.schema
+        parts = ([] if previous is None or replace else previous.parts) + [part]
+        schema = df.schema if previous is None or replace else previous.schema
         return self._commit(name, parts, schema, record, previous)
 
     def read_sidecar(self, name: str, key: str) -> DataFrame | None:

@@ -2,13 +2,14 @@
 
 Every stream keeps a checkpoint (offsets and state) and writes through
 ``foreachBatch`` into a :class:`~motionml.sources.store.TableStore`. Each
-micro-batch is committed in one step together with its batch id; a batch that
-runs again after a failure finds its id already committed and writes nothing,
+micro-batch is committed in one step together with its number, kept per stream
+(a checkpoint names its stream, so several may write to one table); a batch that
+runs again after a failure finds its number already committed and writes nothing,
 so every row's result lands exactly once across stops and restarts.
 
-* ``start_import`` imports files as they land (each micro-batch must hold whole
-  files, as a file source delivers them), skipping paths already in the ledger
-  and content already imported.
+* ``start_import`` imports files as they land. All lines are kept beside the
+  table: when a file's lines arrive in several batches, or a corrected file comes
+  again, it is imported again whole and its earlier rows go.
 * ``start_scoring`` scores rows with a stored model and appends them.
 * ``start_result_merge`` appends incoming result rows to an update log; the
   merged table is read as ``upsert(base, latest update per key)``, so arrival
@@ -19,6 +20,7 @@ so every row's result lands exactly once across stops and restarts.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -27,50 +29,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motionml.functions.metrics import accuracy_percent
 from motionml.operators import classifier as clf
-from motionml.operators.importer import import_files
-from motionml.plans.importing import imported_content
+from motionml.plans.importing import import_arrivals
 from motionml.plans.storage import upsert
-from motionml.sources.catalog import CatalogEntry, split_catalog
+from motionml.sources.catalog import CatalogEntry
 from motionml.sources.csvfiles import number_lines
 from motionml.sources.store import TableStore
 
-BATCH_KEY = "last_batch_id"
+def _run(stream: DataFrame, write: Callable[[DataFrame, dict], None], store: TableStore, table: str,
+         checkpoint: str, available_now: bool = True, output_mode: str = "append") -> StreamingQuery:
+    """Call ``write`` once for each batch, with the batch's number as metadata to commit."""
 
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads(store.files.read_text(f"{checkpoint}/metadata"))["id"]
+        key, commit = f"last_batch_of_{stream_id}", store.latest(table)
+        if commit is None or commit.meta.get(key, -1) < batch_id:
+            write(batch, {key: batch_id})
 
-def _already_done(store: TableStore, table: str, batch_id: int) -> bool:
-    commit = store.latest(table)
-    return commit is not None and commit.meta.get(BATCH_KEY, -1) >= batch_id
-
-
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-         available_now: bool = True, output_mode: str = "append") -> StreamingQuery:
     writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+#: Side table of an imported table: all lines that a stream delivered.
+LINES = "lines"
+
+
 def start_import(lines: DataFrame, catalog: list[CatalogEntry], store: TableStore, checkpoint: str,
                  table: str = "prepared", available_now: bool = True,
                  raw_files: bool = False) -> StreamingQuery:
     """Import CSV files from a stream of their lines ``(path, modified, line_no, text)``,
     or, with ``raw_files``, from :func:`~motionml.sources.csvfiles.stream_csv_files`."""
-    features, _ = split_catalog(catalog)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_done(store, table, batch_id):
-            return
-        if raw_files:
-            batch = number_lines(batch)
-        ledger = store.read_sidecar(table, "ledger")
-        if ledger is not None:
-            batch = batch.join(ledger.select("path"), "path", "left_anti")
-        result = import_files(batch, catalog, skip_md5=imported_content(store, table))
-        entries = result.files.select("path", "md5", "status", "reason", F.lit(batch_id).alias("batch"))
-        store.append_with(table, result.rows, {"ledger": entries},
-                          meta={"features": features, BATCH_KEY: batch_id})
+    def write(batch: DataFrame, done: dict) -> None:
+        batch = (number_lines(batch) if raw_files else batch).select("path", "modified", "line_no", "text")
+        import_arrivals(store, batch, store.read_sidecar(table, LINES), catalog, table, {LINES: batch}, done)
 
-    return _run(lines, handle, checkpoint, available_now)
+    return _run(lines, write, store, table, checkpoint, available_now)
 
 
 def start_scoring(rows: DataFrame, stored_model, names: list[str], store: TableStore,
@@ -78,15 +73,13 @@ def start_scoring(rows: DataFrame, stored_model, names: list[str], store: TableS
                   available_now: bool = True) -> StreamingQuery:
     """Score a stream of wide rows with a stored model; rows with a null feature are skipped."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_done(store, table, batch_id):
-            return
+    def write(batch: DataFrame, done: dict) -> None:
         packed = clf.pack(batch, names, list(keys))
         aligned = clf.align_features(clf.usable(packed, None), names, stored_model.features)
         scored = clf.score(stored_model.model, aligned, list(keys))
-        store.append(table, scored, meta={BATCH_KEY: batch_id})
+        store.append(table, scored, meta=done)
 
-    return _run(rows, handle, checkpoint, available_now)
+    return _run(rows, write, store, table, checkpoint, available_now)
 
 
 UPDATES = "updates"
@@ -96,12 +89,10 @@ def start_result_merge(updates: DataFrame, store: TableStore, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Append a stream of incoming result rows to the store's update log."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_done(store, UPDATES, batch_id):
-            return
-        store.append(UPDATES, batch, meta={BATCH_KEY: batch_id})
+    def write(batch: DataFrame, done: dict) -> None:
+        store.append(UPDATES, batch, meta=done)
 
-    return _run(updates, handle, checkpoint, available_now)
+    return _run(updates, write, store, UPDATES, checkpoint, available_now)
 
 
 def merged_results(base: DataFrame, store: TableStore) -> DataFrame:
@@ -113,15 +104,14 @@ def merged_results(base: DataFrame, store: TableStore) -> DataFrame:
 
 def compact_results(base_name: str, store: TableStore) -> None:
     """Fold the update log into the base table: store the merged table as the new
-    base, then empty the log. Applying an update twice gives the same rows, so
+    base, then take the folded updates out of the log. Updates that arrive
+    meanwhile stay in it. Applying an update twice gives the same rows, so
     stopping between the two commits loses nothing."""
-    if not store.exists(UPDATES):
+    log = store.latest(UPDATES)
+    if log is None:
         return
-    merged = merged_results(store.read(base_name), store)
-    store.overwrite(base_name, merged)
-    commit = store.latest(UPDATES)
-    empty = store.read(UPDATES).limit(0)
-    store.overwrite(UPDATES, empty, meta={BATCH_KEY: commit.meta.get(BATCH_KEY, -1)})
+    store.overwrite(base_name, upsert(store.read(base_name), store.read(UPDATES, log)))
+    store.remove_parts(UPDATES, log.parts)
 
 
 def start_evaluation(scored: DataFrame, store: TableStore, checkpoint: str, table: str = "figures",
@@ -132,16 +122,14 @@ def start_evaluation(scored: DataFrame, store: TableStore, checkpoint: str, tabl
         F.count(F.lit(1)).alias("n_labelled"),
         F.count_if(F.col("prediction") == F.col("activity").cast("double")).alias("n_right"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_done(store, table, batch_id):
-            return
+    def write(batch: DataFrame, done: dict) -> None:
         figures = batch.select(
             "n_labelled", "n_right",
             F.bround(F.try_divide(F.col("n_right").cast("double") * 100,
                                   F.col("n_labelled").cast("double")), 2).alias("accuracy_pct"))
-        store.overwrite(table, figures, meta={BATCH_KEY: batch_id})
+        store.overwrite(table, figures, meta=done)
 
-    return _run(running, handle, checkpoint, available_now, output_mode="complete")
+    return _run(running, write, store, table, checkpoint, available_now, output_mode="complete")
 
 
 def final_figures(store: TableStore, empty: DataFrame, table: str = "figures") -> DataFrame:

@@ -122,12 +122,69 @@ def test_compacting_the_update_log_keeps_the_merged_rows(spark, sf001, tmp_path)
     assert content(after, after.columns) == want
 
 
-def test_staged_batches_give_the_same_rows(spark, inputs):
-    lines, catalog, expected = inputs
-    store = TableStore(spark, fresh_dir(spark, "staged"))
-    # Monthly batches with staging forced: each batch reads its own partition.
-    runs = import_in_batches(store, lines, catalog, batch_format="yyyy-MM", stage_above=0)
-    assert runs > 1
-    assert content(store.read(PREPARED)) == expected
-    assert not store.files.exists(f"{store.root}/_staging") or \
-        store.files.list_names(f"{store.root}/_staging") == []
+def test_updates_that_arrive_while_compacting_stay(spark, sf001, monkeypatch):
+    base, updates = read_table(spark, sf001, "scored_rows"), read_table(spark, sf001, "score_updates")
+    store = TableStore(spark, fresh_dir(spark, "compact"))
+    store.overwrite("base", base)
+    late = F.pmod(F.hash("_id"), F.lit(2)) == 0
+    store.append(jobs.UPDATES, updates.where(~late))
+    overwrite = store.overwrite
+
+    def overwrite_slowly(*args):
+        overwrite(*args)
+        store.append(jobs.UPDATES, updates.where(late))
+    monkeypatch.setattr(store, "overwrite", overwrite_slowly)
+    jobs.compact_results("base", store)
+    merged, want = jobs.merged_results(store.read("base"), store), upsert(base, updates)
+    assert content(merged, merged.columns) == content(want, want.columns)
+
+
+def test_a_second_stream_writes_to_the_same_table(spark, sf001, tmp_path):
+    updates = read_table(spark, sf001, "score_updates")
+    store = TableStore(spark, fresh_dir(spark, "two-streams"))
+    updates.write.parquet(str(tmp_path / "updates"))
+    for name in ("one", "two", "two"):
+        jobs.start_result_merge(_stream(spark, str(tmp_path / "updates"), updates.schema), store,
+                                f"{store.root}/checkpoint-{name}").awaitTermination()
+    assert store.read(jobs.UPDATES).count() == 2 * updates.count()
+
+
+# Made-up CSV files for a catalog of two features and a label.
+SMALL_CATALOG = [("x", "float", ""), ("y", "float", ""), ("activity", "integer", "")]
+FIRST, LATER = "2026-01-05 10:00:00", "2026-02-05 10:00:00"
+
+
+def _small_catalog(spark):
+    return catalog_entries(spark.createDataFrame(SMALL_CATALOG, "name string, type string, description string"))
+
+
+def _file(spark, path, modified, *data, first_line=1):
+    texts = ["x,y,activity", *data][first_line - 1:]
+    return spark.createDataFrame([(path, modified, first_line + i, t) for i, t in enumerate(texts)],
+                                 "path string, modified string, line_no bigint, text string"
+                                 ).withColumn("modified", F.col("modified").cast("timestamp"))
+
+
+def test_a_file_split_over_batches_is_imported_whole(spark, tmp_path):
+    copy = _file(spark, "copy.csv", FIRST, "1,2,3")
+    whole = _file(spark, "a.csv", FIRST, "1,2,3", "4,5,6", "7,8,1")
+    store, catalog = TableStore(spark, fresh_dir(spark, "split-file")), _small_catalog(spark)
+    for i, part in enumerate([whole.where("line_no < 3"), copy, whole.where("line_no >= 3")]):
+        part.coalesce(1).write.parquet(str(tmp_path / f"drop/{i}"))
+        jobs.start_import(_stream(spark, str(tmp_path / "drop"), whole.schema), catalog, store,
+                          f"{store.root}/checkpoint").awaitTermination()
+    got = store.read(PREPARED)
+    assert content(got, got.columns) == content(import_files(whole.union(copy), catalog).rows, got.columns)
+
+
+def test_a_corrected_file_is_imported_under_its_old_path(spark):
+    store, catalog = TableStore(spark, fresh_dir(spark, "corrected")), _small_catalog(spark)
+    other = _file(spark, "b.csv", FIRST, "1,1,1")
+    assert import_in_batches(store, other.union(_file(spark, "a.csv", FIRST, "1,oops,3")), catalog) == 1
+    assert store.read(PREPARED).count() == 1
+    for data in (["1,2,3"], ["1,2,3", "4,5,6"]):
+        lines = other.union(_file(spark, "a.csv", LATER, *data))
+        assert import_in_batches(store, lines, catalog) == 1
+        assert import_in_batches(store, lines, catalog) == 0
+        got = store.read(PREPARED)
+        assert content(got, got.columns) == content(import_files(lines, catalog).rows, got.columns)

@@ -82,3 +82,24 @@ def test_compaction_keeps_rows_and_metadata(spark):
     assert len(commit.parts) == 1 and commit.meta["last_batch_id"] == 3
     assert sorted(map(tuple, store.read("t").collect()), key=repr) == before
     assert store.read_sidecar("t", "ledger").count() == 4
+
+
+def test_a_crash_while_committing_leaves_the_older_version(spark):
+    store = TableStore(spark, fresh_dir(spark, "t"))
+    store.overwrite("t", rows(spark, [("k1", 1, None, T0)]))
+    # What a crash leaves: an unfinished draft beside the commit records.
+    log = f"{store.root}/t/_log/{1:020d}.json"
+    path = store.files._path(f"{log}.x.draft")
+    store.files._fs(path).create(path, False).close()
+    assert [r["_id"] for r in store.read("t").collect()] == ["k1"]
+    store.overwrite("t", rows(spark, [("k2", 2, None, T0)]))
+    assert [r["_id"] for r in store.read("t").collect()] == ["k2"]
+
+
+def test_two_writers_cannot_both_take_a_version(spark):
+    store = TableStore(spark, fresh_dir(spark, "t"))
+    first = store.overwrite("t", rows(spark, [("k1", 1, None, T0)]))
+    store.overwrite("t", rows(spark, [("k2", 2, None, T0)]))
+    with pytest.raises(FileExistsError):
+        store._commit("t", first.parts, first.schema, None, first)
+    assert [r["_id"] for r in store.read("t").collect()] == ["k2"]
