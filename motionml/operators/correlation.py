@@ -3,12 +3,9 @@
 Correlation (``correlation_matrix``)
     Pairwise-complete Pearson r for every pair of columns: each pair uses the
     rows where both cells are present. One pass over the data: every partition
-    turns its Arrow batches into numpy matrices and accumulates the sufficient
-    statistics of all pairs with matrix products (``X'X`` for complete rows and
-    masked products for rows with nulls), then emits one row per pair. Spark
-    sums those partial rows per pair (partial aggregation on the map side, so
-    the shuffle is ``pairs x partitions`` rows, independent of the row count)
-    and derives r. Only sufficient statistics leave a task, never rows.
+    turns its Arrow batches into numpy matrices and takes the moments of all
+    pairs with matrix products. Partial results, one array per column and task,
+    are merged in two steps; rows never leave a task.
 
 Pruning (``greedy_groups``, ``CorrelationPruner``)
     Columns are visited in table order. A column's partners are the later
@@ -37,37 +34,37 @@ from pyspark.sql import functions as F
 from motionml.functions.columns import literal_array, select_named
 from motionml.session import ship_package
 
-MOMENT_SCHEMA = ("i int, j int, n double, sx double, sy double, "
-                 "sxx double, syy double, sxy double")
-# Variance terms this small relative to their scale count as a constant column.
-CONSTANT_TOLERANCE = 1e-12
+PARTIAL_SCHEMA = "i int, moments binary"
+MOMENT_SCHEMA = "i int, j int, n double, vx double, vy double, cxy double"
+# Sums of squares this small beside the squares they come from are rounding errors.
+ROUNDING = 1e-12
+# So many tasks' partial results are merged by one task before the last merge.
+MERGED_TASKS = 64
 
 
-def _moment_batches(n_cols: int):
-    """mapInPandas body: pairwise sufficient statistics of one partition."""
+def _moments(n_cols: int):
+    """mapInPandas body: one partition's moments, one row per column with those of
+    its pairs with all later columns: count, both origins, means relative to them,
+    sums of squared deviations and of their products."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n_full = 0.0
-        s_full = np.zeros(n_cols)
-        q_full = np.zeros(n_cols)
-        gram = np.zeros((n_cols, n_cols))
-        n_pair = np.zeros((n_cols, n_cols))
-        s_pair = np.zeros((n_cols, n_cols))
-        q_pair = np.zeros((n_cols, n_cols))
-        seen = False
+        # Values are taken relative to each column's first one, so that a large mean costs no digits.
+        origin = np.full(n_cols, np.nan)
+        n_full, s_full, q_full = 0.0, np.zeros(n_cols), np.zeros(n_cols)
+        gram, n_pair, s_pair, q_pair = (np.zeros((n_cols, n_cols)) for _ in range(4))
         for batch in batches:
             if batch.empty:
                 continue
-            seen = True
             x = batch.to_numpy(dtype=np.float64, na_value=np.nan)
             present = ~np.isnan(x)
+            origin = np.where(np.isnan(origin), x[present.argmax(axis=0), np.arange(n_cols)], origin)
+            x = x - origin
             complete = present.all(axis=1)
             full = x[complete]
-            if full.shape[0]:
-                n_full += full.shape[0]
-                s_full += full.sum(axis=0)
-                q_full += np.square(full).sum(axis=0)
-                gram += full.T @ full
+            n_full += full.shape[0]
+            s_full += full.sum(axis=0)
+            q_full += np.square(full).sum(axis=0)
+            gram += full.T @ full
             if not complete.all():
                 mask = present[~complete].astype(np.float64)
                 part = np.where(present[~complete], x[~complete], 0.0)
@@ -75,46 +72,70 @@ def _moment_batches(n_cols: int):
                 n_pair += mask.T @ mask
                 s_pair += part.T @ mask
                 q_pair += np.square(part).T @ mask
-        if not seen:
-            return
-        i, j = np.triu_indices(n_cols, k=1)
-        n = n_full + n_pair[i, j]
-        yield pd.DataFrame({
-            "i": i.astype(np.int32), "j": j.astype(np.int32), "n": n,
-            "sx": s_full[i] + s_pair[i, j], "sy": s_full[j] + s_pair[j, i],
-            "sxx": q_full[i] + q_pair[i, j], "syy": q_full[j] + q_pair[j, i],
-            "sxy": gram[i, j]})
+        origin = np.nan_to_num(origin)
+        rows = []
+        for i in range(n_cols - 1):
+            later = slice(i + 1, n_cols)
+            n = n_full + n_pair[i, later]
+            known = np.maximum(n, 1)
+            sx, sy = s_full[i] + s_pair[i, later], s_full[later] + s_pair[later, i]
+            qx, qy = q_full[i] + q_pair[i, later], q_full[later] + q_pair[later, i]
+            vx, vy = qx - sx * sx / known, qy - sy * sy / known
+            rows.append((i, np.stack([
+                n, np.full_like(n, origin[i]), origin[later], sx / known, sy / known, np.where(vx > ROUNDING * qx, vx, 0),
+                np.where(vy > ROUNDING * qy, vy, 0), gram[i, later] - sx * sy / known]).tobytes()))
+        yield pd.DataFrame(rows, columns=["i", "moments"])
 
     return run
 
 
-def pair_moments(df: DataFrame, columns: Sequence[str], max_partials: int | None = None) -> DataFrame:
-    """Summed pairwise statistics ``(i, j, n, sx, sy, sxx, syy, sxy)`` for i < j
-    (0-based positions in ``columns``), over rows where both cells are present.
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The moments of two sets of rows together. Means stay apart from their origins,
+    whose difference is exact."""
+    empty = a[0] == 0
+    a, b = np.where(empty, b, a), np.where(empty, 0, b)
+    n = a[0] + b[0]
+    share = b[0] / np.maximum(n, 1)
+    dx, dy, weight = b[1] - a[1] + (b[3] - a[3]), b[2] - a[2] + (b[4] - a[4]), a[0] * share
+    return np.stack([n, a[1], a[2], a[3] + dx * share, a[4] + dy * share, a[5] + b[5] + dx * dx * weight,
+                     a[6] + b[6] + dy * dy * weight, a[7] + b[7] + dx * dy * weight])
 
-    ``max_partials`` caps the number of partial results (one per task); by
-    default twice the default parallelism, so every core still reads data
-    while the shuffle of partial statistics stays bounded by
-    ``max_partials * pairs`` rows however large the input is.
-    """
+
+def _merge(batches: Iterator[pd.DataFrame]) -> dict[int, np.ndarray]:
+    """Moments by column; only one array for each column is held."""
+    merged: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for i, moments in zip(batch["i"], batch["moments"]):
+            moments = np.frombuffer(moments).reshape(8, -1)
+            merged[i] = _joined(merged[i], moments) if i in merged else moments
+    return merged
+
+
+def _merge_some(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    yield pd.DataFrame([(i, m.tobytes()) for i, m in _merge(batches).items()], columns=["i", "moments"])
+
+
+def _merge_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for i, (n, *_, vx, vy, cxy) in _merge(batches).items():
+        yield pd.DataFrame({"i": i, "j": np.arange(i + 1, i + 1 + len(n)), "n": n,
+                            "vx": vx, "vy": vy, "cxy": cxy})
+
+
+def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Moments ``(i, j, n, vx, vy, cxy)`` of every pair i < j (0-based positions
+    in ``columns``) over rows where both cells are present: their count, sums
+    of squared deviations and of their products."""
     ship_package(df.sparkSession)
-    limit = max_partials or 2 * df.sparkSession.sparkContext.defaultParallelism
-    data = select_named(df, columns).coalesce(limit)
-    partials = data.mapInPandas(_moment_batches(len(columns)), MOMENT_SCHEMA)
-    return partials.groupBy("i", "j").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    partials = select_named(df, columns).mapInPandas(_moments(len(columns)), PARTIAL_SCHEMA)
+    some = (partials.withColumn("tasks", F.floor(F.spark_partition_id() / MERGED_TASKS)).repartition("i", "tasks")
+            .select("i", "moments").mapInPandas(_merge_some, PARTIAL_SCHEMA))
+    return some.repartition("i").mapInPandas(_merge_all, MOMENT_SCHEMA)
 
 
 def _pearson() -> F.Column:
-    n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
-    vx = n * F.col("sxx") - sx * sx
-    vy = n * F.col("syy") - sy * sy
-    cov = n * F.col("sxy") - sx * sy
-    constant = (vx <= F.lit(CONSTANT_TOLERANCE) * n * F.col("sxx")) | \
-               (vy <= F.lit(CONSTANT_TOLERANCE) * n * F.col("syy")) | (vx <= 0) | (vy <= 0)
-    r = cov / F.sqrt(vx * vy)
-    return F.when((n < 2) | constant, F.lit(None).cast("double")) \
-            .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    r = F.col("cxy") / F.sqrt("vx") / F.sqrt("vy")
+    return F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0),
+                  F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from motionml.functions.columns import double_array, feature_columns
 from motionml.functions.splits import split_side
 from motionml.operators import correlation as corr
+from motionml.session import fresh_dir
 from motionml.sources.folder import read_table
+from motionml.sources.store import TableStore
 
 THRESHOLD = 0.5
+REDUCED = "reduced_readings"
 
 
 def _readings(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
@@ -63,18 +66,21 @@ def prune_table(df: DataFrame, names: list[str], threshold: float = THRESHOLD,
     return model, model.transform(df)
 
 
+def prune_into(store: TableStore, df: DataFrame, names: list[str], absolute: bool = False) -> DataFrame:
+    """Store ``df`` reduced to its kept features, keys and label, and return which features are kept."""
+    model, reduced = prune_table(df, names, absolute=absolute)
+    store.overwrite(REDUCED, reduced)
+    return _decision_frame(df.sparkSession, names, {names.index(c) for c in model.redundant()})
+
+
 def corr_prune(spark: SparkSession, folder: str) -> DataFrame:
-    """Which feature columns the greedy rule keeps (signed r above 0.5)."""
-    df, names = _readings(spark, folder)
-    model, _reduced = prune_table(df, names)
-    return _decision_frame(spark, names, {names.index(c) for c in model.redundant()})
+    """Reduce readings to the features that the greedy rule keeps (signed r above 0.5): which are kept."""
+    return prune_into(TableStore(spark, fresh_dir(spark, "corr_prune")), *_readings(spark, folder))
 
 
 def corr_prune_abs(spark: SparkSession, folder: str) -> DataFrame:
-    """Which feature columns the greedy rule keeps when |r| above 0.5 pairs columns."""
-    df, names = _readings(spark, folder)
-    model, _reduced = prune_table(df, names, absolute=True)
-    return _decision_frame(spark, names, {names.index(c) for c in model.redundant()})
+    """Reduce readings to the features kept when |r| above 0.5 pairs columns: which are kept."""
+    return prune_into(TableStore(spark, fresh_dir(spark, "corr_prune_abs")), *_readings(spark, folder), absolute=True)
 
 
 def corr_prune_train_only(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,9 @@ import pandas as pd
 import pytest
 
 from motionml.operators import correlation as corr
+from motionml.plans.correlation import REDUCED, prune_into
+from motionml.session import fresh_dir
+from motionml.sources.store import TableStore
 
 # (pairs above the threshold, expected groups, expected redundant) on columns a, b, c, d.
 CASES = {
@@ -59,3 +62,24 @@ def test_pruner_estimator_drops_redundant(spark):
     model = corr.CorrelationPruner(inputCols=["a", "b", "c"]).fit(df)
     assert model.redundant() == ["a"]
     assert model.transform(df).columns == ["b", "c"]
+
+
+def test_nearly_constant_column_with_a_large_mean(spark):
+    rng = np.random.default_rng(1)
+    small = rng.integers(0, 1000, 400)
+    df = spark.createDataFrame([(1e9 + float(s) / 1024, float(s) + float(e), -0.1)
+                                for s, e in zip(small, rng.normal(0, 100, 400))],
+                               "a double, b double, k double").repartition(7)
+    pdf = df.toPandas()
+    want = np.corrcoef(pdf["a"] - 1e9, pdf["b"])[0, 1]
+    got = {(r["col_a"], r["col_b"]): r["r"] for r in corr.correlation_matrix(df, ["a", "b", "k"]).collect()}
+    assert got == {("a", "b"): pytest.approx(want, abs=1e-9), ("a", "k"): None, ("b", "k"): None}
+
+
+def test_pruning_stores_the_reduced_table(spark):
+    df = spark.createDataFrame([("i", 1.0, 2.0, 0.3), ("j", 2.0, 4.1, 0.1), ("k", 3.0, 6.2, 0.9), ("l", 4.0, 7.9, 0.2)],
+                               "_id string, a double, b double, c double")
+    store = TableStore(spark, fresh_dir(spark, "prune"))
+    kept = prune_into(store, df, ["a", "b", "c"]).collect()
+    assert [(r["name"], r["kept"]) for r in kept] == [("a", False), ("b", True), ("c", True)]
+    assert sorted(store.read(REDUCED).collect()) == sorted(df.drop("a").collect())
