@@ -34,8 +34,10 @@ BOM = "\ufeff"
 # A plain or exponent-form decimal number (no NaN, no infinity, no thousands separators).
 NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 WHOLE_RE = r"^[+-]?[0-9]+$"
-# Split at commas outside double quotes.
-QUOTED_SPLIT_RE = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One cell after its comma; commas inside double quotes belong to it.
+QUOTED_CELL_RE = r',((?:"[^"]*+(?:"|$)|[^",]++)*+)'
+# Anything that a plain number cell doesn't hold.
+UNUSUAL_RE = r"[^0-9eE+\-.,]"
 BLOCK_LINES = 1 << 14
 
 
@@ -62,7 +64,8 @@ def split_cells(body: str | Column = "body") -> Column:
     cell loses its quotes (a doubled quote inside stands for one quote).
     Lines without quotes take the plain split, with no per-cell function."""
     body = F.col(body) if isinstance(body, str) else body
-    return F.when(F.instr(body, '"') > 0, F.transform(F.split(body, QUOTED_SPLIT_RE, -1), _unquote)) \
+    return F.when(F.instr(body, '"') > 0, F.transform(
+        F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(QUOTED_CELL_RE), 1), _unquote)) \
             .otherwise(F.split(body, ",", -1))
 
 
@@ -219,10 +222,13 @@ def scan_strings(lines: DataFrame, width: int) -> DataFrame:
 
 def scan_typed(lines: DataFrame, n_features: int) -> DataFrame:
     """(path, line_no, features array<float>, activity int), cells bound by position.
-    A cell that does not parse is null; the text NaN reads as NaN."""
+    A cell that is no decimal number is null; the text NaN reads as NaN."""
     prepared = prepared_lines(lines).where("is_data")
     cells = fixed_width(split_cells("body"), n_features + 1)
-    return prepared.select("path", "line_no", cells.alias("cells")).select(
+    # Casts also take spellings like 1d or 0x1p3; lines that may hold some are looked at cell by cell.
+    plain = F.transform(cells, lambda c: F.when(c.rlike(NUMBER_RE) | (c == "NaN"), c))
+    return prepared.select("path", "line_no", F.when(F.col("body").rlike(UNUSUAL_RE), plain).otherwise(cells)
+                           .alias("cells")).select(
         "path", "line_no",
         F.slice(F.col("cells").try_cast("array<float>"), 1, n_features).alias("features"),
         F.element_at("cells", n_features + 1).try_cast("int").alias("activity"))

@@ -142,3 +142,12 @@ def test_large_file_spans_blocks_and_keeps_positions(spark):
     assert len(got) == 40000
     assert {r["row"] for r in got} == set(range(40000))
     assert all(r["_id"] == f"{digest}_{r['row']}" and r["activity"] == 1 + r["row"] % 6 for r in got)
+
+
+def test_only_decimal_numbers_are_typed(spark):
+    cells = ["0.5f", "1d", "0x1p3", "NaN", "-1.5e2", ".5", " 1", '"2"', "n/a", ""]
+    lines = spark.createDataFrame([("a.csv", 2, ",".join(cells) + ",4"), ("a.csv", 3, "1," * 10 + "5")],
+                                  "path string, line_no bigint, text string")
+    odd, plain = csvfiles.scan_typed(lines, 10).orderBy("line_no").collect()
+    assert repr(odd["features"]) == repr([None, None, None, float("nan"), -150.0, 0.5, None, 2.0, None, None])
+    assert plain["features"] == [1.0] * 10 and (odd["activity"], plain["activity"]) == (4, 5)
