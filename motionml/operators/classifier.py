@@ -2,8 +2,8 @@
 
 Rows come in the prepared shape: key columns, the label and ``features``, an
 ``array<double>`` holding the feature columns in a known order (a wide table is
-packed once with :func:`pack`). The learner is Spark ML's
-``LogisticRegression``: L-BFGS, where every iteration is one distributed pass
+packed once with :func:`pack`). The learner is any ``pyspark.ml`` classifier, by
+default ``LogisticRegression``: L-BFGS, where every iteration is one distributed pass
 that sums gradients partition by partition and merges them in a tree, so rows
 never move. A model is stored with its feature names and types, and scoring
 binds features by those names.
@@ -11,11 +11,10 @@ binds features by those names.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +32,8 @@ QUICK_SETTINGS = {"maxIter": 10, "regParam": 0.01}
 GATE_THRESHOLD = 0.9
 VECTOR = "features_vec"
 LABEL = "activity"
-TARGET_PARTITION_BYTES = 64 << 20
+#: Activities are 0 to 6; a class without training rows keeps its place in the scores.
+N_CLASSES = 7
 
 
 class GateRejected(RuntimeError):
@@ -77,40 +77,25 @@ def logistic_regression(label: str = LABEL, base: dict | None = None) -> Logisti
 
 
 def training_frame(df: DataFrame, label: str = LABEL, extra: Sequence[str] = ()) -> DataFrame:
+    classes = {"ml_attr": {"type": "nominal", "num_vals": N_CLASSES}} if label == LABEL else {}
     return df.select(*extra, array_to_vector("features").alias(VECTOR),
-                     F.col(label).cast("double").alias(label))
-
-
-def _sized(data: DataFrame, n_rows: int) -> DataFrame:
-    """Merge cached partitions (never a shuffle) so each holds about
-    ``TARGET_PARTITION_BYTES`` of vectors; every optimizer pass then runs fewer,
-    fuller tasks. Large inputs already exceed the target and stay as they are."""
-    width = data.select(F.size(vector_to_array(VECTOR))).first()[0] if n_rows else 0
-    wanted = max(1, math.ceil(n_rows * (width + 2) * 8 / TARGET_PARTITION_BYTES))
-    return data.coalesce(wanted)
+                     F.col(label).cast("double").alias(label, metadata=classes))
 
 
 def fit(rows: DataFrame, label: str = LABEL, base: dict | None = None,
         overrides: Sequence[dict] = ()):
     """Fit on usable rows. ``overrides`` are parameter maps applied in order,
     the last value of a parameter winning, as with ``Estimator.fit(df, params)``.
-
-    The training vectors are cached (memory, spilling to disk) for the
-    optimizer's passes and released afterwards.
+    The learner itself caches the training vectors for its passes.
     """
     lr = logistic_regression(label, base)
     merged = {}
     for params in overrides:
         for key, value in params.items():
             merged[lr.getParam(key)] = value
-    data = training_frame(usable(rows, label), label).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_rows = data.count()
-        _require_rows(n_rows)
-        train = _sized(data, n_rows)
-        return lr.fit(train, merged) if merged else lr.fit(train)
-    finally:
-        data.unpersist()
+    data = training_frame(usable(rows, label), label)
+    _require_rows(data.limit(1).count())
+    return lr.fit(data, merged) if merged else lr.fit(data)
 
 
 def align_features(df: DataFrame, have: Sequence[str], want: Sequence[str]) -> DataFrame:
@@ -172,23 +157,23 @@ class HoldoutResult:
 
 
 def fit_with_holdout(rows: DataFrame, label: str = LABEL, key: str = "_id",
-                     settings: dict | None = None) -> HoldoutResult:
+                     settings: dict | None = None, learner: Estimator | None = None) -> HoldoutResult:
     """Hash split of the usable rows, fit on the train side, accuracy on the test side.
 
-    The training vectors are cached (memory, spilling to disk) for the
-    optimizer's passes; the test side is scored in one more pass.
+    ``learner`` may be any classifier, used with its own settings; by default
+    logistic regression is fitted with ``settings``.
     """
-    settings = dict(KEPT_SETTINGS if settings is None else settings)
+    if learner is None:
+        lr = logistic_regression(label)
+        learner = lr.copy({lr.getParam(k): v for k, v in (settings or KEPT_SETTINGS).items()})
+    else:
+        learner = learner.copy({learner.featuresCol: VECTOR, learner.labelCol: label})
     data = training_frame(usable(rows, label).select(split_side(key).alias("split"), "features", label),
                           label, extra=["split"])
-    train = data.where(F.col("split") == "train").drop("split").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_train = train.count()
-        _require_rows(n_train)
-        lr = logistic_regression(label)
-        model = lr.fit(_sized(train, n_train), {lr.getParam(k): v for k, v in settings.items()})
-    finally:
-        train.unpersist()
+    train = data.where(F.col("split") == "train").drop("split")
+    n_train = train.count()
+    _require_rows(n_train)
+    model = learner.fit(train)
     counts = (model.transform(data.where(F.col("split") == "test"))
               .agg(F.count(F.lit(1)).alias("n_test"),
                    F.count_if(F.col("prediction") == F.col(label)).alias("n_right"))

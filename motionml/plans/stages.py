@@ -37,7 +37,8 @@ def predict_into(store: TableStore, stored_model, rows: DataFrame, names: list[s
 
 
 def predict_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every readings row with the stored model and store the scored table."""
+    """Train and store the model, score every readings row with it and store the scored table."""
+    training.train_job(spark, folder)
     rows, names = training.packed_readings(spark, folder)
     store = TableStore(spark, fresh_dir(spark, "predict_job"))
     predict_into(store, training.stored_model(spark, folder), rows, names)
@@ -86,7 +87,7 @@ def run_stages(spark: SparkSession, folder: str, stages: Iterable[str] | None =
 def verify_lines(lines: DataFrame, stored_model, label: str = "activity") -> DataFrame:
     """Accuracy of a stored model on raw labelled CSV lines, columns bound by
     header name. Files qualify when all their data lines carry numbers in the
-    model's feature columns and an empty or whole-number label; identical
+    model's feature columns, no other cell but an empty or whole-number label; identical
     files each count; lines with an empty label take no part."""
     names = list(stored_model.features)
     prepared = csvfiles.prepared_lines(lines)
@@ -95,14 +96,14 @@ def verify_lines(lines: DataFrame, stored_model, label: str = "activity") -> Dat
     wanted = literal_array(names)
     # Per file: where each model feature and the label sit in this file's header.
     layout = headers.select(
-        "path", F.size("header").alias("width"),
+        "path",
         F.transform(wanted, lambda n: F.array_position(F.col("header"), n).cast("int")).alias("picks"),
         F.array_position(F.col("header"), label).cast("int").alias("label_at"))
     data = (prepared.where("is_data")
             .select("path", "line_no", csvfiles.split_cells("body").alias("cells"))
             .join(layout, "path"))
     values = F.transform("picks", lambda p: F.when(p > 0, F.try_element_at("cells", F.greatest(p, F.lit(1)))))
-    data = data.select("path", "cells", "width", "label_at", values.alias("values"),
+    data = data.select("path", "cells", "label_at", values.alias("values"),
                        F.when(F.col("label_at") > 0,
                               F.try_element_at("cells", F.greatest(F.col("label_at"), F.lit(1)))).alias("label_cell"))
     # Every picked cell a number: count number cells in one regex pass (a missing
@@ -112,7 +113,7 @@ def verify_lines(lines: DataFrame, stored_model, label: str = "activity") -> Dat
     separators = F.length(joined) - F.length(F.regexp_replace(joined, ",", ""))
     numbers_ok = ((separators == F.size("values") - 1)
                   & (F.regexp_count(joined, F.lit(csvfiles.NUMBER_CELL_RE)) == F.size("values")))
-    line_ok = ((F.size("cells") == F.col("width")) & (F.col("label_at") > 0) & numbers_ok
+    line_ok = ((F.size("cells") == len(names) + 1) & (F.col("label_at") > 0) & numbers_ok
                & ((F.col("label_cell") == "") | (F.col("label_cell").rlike(csvfiles.WHOLE_RE)
                                                  & F.col("label_cell").try_cast("int").isNotNull())))
     checked = data.withColumn("ok", line_ok)
@@ -129,5 +130,6 @@ def verify_lines(lines: DataFrame, stored_model, label: str = "activity") -> Dat
 
 
 def verify_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the stored model against the raw CSV files, bypassing the stored tables."""
+    """Train and store the model, then check it against the raw CSV files, bypassing the stored tables."""
+    training.train_job(spark, folder)
     return verify_lines(read_table(spark, folder, "csv_lines"), training.stored_model(spark, folder))

@@ -30,7 +30,8 @@ def import_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Score readings as they arrive with the stored model."""
+    """Train and store the model, then score readings with it as they arrive."""
+    training.train_job(spark, folder)
     stored = training.stored_model(spark, folder)
     names = [c for c in read_table(spark, folder, "readings").columns
              if c not in ("_id", "file", "row", "activity")]

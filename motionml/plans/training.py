@@ -1,8 +1,8 @@
 """Jobs that fit, gate, store, load and apply the activity classifier.
 
-Models live in a model store below the shared folder, one per source folder,
-so that later jobs (scoring, verification, streams) use the model the
-training job stored from the same data.
+Models live in a model store below the shared folder, one per source folder.
+Loading never trains: a missing model is an error. The ready jobs that need a
+stored model run the training job first, so that it fits the data of that run.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
+from pyspark.ml import Estimator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +46,12 @@ def packed_readings(spark: SparkSession, folder: str) -> tuple[DataFrame, list[s
 
 
 def train_and_gate(rows: DataFrame, names: list[str], store: ModelStore,
-                   raise_on_reject: bool) -> tuple[clf.HoldoutResult, bool]:
+                   raise_on_reject: bool, learner: Estimator | None = None) -> tuple[clf.HoldoutResult, bool]:
     """Fit with a holdout and store the model (with its feature names and
     types) only when the gate passes; a rejection leaves the stored model as
-    it was and, with ``raise_on_reject``, fails stating the accuracy."""
-    result = clf.fit_with_holdout(rows)
+    it was and, with ``raise_on_reject``, fails stating the accuracy. ``learner``
+    may be any classifier; the default is the kept logistic regression."""
+    result = clf.fit_with_holdout(rows, learner=learner)
     passed = clf.gate_passes(result.accuracy)
     if passed:
         store.save(MODEL_NAME, result.model, names, [FEATURE_TYPE] * len(names),
@@ -73,12 +75,8 @@ def train_rows(spark: SparkSession, rows: DataFrame, names: list[str], store: Mo
 
 
 def stored_model(spark: SparkSession, folder: str):
-    """The stored model for ``folder``, training it first when none is stored."""
-    store = model_store(spark, folder)
-    if not store.exists(MODEL_NAME):
-        rows, names = packed_readings(spark, folder)
-        train_and_gate(rows, names, store, raise_on_reject=True)
-    return store.load(MODEL_NAME)
+    """The stored model for ``folder``; an error when there is none."""
+    return model_store(spark, folder).load(MODEL_NAME)
 
 
 def score_rows(stored, rows: DataFrame, names: list[str]) -> DataFrame:
@@ -103,12 +101,15 @@ def lr_fit(spark: SparkSession, folder: str) -> DataFrame:
     return clf.model_coefficients(spark, model, clf.QUICK_SETTINGS)
 
 
+def _kept_fit(rows: DataFrame):
+    """The quick settings overridden by the kept ones, fitted on the training rows."""
+    return clf.fit(rows.where(split_side("_id") == "train"), base=clf.QUICK_SETTINGS, overrides=[clf.KEPT_SETTINGS])
+
+
 def lr_fit_overrides(spark: SparkSession, folder: str) -> DataFrame:
     """The kept fit: quick settings overridden by the kept ones, last value winning."""
     rows, _ = packed_readings(spark, folder)
-    train = rows.where(split_side("_id") == "train")
-    model = clf.fit(train, base=clf.QUICK_SETTINGS, overrides=[clf.KEPT_SETTINGS])
-    return clf.model_coefficients(spark, model, clf.KEPT_SETTINGS)
+    return clf.model_coefficients(spark, _kept_fit(rows), clf.KEPT_SETTINGS)
 
 
 def _usable_test_rows(rows: DataFrame) -> int:
@@ -144,22 +145,24 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 def model_save(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the kept model on the training rows and store it as ``lrm``."""
     rows, names = packed_readings(spark, folder)
-    train = rows.where(split_side("_id") == "train")
-    model = clf.fit(train, base=clf.QUICK_SETTINGS, overrides=[clf.KEPT_SETTINGS])
+    model = _kept_fit(rows)
     model_store(spark, folder).save(MODEL_NAME, model, names, [FEATURE_TYPE] * len(names))
     return spark.createDataFrame([(MODEL_NAME, int(model.numClasses), int(model.numFeatures), names)],
                                  "name string, n_classes int, n_features int, feature_names array<string>")
 
 
 def model_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load ``lrm`` and score every readings row without a null feature."""
+    """Store the kept fit as ``lrm``, load it and score every readings row without a null feature."""
+    model_save(spark, folder)
     rows, names = packed_readings(spark, folder)
     return score_rows(stored_model(spark, folder), rows, names)
 
 
 def score(spark: SparkSession, folder: str) -> DataFrame:
-    """Class margins, probabilities and prediction for every readings row without a null feature."""
-    return model_load(spark, folder)
+    """Class margins, probabilities and prediction for every readings row without a null
+    feature, by the kept fit on the current training rows."""
+    rows, _ = packed_readings(spark, folder)
+    return clf.score(_kept_fit(rows), clf.usable(rows, None), KEYS + [clf.LABEL])
 
 
 def lr_threshold_binary(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,3 +84,20 @@ def test_align_features_by_name(spark):
     df = spark.createDataFrame([([1.0, 2.0, 3.0],)], "features array<double>")
     out = clf.align_features(df, ["a", "b", "c"], ["c", "a"]).first()["features"]
     assert out == [3.0, 1.0]
+
+
+def test_absent_classes_keep_their_place(rows):
+    model = clf.fit(rows.where("activity < 5"), base=clf.QUICK_SETTINGS)
+    assert model.numClasses == 7
+    scored = clf.score(model, clf.usable(rows, None), ["_id"])
+    assert {len(r["probability"]) for r in scored.collect()} == {7}
+
+
+def test_another_learner_is_gated_saved_and_loaded(spark, rows):
+    from pyspark.ml.classification import RandomForestClassifier
+    from motionml.plans.training import score_rows, train_and_gate
+    store = ModelStore(spark, fresh_dir(spark, "models"))
+    result, passed = train_and_gate(rows, NAMES, store, True, RandomForestClassifier(numTrees=10, seed=1))
+    assert passed and type(store.load("lrm").model) is type(result.model)
+    scored = score_rows(store.load("lrm"), rows, NAMES).where("activity IS NOT NULL")
+    assert scored.where("prediction = activity").count() > 0.9 * scored.count()
