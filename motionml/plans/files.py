@@ -188,5 +188,6 @@ def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every CSV file with its import verdict (imported, duplicate or rejected),
     content hash, size and, for rejected files, the first reason."""
     ensure_checkpoint_dir(spark)
-    result = import_files(_lines(spark, folder), _entries(spark, folder))
+    catalog = cat.csv_columns(read_table(spark, folder, "attribute_catalog"))
+    result = import_files(_lines(spark, folder), catalog)
     return result.files.select("path", "md5", "n_bytes", "status", "reason")

@@ -11,7 +11,7 @@ from motionml.functions.columns import feature_columns
 from motionml.operators import classifier as clf
 from motionml.operators.importer import PREPARED_SCHEMA, import_files, import_lines
 from motionml.session import ensure_checkpoint_dir, fresh_dir
-from motionml.sources.catalog import CatalogEntry, catalog_entries, split_catalog
+from motionml.sources.catalog import CatalogEntry, csv_columns, split_catalog
 from motionml.sources.csvfiles import file_hashes, raw_file_hashes, read_csv_lines
 from motionml.sources.folder import read_table
 from motionml.sources.store import TableStore
@@ -27,7 +27,7 @@ LEDGER = "ledger"
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, list[CatalogEntry]]:
     ensure_checkpoint_dir(spark)
-    return read_table(spark, folder, "csv_lines"), catalog_entries(read_table(spark, folder, "attribute_catalog"))
+    return read_table(spark, folder, "csv_lines"), csv_columns(read_table(spark, folder, "attribute_catalog"))
 
 
 def import_into(store: TableStore, lines: DataFrame, catalog: list[CatalogEntry],
@@ -133,7 +133,7 @@ def import_raw_files(spark: SparkSession, paths, catalog: DataFrame, root: str)
     for hashing."""
     ensure_checkpoint_dir(spark)
     store = TableStore(spark, root)
-    import_into(store, read_csv_lines(spark, paths), catalog_entries(catalog),
+    import_into(store, read_csv_lines(spark, paths), csv_columns(catalog),
                 hashes=raw_file_hashes(spark, paths))
     return store.read(PREPARED)
 
@@ -187,7 +187,8 @@ def import_upsert(spark: SparkSession, folder: str) -> DataFrame:
 # import: valid files only, one path (the first in byte order) per content.
 
 IMPORTED_ROWS_SQL = """
-WITH cat AS (SELECT string_agg(name, ',') AS header FROM attribute_catalog),
+WITH cat AS (SELECT string_agg(name, ',' ORDER BY name = 'activity', TRY_CAST(split_part(name, '_', 2) AS INTEGER))
+               AS header FROM attribute_catalog),
 files AS (
   SELECT path, md5(string_agg(text || chr(10), '' ORDER BY line_no)) AS md5
   FROM csv_lines GROUP BY path),

@@ -14,7 +14,7 @@ from motionml.operators import classifier as clf
 from motionml.plans import importing, training
 from motionml.session import ensure_checkpoint_dir, fresh_dir
 from motionml.sources import csvfiles
-from motionml.sources.catalog import catalog_entries
+from motionml.sources.catalog import csv_columns
 from motionml.sources.folder import read_table
 from motionml.sources.models import ModelStore
 from motionml.sources.store import TableStore
@@ -66,7 +66,7 @@ def run_stages(spark: SparkSession, folder: str, stages: Iterable[str] | None =
     out: list[tuple[str, int, float | None]] = []
     if "import" in chosen:
         lines = read_table(spark, folder, "csv_lines")
-        catalog = catalog_entries(read_table(spark, folder, "attribute_catalog"))
+        catalog = csv_columns(read_table(spark, folder, "attribute_catalog"))
         ensure_checkpoint_dir(spark)
         out.append(("import", importing.import_into(tables, lines, catalog), None))
     if "train" in chosen or "predict" in chosen:

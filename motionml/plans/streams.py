@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from motionml.plans import training
 from motionml.plans.importing import PREPARED, empty_prepared
 from motionml.session import ensure_checkpoint_dir, fresh_dir
-from motionml.sources.catalog import catalog_entries
+from motionml.sources.catalog import csv_columns
 from motionml.sources.folder import read_table, stream_table
 from motionml.sources.store import TableStore
 from motionml.streaming import jobs
@@ -23,7 +23,7 @@ def import_stream(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     root = fresh_dir(spark, "import_stream")
     store = TableStore(spark, f"{root}/tables")
-    catalog = catalog_entries(read_table(spark, folder, "attribute_catalog"))
+    catalog = csv_columns(read_table(spark, folder, "attribute_catalog"))
     query = jobs.start_import(stream_table(spark, folder, "csv_lines"), catalog, store, f"{root}/checkpoint")
     query.awaitTermination()
     return store.read(PREPARED) if store.exists(PREPARED) else empty_prepared(spark)

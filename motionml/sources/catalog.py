@@ -6,7 +6,8 @@ and turned into a ``StructType``; the data itself never is.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,16 @@ def catalog_entries(catalog: DataFrame) -> list[CatalogEntry]:
     return [CatalogEntry(i + 1, r["name"], r["type"]) for i, r in enumerate(rows)]
 
 
+def csv_columns(catalog: DataFrame, label: str = LABEL) -> list[CatalogEntry]:
+    """The catalog rows in the column order of the CSV files, however they are stored:
+    by the number that ends a name, the label last."""
+    def place(entry: CatalogEntry) -> tuple[bool, int]:
+        number = re.search(r"\d+$", entry.name)
+        return entry.name == label, int(number[0]) if number else 0
+    ordered = sorted(catalog_entries(catalog), key=place)
+    return [replace(e, position=i + 1) for i, e in enumerate(ordered)]
+
+
 def catalog_struct(entries: list[CatalogEntry]) -> StructType:
     """One non-null field per catalog row; an unknown type is an error naming it."""
     fields = []

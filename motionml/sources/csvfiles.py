@@ -116,8 +116,9 @@ def valid_line(cells: Column, n_features: int, body: Column | None = None) -> tu
 
 def feature_values(cells: Column, n_features: int) -> Column:
     """array<double>: the first ``n_features`` cells read as 32-bit floats, widened.
-    Only for validated lines (every cell a number): one array cast, no per-cell function."""
-    return F.slice(cells, 1, n_features).cast("array<float>").cast("array<double>")
+    Meant for validated lines: one array cast, no per-cell function. Cells that are no
+    numbers are null rather than an error, as a filter on the features may run before validation."""
+    return F.slice(cells, 1, n_features).try_cast("array<float>").cast("array<double>")
 
 
 def label_value(cells: Column, n_features: int) -> Column:
