@@ -21,11 +21,11 @@ TRAIN_FRACTION = 0.8
 BUCKETS = 10000
 
 
-def hash_bucket(key: str | Column, seed: int = SEED) -> Column:
-    """The 0..9999 bucket of ``key`` under ``seed``."""
+def hash_bucket(key: str | Column, seed: int | str = SEED, buckets: int = BUCKETS) -> Column:
+    """The bucket of ``key`` under ``seed``, from 0 to ``buckets - 1``."""
     key = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % F.lit(BUCKETS)
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % F.lit(buckets)
 
 
 def split_side(key: str | Column, seed: int = SEED,

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from motionml.plans import correlation, files, importing, readings, results, storage, streams
+from motionml.plans import correlation, features, files, importing, readings, rescoring, results, storage, streams
 
 CASES = [
     (importing.import_job, importing.IMPORTED_ROWS_SQL),
@@ -45,6 +45,11 @@ CASES = [
     (storage.table_upsert, storage.UPSERTED_RESULTS_SQL),
     (streams.results_upsert_stream, storage.UPSERTED_RESULTS_SQL),
     (correlation.corr_pairs, correlation.CORR_PAIRS_SQL),
+    (rescoring.activity_timeline, rescoring.ACTIVITY_TIMELINE_SQL),
+    (rescoring.rescore_compare, rescoring.RESCORE_COMPARE_SQL),
+    (rescoring.connector_append, storage.APPENDED_RESULTS_SQL),
+    (features.feature_relevance, features.FEATURE_RELEVANCE_SQL),
+    (features.drift_job, features.DRIFT_SQL),
 ]
 
 
