@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionml.llm.tokens import default_vocabulary, encoder
-from motionml.session import ship_package
+from motionml.session import ensure_checkpoint_dir, ship_package
 from motionml.sources.folder import read_table
 
 #: Neighbouring lengths summed together first, so that no window spans all lengths.
@@ -18,9 +18,11 @@ def length_histogram(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``(tokens, documents)``: how many documents encode to each length.
 
     A null or empty text has length 0; repeated rows count each time; other
-    columns than ``text`` are ignored. An empty table gives an empty histogram.
+    columns than ``text`` are ignored. An empty table gives an empty histogram. The
+    histogram is written once, so that using it again doesn't encode the texts again.
     """
     ship_package(docs.sparkSession)
+    ensure_checkpoint_dir(docs.sparkSession)
 
     def lengths(batches):
         encode = encoder(vocabulary).encode
@@ -29,7 +31,7 @@ def length_histogram(docs: DataFrame, vocabulary: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64())], ["tokens"])
 
     return (docs.select(F.col("text").cast("string")).mapInArrow(lengths, "tokens long")
-            .groupBy("tokens").agg(F.count("*").alias("documents")))
+            .groupBy("tokens").agg(F.count("*").alias("documents")).checkpoint())
 
 
 def context_totals(histogram: DataFrame) -> DataFrame:
