@@ -13,9 +13,9 @@ line and sends failing lines to a quarantine. Files with identical bytes are
 imported once.
 
 Plan shape: one shuffle streams each file's text through an incremental MD5,
-per-file facts are partial aggregations, and one shuffle by ``(path, block)``
-numbers the lines; the per-file tables joined back are one row per file and are
-broadcast by adaptive execution when small.
+per-file facts are partial aggregations, and a shuffle of line numbers alone
+finds the rows' positions. What is joined back to the lines has one row per
+block of a file and is broadcast by adaptive execution when small.
 """
 
 from __future__ import annotations
@@ -41,13 +41,15 @@ class ImportResult:
     quarantine: DataFrame | None = None
 
 
-def _data_lines(lines: DataFrame, n_features: int) -> DataFrame:
-    prepared = prepared_lines(lines).where("is_data")
-    cells = split_cells("body")
-    valid, reason = valid_line(F.col("cells"), n_features, F.col("body"))
-    return (prepared.select("path", "line_no", "text", "body", cells.alias("cells"))
-                    .withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-                    .drop("body"))
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return prepared_lines(lines).where("is_data").select("path", "line_no", "text", "body")
+
+
+def _checked(data: DataFrame, n_features: int) -> DataFrame:
+    """Data lines with their ``cells``, and whether and why they are not ``valid``."""
+    _, reason = valid_line(F.col("cells"), n_features, F.col("body"))
+    return (data.withColumn("cells", split_cells("body"))
+                .withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()))
 
 
 def file_report(lines: DataFrame, data: DataFrame, names: list[str],
@@ -92,7 +94,7 @@ def lines_report(lines: DataFrame, catalog: list[CatalogEntry],
     catalog_struct(catalog)
     features, _ = split_catalog(catalog)
     ensure_checkpoint_dir(lines.sparkSession)
-    return file_report(lines, _data_lines(lines, len(features)), [e.name for e in catalog],
+    return file_report(lines, _checked(_data_lines(lines), len(features)), [e.name for e in catalog],
                        hashes).checkpoint()
 
 
@@ -108,7 +110,6 @@ def import_files(lines: DataFrame, catalog: list[CatalogEntry],
     catalog_struct(catalog)
     features, _ = split_catalog(catalog)
     n_features = len(features)
-    data = _data_lines(lines, n_features)
     report = lines_report(lines, catalog, hashes)
     ok = report.where(F.col("header_ok") & (F.col("n_bad") == 0))
     chosen = _one_path_per_content(ok)
@@ -119,7 +120,8 @@ def import_files(lines: DataFrame, catalog: list[CatalogEntry],
                          .when(F.col("chosen"), F.lit("imported"))
                          .otherwise(F.lit("duplicate")))
              .drop("chosen"))
-    numbered = with_row_ordinals(data.join(chosen, "path"))
+    # Lines are split after the joins, so that these never move split cells.
+    numbered = with_row_ordinals(_data_lines(lines), files=chosen).withColumn("cells", split_cells("body"))
     return ImportResult(_prepared(numbered, n_features), files)
 
 
@@ -132,11 +134,11 @@ def import_lines(lines: DataFrame, catalog: list[CatalogEntry]) -> ImportResult:
     names = [e.name for e in catalog]
     features, _ = split_catalog(catalog)
     n_features = len(features)
-    data = _data_lines(lines, n_features)
-    report = file_report(lines, data, names).checkpoint()
+    data = _data_lines(lines)
+    report = file_report(lines, _checked(data, n_features), names).checkpoint()
     chosen = _one_path_per_content(report).join(report.select("path", "header_ok"), "path")
     good_files = chosen.where("header_ok").select("path", "md5")
-    numbered = with_row_ordinals(data.join(good_files, "path"))
+    numbered = _checked(with_row_ordinals(data, files=good_files), n_features)
     rows = _prepared(numbered.where("valid"), n_features)
     bad_lines = numbered.where(~F.col("valid")).select("path", "line_no", "reason", "text")
     bad_header_lines = (prepared_lines(lines).where(~F.col("blank"))

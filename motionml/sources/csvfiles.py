@@ -9,10 +9,9 @@ Everything here is a DataFrame program that scales with the number of lines:
 * parsing and validation are narrow projections (one line at a time);
 * per-file facts (header check, validity, size) are partial aggregations, so a
   huge file never sits in one task;
-* the position of a line among its file's data lines uses fixed-size blocks of
-  line numbers: a window per ``(path, block)`` ranks lines inside a block and a
-  running sum over the per-block counts gives each block's offset, so no window
-  spans a whole file;
+* the position of a line among its file's data lines comes from a small table of
+  runs of consecutive line numbers, one row per block of a file, so the lines
+  themselves are not shuffled for it and a huge file never sits in one task;
 * the MD5 of a file's bytes is the only inherently sequential step: lines are
   hash-partitioned by path, sorted, and streamed through an incremental MD5 in
   a Pandas iterator, holding one batch at a time, never a whole file.
@@ -163,25 +162,34 @@ def file_hashes(lines: DataFrame) -> DataFrame:
     return ordered.mapInPandas(_md5_stream, "path string, n_bytes bigint, md5 string")
 
 
-def with_row_ordinals(data_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def with_row_ordinals(data_lines: DataFrame, block_lines: int = BLOCK_LINES,
+                      files: DataFrame | None = None) -> DataFrame:
     """Add ``row``: the 0-based position of each line among its file's lines in
-    ``data_lines`` (ordered by ``line_no``).
+    ``data_lines`` (ordered by ``line_no``, which is unique in a file).
 
-    Lines are ranked inside blocks of ``block_lines`` line numbers and shifted
-    by the number of lines in the file's earlier blocks, so every window holds
-    at most one block and a large file spreads over many tasks.
+    Only line numbers are shuffled, not lines: each block of ``block_lines`` numbers
+    becomes one row with its runs of consecutive numbers, mostly a single one, and a
+    line's position follows from its run. ``files`` (one row per ``path``) keeps its
+    files only and adds its columns, in the same join.
     """
-    blocked = data_lines.withColumn("_block", F.floor(F.col("line_no") / F.lit(block_lines)))
-    counts = blocked.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    block = F.floor(F.col("line_no") / F.lit(block_lines)).alias("_block")
+    blocks = (data_lines.select("path", "line_no", block).groupBy("path", "_block")
+              .agg(F.sort_array(F.collect_list("line_no")).alias("_lines")))
     earlier = Window.partitionBy("path").orderBy("_block") \
                     .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("path", "_block",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    in_block = Window.partitionBy("path", "_block").orderBy("line_no")
-    ranked = blocked.withColumn("_rank", F.row_number().over(in_block) - 1)
-    return (ranked.join(offsets, ["path", "_block"])
-                  .withColumn("row", (F.col("_offset") + F.col("_rank")).cast("bigint"))
-                  .drop("_block", "_rank", "_offset"))
+    placed = F.transform("_lines", lambda line, i: F.struct(
+        line.alias("start"), i.alias("before"), F.get("_lines", i - 1).alias("previous")))
+    runs = F.filter(placed, lambda r: r["previous"].isNull() | (r["previous"] != r["start"] - 1))
+    blocks = (blocks.select("path", "_block", F.size("_lines").alias("_n"), runs.alias("_runs"))
+              .select("path", "_block", "_runs", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    added = []
+    if files is not None:
+        blocks, added = blocks.join(files, "path"), [c for c in files.columns if c != "path"]
+    run = F.element_at(F.filter("_runs", lambda r: r["start"] <= F.col("line_no")), -1)
+    return (data_lines.select("*", block).join(blocks, ["path", "_block"])
+            .select(*data_lines.columns, *added, "_offset", run.alias("_run"))
+            .withColumn("row", F.expr("cast(_offset + _run.before + line_no - _run.start AS bigint)"))
+            .drop("_offset", "_run"))
 
 
 def header_check(lines: DataFrame, names: Sequence[str]) -> DataFrame:

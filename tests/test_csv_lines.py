@@ -62,6 +62,19 @@ def test_row_ordinals_ignore_blank_lines_and_block_size(spark):
     assert ("drops/a.csv", 3) not in rows
 
 
+def test_row_ordinals_with_gaps_between_line_numbers(spark):
+    # Every third number and a long stretch are missing; files differ in where they start.
+    numbers = {"a.csv": [n for n in range(2, 400) if n % 3 and not 100 < n < 250], "b.csv": [7], "c.csv": [2, 3, 4, 90]}
+    data = spark.createDataFrame([(p, n, f"{p} {n}") for p, ns in numbers.items() for n in ns],
+                                 "path string, line_no bigint, text string").repartition(5)
+    expected = {(p, n, f"{p} {n}", row) for p, ns in numbers.items() for row, n in enumerate(ns)}
+    assert {tuple(r) for r in csvfiles.with_row_ordinals(data, 16).collect()} == expected
+    files = spark.createDataFrame([("a.csv", "x"), ("c.csv", "y")], "path string, md5 string")
+    got = csvfiles.with_row_ordinals(data, 16, files)
+    assert got.columns == ["path", "line_no", "text", "md5", "row"]
+    assert {(r.path, r.line_no, r.text, r.row) for r in got.collect()} == {e for e in expected if e[0] != "b.csv"}
+
+
 def test_split_cells_respects_quotes(spark):
     df = spark.createDataFrame([('a,"b,c",,"d""e"',)], "body string")
     assert df.select(csvfiles.split_cells("body")).first()[0] == ["a", "b,c", "", 'd"e']
