@@ -17,20 +17,26 @@ from pyspark.sql import functions as F
 from motionml.session import ship_package
 from motionml.sources.folder import read_table
 
-#: Elements that are no part of an article, by name, by role, and by words in class or id.
-DROPPED = set("script style noscript template head title nav footer aside form button select textarea input label "
+#: Elements that are no part of an article, by name and by role.
+DROPPED = set("script style noscript template head title nav footer aside button select textarea input label "
               "iframe object svg canvas audio video dialog menu".split())
-DROPPED_ROLES = set("navigation banner complementary contentinfo search alert alertdialog dialog form menu menubar "
+DROPPED_ROLES = set("navigation banner complementary contentinfo search alert alertdialog dialog menu menubar "
                     "toolbar status".split())
-DROPPED_WORDS = set("ad ads advert advertisement adverts advertising sponsor sponsored promo promotion banner cookie "
-                    "cookies consent notice gdpr popup modal overlay newsletter subscribe subscription signup login "
-                    "share sharing social related recommended sidebar menu nav navbar navigation breadcrumb "
-                    "breadcrumbs masthead footer comment comments disqus respond reply replies toolbar pagination "
-                    "widget alert".split())
+#: Words in class or id that mark what stands beside an article, unless the article itself is in there.
+SIDE_WORDS = set("ad ads advert advertisement adverts advertising sponsor sponsored promo promotion banner cookie "
+                 "cookies consent notice gdpr popup modal overlay newsletter subscribe subscription signup login "
+                 "share sharing social related recommended sidebar menu nav navbar navigation breadcrumb "
+                 "breadcrumbs masthead footer comment comments disqus respond reply replies toolbar pagination "
+                 "widget alert".split())
+COMMENT_WORDS = set("comment comments disqus respond reply replies".split())
+#: Names that only say which parts a page has.
+_LAYOUT = re.compile(r"(?<![a-z0-9])(?:has|no|with|without)[-_]\S*|comments?[-_](?:open|closed)")
+#: More text than a site's name and motto before a comment section: the article.
+ARTICLE_CHARS = 140
 #: Elements that start a block of text of their own.
 BLOCKS = set("address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure "
-             "footer h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead "
-             "tr ul".split())
+             "footer form h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th "
+             "thead tr ul".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PARAGRAPHS = {"p", "pre", "li", "dd", "td", "blockquote"} | HEADINGS
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -52,10 +58,6 @@ class Element:
 def _unwanted(name: str, attributes: list[tuple[str, str | None]], parent: Element) -> bool:
     if name in DROPPED:
         return True
-    if name in ("html", "body", "main", "article"):
-        words = {"comment", "comments", "reply"} if name == "article" else set()
-    else:
-        words = DROPPED_WORDS
     if name == "header":  # an article's own header holds its title
         while parent and parent.name not in ("article", "main"):
             parent = parent.parent
@@ -65,17 +67,32 @@ def _unwanted(name: str, attributes: list[tuple[str, str | None]], parent: Eleme
         value = (value or "").lower()
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value in DROPPED_ROLES:
             return name not in ("html", "body")
-        if key in ("class", "id") and not words.isdisjoint(re.split(r"[^a-z0-9]+", value)):
-            return True
     return False
 
 
+def _marks(name: str, attributes: list[tuple[str, str | None]]) -> tuple[set[str], set[str]]:
+    """What marks an element as standing beside the article, and the words of an id that may name a topic."""
+    marks, topic = {"form"} if name == "form" else set(), set()
+    if name in ("html", "body", "main"):
+        return marks, topic
+    known = {"comment", "comments", "reply"} if name == "article" else SIDE_WORDS
+    for key, value in attributes:
+        if key == "class" or key == "id" and name not in HEADINGS:
+            words = set(re.split(r"[^a-z0-9]+", _LAYOUT.sub(" ", (value or "").lower()))) - {""}
+            if key == "id" and words & known and words - known:
+                topic = words
+            else:
+                marks |= words & known
+    return marks, topic
+
+
 class _Tree(HTMLParser):
     """Builds the element tree the way browsers mend unclosed tags."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("", None)
+        self.marked: dict[Element, tuple[set[str], set[str]]] = {}
 
     def _close_to(self, names: set[str], stop: set[str]) -> None:
         """Close the innermost open element of these names, and all in it."""
@@ -95,6 +112,8 @@ class _Tree(HTMLParser):
             self._close_to(_ENDS[name], _HOLDERS)
         dropped = self.at.dropped or _unwanted(name, attributes, self.at)
         element = Element(name, self.at, dropped)
+        if not dropped and any(marks := _marks(name, attributes)):
+            self.marked[element] = marks
         self.at.inside.append(element)
         if name not in VOID:
             self.at = element
@@ -119,6 +138,61 @@ def _elements(root: Element) -> list[Element]:
     return found
 
 
+def _drop_sides(tree: _Tree) -> None:
+    """Drop the marked elements that stand beside the article, but none that it stands in."""
+    spans: dict[Element, tuple[int, ...]] = {}  # characters of prose and of links, before the start and the end
+    prose = linked = links = 0
+    left: list = [tree.root] if tree.marked else []
+    while left:
+        item = left.pop()
+        if isinstance(item, str):
+            if links:
+                linked += len(item.strip())
+            else:
+                prose += len(item.strip())
+        elif isinstance(item, tuple):  # the end of an element
+            links -= item[0].name == "a"
+            spans[item[0]] += prose, linked
+        elif not item.dropped:
+            if item in tree.marked or item.name in ("a", "article", "main"):
+                links += item.name == "a"
+                spans[item] = prose, linked
+                left.append((item,))
+            left += item.inside[::-1]
+
+    around, clear = set(), []
+    for name in ("article", "main"):
+        found = [x for x in spans if x.name == name and x not in tree.marked]
+        place = max(found, key=lambda x: spans[x][2] - spans[x][0], default=None)
+        if place:
+            span, free = spans[place], True
+            while place:
+                around.add(place)
+                free &= place not in tree.marked
+                place = place.parent
+            clear += [span] if free else []
+
+    sides, gone, reached = {}, 0, 0
+    for element, (marks, topic) in tree.marked.items():
+        start, links_before, end, links_after = spans[element]
+        if topic:  # a section's id often repeats its heading
+            title = set(re.split(r"[^a-z0-9]+", "".join(_blocks([element])[:1]).lower()))
+            if (element.name != "section" and not topic <= title) or 3 * (links_after - links_before) > end - start:
+                marks = marks | topic & SIDE_WORDS
+        comments = not marks.isdisjoint(COMMENT_WORDS)
+        # Beside an article that is marked as such, even a long element is a side element.
+        share = 0.9 if clear and not any(a[0] <= start and end <= a[2] for a in clear) else 0.5
+        most = end - start > share * prose and not (comments and start >= ARTICLE_CHARS)
+        if marks and element not in around and not most:
+            sides[element] = comments
+            gone += max(0, end - max(start, reached))
+            reached = max(reached, end)
+    # Where every piece of the text is marked, the marks say nothing.
+    few = 10 * (prose - gone) < prose
+    for element, comments in sides.items():
+        element.dropped = comments or not few
+
+
 def _score(elements: list[Element]) -> None:
     """Points by container, and each element's characters and linked characters."""
     for element in reversed(elements):  # children first
@@ -185,6 +259,7 @@ def main_text(html: str | None) -> str:
     tree.feed(html or "")
     if not tree.rawdata.startswith("<!--"):  # an unclosed comment hides the rest
         tree.close()
+    _drop_sides(tree)
     elements = _elements(tree.root)
     _score(elements)
     return "\n\n".join(_blocks(_kept(elements)))

@@ -30,6 +30,25 @@ def test_odd_pages():
     assert m.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_layout_words_around_and_in_an_article():
+    text = "\n\n".join(BLOCKS)
+    around = ['<div class="content has-sidebar">', '<div class="sidebar-layout">', '<form action="./page.aspx">',
+              '<form><div id="social">']
+    for start in around:
+        page = PAGE.replace("<div id=content>", f"{start}<div id=content>").replace("<aside>", "</div></form><aside>")
+        assert m.main_text(page) == text, start
+    widgets = "".join(f'<div class="widget"><p>{i} {TEXT}</p></div>' for i in range(5))
+    assert m.main_text(f"<body><div>{widgets}</div></body>").count(TEXT) == 5
+    for page in ("<article>{}</article>", "<div>{}</div>"):
+        parts = (f'<p>{TEXT}</p><section id="related-work"><h2>Related work</h2><p>{TEXT}</p></section>'
+                 f'<h2 id="social-history">Social history</h2><p>{TEXT}</p>')
+        links = '<section id="related-posts"><h2>Related posts</h2><ul><li><a href=/>Another page</a></ul></section>'
+        assert m.main_text(page.format(parts + links)) == "\n\n".join(
+            [TEXT, "Related work", TEXT, "Social history", TEXT])
+    comments = f'<div id="comments"><h2>Comments</h2>{f"<p>{TEXT}</p>" * 20}</div>'
+    assert m.main_text(f"<div><p>First. {TEXT}</p><p>{TEXT}</p></div>{comments}") == f"First. {TEXT}\n\n{TEXT}"
+
+
 def test_pages_table(spark, odd):
     rows = {r.page_id: r for r in m.page_texts(spark, odd).collect()}
     pages = spark.read.parquet(f"{odd}/pages.parquet").collect()
