@@ -39,6 +39,8 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
              "thead tr ul".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PARAGRAPHS = {"p", "pre", "li", "dd", "td", "blockquote"} | HEADINGS
+#: All that a head can hold; anything else ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: A start tag on the left ends an open element on the right, if no element in between holds it.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -104,6 +106,8 @@ class _Tree(HTMLParser):
             place = place.parent
 
     def handle_starttag(self, name, attributes):
+        if name == "body" or self.at.name == "head" and name not in IN_HEAD:
+            self._close_to({"head"}, set())
         if name in BLOCKS:
             self._close_to({"p"}, BLOCKS - {"p"})
         if name in HEADINGS:
@@ -126,6 +130,8 @@ class _Tree(HTMLParser):
         self._close_to({name}, set() if name in BLOCKS or name in DROPPED else BLOCKS)
 
     def handle_data(self, data):
+        if self.at.name == "head" and data.strip():
+            self.at = self.at.parent
         if not self.at.dropped:
             self.at.inside.append(data)
 

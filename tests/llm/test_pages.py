@@ -49,6 +49,14 @@ def test_layout_words_around_and_in_an_article():
     assert m.main_text(f"<div><p>First. {TEXT}</p><p>{TEXT}</p></div>{comments}") == f"First. {TEXT}\n\n{TEXT}"
 
 
+def test_head_without_an_end():
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x></noscript><style>p{}</style>"
+    for rest in (f"<body><p>{TEXT}</p></body></html>", f"<p>{TEXT}", f"<div><p>{TEXT}</p></div>", TEXT,
+                 f"</head><body><p>{TEXT}"):
+        assert m.main_text(head + rest) == TEXT, rest
+    assert m.main_text(PAGE.replace("</head>", "")) == m.main_text(PAGE)
+
+
 def test_pages_table(spark, odd):
     rows = {r.page_id: r for r in m.page_texts(spark, odd).collect()}
     pages = spark.read.parquet(f"{odd}/pages.parquet").collect()
