@@ -1,14 +1,15 @@
 """Extract a web page's article by scoring the element tree.
 
 Paragraphs earn points by their length and commas and pass them to the elements
-around them; links cost points. The best container is kept with those of its
-siblings that read like a part of the article.
+around them; links cost points. The best container is kept with all beside it that
+has text and is no list of links.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,10 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
          "tr": {"tr", "td", "th"}}
 _HOLDERS = {"ul", "ol", "dl", "table"}
+#: Parts of a table pass points on to the container around it, as many short cells are no article.
+_TABLE = {"table", "thead", "tbody", "tfoot", "tr"}
+#: A cell with so much text of its own is a column of the page.
+COLUMN_CHARS = 300
 
 
 class Element:
@@ -199,22 +204,30 @@ def _drop_sides(tree: _Tree) -> None:
         element.dropped = comments or not few
 
 
+def _container(element: Element) -> Element:
+    while element.parent and element.name in _TABLE:
+        element = element.parent
+    return element
+
+
 def _score(elements: list[Element]) -> None:
     """Points by container, and each element's characters and linked characters."""
     for element in reversed(elements):  # children first
         own = [x for x in element.inside if isinstance(x, str)]
-        element.chars += sum(len(x.strip()) for x in own)
+        own_chars = sum(len(x.strip()) for x in own)
+        element.chars += own_chars
         if element.name == "a":
             element.linked = element.chars
         # Text that stands in a container itself counts like a paragraph in it.
-        direct = element.name in BLOCKS and element.name not in PARAGRAPHS and any(x.strip() for x in own)
+        direct = own_chars and element.name in BLOCKS and element.name not in PARAGRAPHS or (
+            element.name == "td" and own_chars >= COLUMN_CHARS)
         if element.chars and (element.name in PARAGRAPHS or direct):
             commas = sum(x.count(",") for x in own)
             points = (1 + commas + min(element.chars // 100, 3)) * (1 - element.linked / element.chars)
-            nearest = element if direct else element.parent
+            nearest = _container(element if direct else element.parent)
             nearest.score += points
             if nearest.parent:
-                nearest.parent.score += points / 2
+                _container(nearest.parent).score += points / 2
         if element.parent:
             element.parent.chars += element.chars
             element.parent.linked += element.linked
@@ -224,19 +237,50 @@ def _density(element: Element) -> float:
     return element.linked / element.chars if element.chars else 0.0
 
 
+def _prose(element: Element) -> int:
+    return element.chars - element.linked
+
+
+def _fitting(inside: list[Element | str], best: Element, least: float) -> list[Element | str]:
+    """The best part and all around it that has text and is no list of links, or has enough points."""
+    kept = []
+    for inline, run in groupby(inside, lambda x: isinstance(x, str) or x.name not in BLOCKS and x is not best):
+        run = [x for x in run if isinstance(x, str) or not x.dropped]
+        for part in [run] if inline else [[x] for x in run]:
+            chars = sum(len(x.strip()) if isinstance(x, str) else x.chars for x in part)
+            linked = sum(x.linked for x in part if isinstance(x, Element))
+            first = None if inline or not part else part[0]
+            most = 0.5 if inline or first.name in PARAGRAPHS else 0.25
+            if (first is best or chars and linked < most * chars
+                    or first and (first.name in HEADINGS or first.score * (1 - _density(first)) >= least)):
+                kept += part
+    return kept
+
+
 def _kept(elements: list[Element]) -> list[Element]:
-    """The best container with its fitting siblings, in page order."""
+    """The best container with what belongs to it, in page order."""
     best = max(elements, key=lambda e: e.score * (1 - _density(e)))
     outer = best
     while outer and outer.name not in ("article", "main"):
         outer = outer.parent
-    best = outer or best  # marked as the article: all of it counts
+    if outer:  # marked as the article: all of it counts
+        least = max(10, outer.score / 5)
+        return [x for x in outer.parent.inside if isinstance(x, Element) and not x.dropped and (
+            x is outer or x.score * (1 - _density(x)) >= least
+            or x.name in HEADINGS or x.name == "p" and x.chars and _density(x) < 0.25)]
     if not best.parent or best.name == "body":
         return [best]
+    # Further out only where that adds much: the article's parts can be nested differently.
+    whole = around = best.parent
+    while around:
+        if _prose(around) > 1.25 * _prose(whole):
+            whole = around
+        around = around.parent
     least = max(10, best.score / 5)
-    return [x for x in best.parent.inside if isinstance(x, Element) and not x.dropped and (
-        x is best or x.score * (1 - _density(x)) >= least
-        or x.name in HEADINGS or x.name == "p" and x.chars and _density(x) < 0.25)]
+    while best is not whole:
+        best.parent.inside = _fitting(best.parent.inside, best, least)
+        best = best.parent
+    return [whole]
 
 
 def _blocks(roots: list[Element]) -> list[str]:

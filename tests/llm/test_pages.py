@@ -57,6 +57,21 @@ def test_head_without_an_end():
     assert m.main_text(PAGE.replace("</head>", "")) == m.main_text(PAGE)
 
 
+def test_all_parts_of_an_unmarked_article():
+    menu = "<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul>"
+    long, end = f"<div>{f'<p>{TEXT}</p>' * 30}</div>", "<div><p>One closing paragraph.</p></div>"
+    want = [TEXT] * 30 + ["One closing paragraph."]
+    assert m.main_text(f"<body>{menu}<div>{long}{end}</div></body>").split("\n\n") == want
+    assert m.main_text(f"<body>{menu}{long}{end}<div>In <a href=/>one</a> line of text</div></body>").split(
+        "\n\n") == [*want, "In one line of text"]
+    table = f"<table><tbody>{'<tr><td>1<td>2<td>3<td>4</tr>' * 40}</tbody></table>"
+    for held in (table, f"<div>{table}</div>", f"<div><div>{table}</div></div>"):
+        text = m.main_text(f"<body>{menu}<div>{f'<p>{TEXT}</p>' * 5}{held}{f'<p>{TEXT}</p>' * 5}</div></body>")
+        assert text.count(TEXT) == 10 and text.count("4") == 40 and "Home" not in text
+    column = f"<table><tr><td>{menu}</td><td>{f'{TEXT}<br>' * 9}</td></tr></table>"
+    assert m.main_text(f"<body>{column}</body>") == " ".join([TEXT] * 9)
+
+
 def test_pages_table(spark, odd):
     rows = {r.page_id: r for r in m.page_texts(spark, odd).collect()}
     pages = spark.read.parquet(f"{odd}/pages.parquet").collect()
