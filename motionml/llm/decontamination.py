@@ -7,6 +7,8 @@ and the bit-parallel edit distance of Myers decides there.
 
 from __future__ import annotations
 
+import functools
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -28,28 +30,50 @@ def normal(text: str | None) -> str:
     return f" {' '.join(words)} " if words else ""
 
 
+@functools.lru_cache(maxsize=1 << 16)
+def _ends_word(c: str) -> bool:
+    """Whether a word ends at this character: no letter, its accent, or digit."""
+    return not c.isalnum() and unicodedata.category(c)[0] != "M"
+
+
 class Pattern:
-    """One text to find with up to ``limit`` edits (insertions, deletions, replacements)."""
+    """One text to find with up to ``limit`` edits (insertions, deletions, replacements).
+
+    A space at its start or end stands for any character but letters and digits, so
+    quote marks and brackets around a match cost nothing.
+    """
 
     def __init__(self, text: str):
         self.text, self.limit = text, len(text) // CHARS_PER_EDIT
         self._bits: dict[str, int] = {}
         for i, c in enumerate(text):
             self._bits[c] = self._bits.get(c, 0) | 1 << i
+        self._outer = sum({1 << i for i in (0, len(text) - 1) if text[i:i + 1] == " "})
+        for c in self._bits:
+            if _ends_word(c):
+                self._bits[c] |= self._outer
 
     def pieces(self) -> Iterator[tuple[int, str]]:
-        """``limit + 1`` pieces of nearly equal length, with their places."""
-        count = self.limit + 1
-        borders = [len(self.text) * i // count for i in range(count + 1)]
+        """``limit + 1`` pieces of nearly equal length, without the outer spaces, with their places."""
+        count, size = self.limit + 1, len(self.text) - 2
+        borders = [1 + size * i // count for i in range(count + 1)]
         return ((a, self.text[a:b]) for a, b in zip(borders, borders[1:]))
 
+    def starts(self, text: str, start: int) -> bool:
+        """Whether ``text`` has the pattern at ``start`` without an edit."""
+        end = start + len(self.text) - 1
+        return (0 <= start and end < len(text) and text.startswith(self.text[1:-1], start + 1)
+                and _ends_word(text[start]) and _ends_word(text[end]))
+
     def distance(self, text: str) -> int:
         """Least edits that turn the pattern into any substring of ``text``."""
         size = len(self.text)
         every, top = (1 << size) - 1, 1 << (size - 1)
         more, less, now, best = every, 0, size, size
         for c in text:
-            same = self._bits.get(c, 0)
+            same = self._bits.get(c)
+            if same is None:
+                same = self._outer if _ends_word(c) else 0
             across = (((same & more) + more) ^ more) | same | less
             up, down = less | (every & ~(across | more)), more & across
             now += bool(up & top) - bool(down & top)
@@ -83,7 +107,7 @@ def finder(items: list[str]) -> Callable[[str | None], dict[int, tuple[int, int]
                     continue
                 tried.add((i, start))
                 size, limit = len(pattern.text), pattern.limit
-                exact = start >= 0 and text.startswith(pattern.text, start)
+                exact = pattern.starts(text, start)
                 edits = 0 if exact else limit and pattern.distance(
                     text[max(0, start - limit):start + size + limit])
                 if (exact or 0 < edits <= limit) and edits < found.get(i, (limit + 1,))[0]:
@@ -105,8 +129,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Every document that holds a test item, with that item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``;
-    other columns are ignored. Upper case and white space make no difference. One
-    edit is allowed for each ``CHARS_PER_EDIT`` characters of an item. Returns
+    other columns are ignored. Upper case, white space and marks around an item make
+    no difference. One edit is allowed for each ``CHARS_PER_EDIT`` characters of an item. Returns
     ``doc_id, item_id, edits, position``: the best match, by its place in the
     document in lower case with single spaces. Null and blank texts match nothing;
     repeated rows of either table give repeated rows.

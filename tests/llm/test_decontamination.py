@@ -43,6 +43,18 @@ def test_edited_items_are_found(spark, monkeypatch):
     assert sorted(r.doc_id for r in d.without_leaks(docs, bench).collect()) == [0, 1, 5, 6, 9]
 
 
+def test_marks_around_an_item_cost_no_edit():
+    short, longer = "Who wrote Emma?", "What is the capital of France"
+    find = d.finder([short, longer])
+    for text in (f'"{short}"', f"({short})", f"Q:{short}", f"so, \u201c{short}\u201d he said", f"{short}\n", f"[[{short}]]"):
+        assert [edits for edits, _ in find(text).values()] == [0], text
+    for text in (f"\u00ab{longer}\u00bb", f'"{longer}?"', f"1. ({longer})."):
+        assert [edits for edits, _ in find(text).values()] == [0], text
+    assert find(f'"{longer.replace("capital", "capitol")}"') == {1: (1, 1)}
+    assert find(f"x{short}") == find(f"{short}s") == {}
+    assert find(f'He asked "{short}"') == {0: (0, 10)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
