@@ -40,42 +40,146 @@ SENTENCES = {
                  "provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions "
                   "and the following disclaimer.",
+    "gpl-library": "This library is free software:",
+    "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                 "published by the Free Software Foundation;",
+    "lgpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+                  "as published by the Free Software Foundation;",
+    "agpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+                  "as published by the Free Software Foundation;",
+    "version-2": "either version 2 of the License, or (at your option) any later version.",
+    "version-2.1": "either version 2.1 of the License, or (at your option) any later version.",
+    "version-3": "either version 3 of the License, or (at your option) any later version.",
+    "gpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                  "published by the Free Software Foundation, either version 2 of the License, or (at your option) "
+                  "any later version.",
+    "gpl2-only": "you can redistribute it and/or modify it under the terms of the GNU General Public License version "
+                 "2 as published by the Free Software Foundation.",
+    "lgpl21-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+                    "License as published by the Free Software Foundation, either version 2.1 of the License, or (at "
+                    "your option) any later version.",
+    "lgpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+                   "as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                   "option) any later version.",
+    "agpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+                   "as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                   "option) any later version.",
+    "gpl2-title": "GNU General Public License Version 2, June 1991",
+    "gpl3-title": "GNU General Public License Version 3, 29 June 2007",
+    "lgpl21-title": "GNU Lesser General Public License Version 2.1, February 1999",
+    "lgpl3-title": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "agpl3-title": "GNU Affero General Public License Version 3, 19 November 2007",
+    "mpl2-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+                 "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
+                 "in all copies.",
+    "isc-and-grant": "Permission to use, copy, modify, and distribute this software for any purpose with or without "
+                     "fee is hereby granted, provided that the above copyright notice and this permission notice "
+                     "appear in all copies.",
+    "by-sa-long": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "by-nc-long": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
+                  "License.",
+    "gpl2-notice": "Licensed under the GNU General Public License, version 2.",
+    "lgpl21-notice": "Licensed under the GNU Lesser General Public License, version 2.1.",
+    "lgpl3-notice": "Licensed under the GNU Lesser General Public License, version 3.",
+    "agpl3-notice": "Licensed under the GNU Affero General Public License, version 3.",
+    "mpl2-notice": "Licensed under the Mozilla Public License, version 2.0.",
+    "isc-notice": "Licensed under the ISC License.",
+    "bsd-notice": "Licensed under the BSD License.",
+    "by-sa-notice": "Licensed under CC BY-SA 4.0.",
     "reserved": "All rights reserved.",
 }
+#: Short notices are one of these starts and a licence's name.
+STARTS = [f"{what}{how} under" for what in ("", "This work is ", "This project is ", "This software is ",
+                                            "This program is ", "This code is ")
+          for how in ("licensed", "released", "distributed")]
+NAMES = {
+    "mit-notice": ["the MIT License", "the MIT licence", "MIT"],
+    "apache-notice": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License",
+                      "Apache-2.0"],
+    "bsd-notice": ["the BSD License", "the 2-Clause BSD License", "the 3-Clause BSD License",
+                   "the BSD 2-Clause License", "the BSD 3-Clause License", "BSD-2-Clause", "BSD-3-Clause"],
+    "mpl2-notice": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the MPL 2.0",
+                    "MPL-2.0"],
+    "isc-notice": ["the ISC License", "ISC"],
+    "by-notice": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
+    "by-nc-notice": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "by-sa-notice": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+} | {
+    f"{key}-notice": [f"the GNU {name}, version {version}", f"the GNU {name} version {version}",
+                      f"the GNU {name} v{version}", f"the GNU {short} v{version}", f"the {short} v{version}",
+                      f"the {short}, version {version}", f"{short}v{version}", f"{short}-{full}",
+                      f"{short}-{full}-only", f"{short}-{full}-or-later"]
+    for key, name, short, version, full in (
+        ("gpl2", "General Public License", "GPL", "2", "2.0"),
+        ("gpl3", "General Public License", "GPL", "3", "3.0"),
+        ("lgpl21", "Lesser General Public License", "LGPL", "2.1", "2.1"),
+        ("lgpl3", "Lesser General Public License", "LGPL", "3", "3.0"),
+        ("agpl3", "Affero General Public License", "AGPL", "3", "3.0"))
+}
 #: Licences by SPDX-like name: sequences of identifiers, any of which shows the licence.
 LICENSES = {
     "MIT": [["mit-notice"], ["mit-licensed"], ["mit-grant", "mit-keep"]],
     "Apache-2.0": [["apache-notice"], ["apache-header", "apache-comply"]],
-    "GPL-3.0": [["gpl3-notice"], ["gpl-free", "gpl3-terms"]],
-    "CC-BY-NC-4.0": [["by-nc-notice"]],
+    "GPL-2.0": [["gpl2-notice"], ["gpl2-title"], ["gpl2-terms"], ["gpl2-only"], ["gpl-terms", "version-2"]],
+    "GPL-3.0": [["gpl3-notice"], ["gpl3-title"], ["gpl-free", "gpl3-terms"], ["gpl-terms", "version-3"]],
+    "LGPL-2.1": [["lgpl21-notice"], ["lgpl21-title"], ["lgpl21-terms"], ["lgpl-terms", "version-2.1"]],
+    "LGPL-3.0": [["lgpl3-notice"], ["lgpl3-title"], ["lgpl3-terms"], ["lgpl-terms", "version-3"]],
+    "AGPL-3.0": [["agpl3-notice"], ["agpl3-title"], ["agpl3-terms"], ["agpl-terms", "version-3"]],
+    "MPL-2.0": [["mpl2-notice"], ["mpl2-header"]],
+    "ISC": [["isc-notice"], ["isc-grant"], ["isc-and-grant"]],
+    "CC-BY-SA-4.0": [["by-sa-notice"], ["by-sa-long"]],
+    "CC-BY-NC-4.0": [["by-nc-notice"], ["by-nc-long"]],
     "CC-BY-4.0": [["by-notice"], ["by-long"]],
-    "BSD": [["bsd-grant", "bsd-source"]],
+    "BSD": [["bsd-notice"], ["bsd-grant", "bsd-source"]],
     "all rights reserved": [["reserved"]],
 }
 #: Every known sentence has one of these, so texts without them need no splitting.
-CUES = "(?i)licen[cs]e|permission|copyright|permitted|rights reserved|redistribut|free software"
-_ENDS = r"(?<=[.:;!?])\s+"
+CUES = "(?i)licen[cs]e|permission|copyright|permitted|rights reserved|redistribut|free software|(?:released|distributed)\\s+under|mozilla"
+#: Marks in a normal text: a sentence ends here, or may end here.
+_END, _LINE = "\x01", "\x02"
 
 
 def _normal(sentence: str) -> str:
     return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
 
 
+def _pattern(sentences: list[list[str]]) -> str:
+    """A regular expression for any of these lists of words, sharing their first words."""
+    rests: dict[str, list[list[str]]] = {}
+    for words in sentences:
+        if words:
+            rests.setdefault(words[0], []).append(words[1:])
+    found = []
+    for word, rest in rests.items():
+        more = f" (?:{_LINE} )?{_pattern(rest)}" if any(rest) else ""
+        found.append(word + (f"(?:{more})?" if more and not all(rest) else more))
+    return f"(?:{'|'.join(found)})"
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """One row for each licence that a text shows: ``doc_id``, ``license``, ``sentences``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Line breaks
-    count as spaces, as licences are often wrapped; case and punctuation make no
-    difference. ``sentences`` lists the identifiers of all known sentences in the
+    count as spaces, as licences are often wrapped, and before a capital also as the end
+    of a sentence; case and punctuation make no difference. ``sentences`` lists the identifiers of all known sentences in the
     text, in order. Null and empty texts show none; repeated rows are returned each.
     """
-    known = F.create_map(*(F.lit(x) for name, text in SENTENCES.items() for x in (_normal(text), name)))
+    names = {_normal(f"{start} {name}"): key for key, names in NAMES.items() for name in names for start in STARTS}
+    names |= {_normal(text): name for name, text in SENTENCES.items()}
+    known = F.create_map(*(F.lit(x) for item in names.items() for x in item))
     text = F.col("text").cast("string")
-    # A line that a capital follows ends a sentence even without a stop.
-    sentences = F.split(F.regexp_replace(text, r"(?<![.:;!?])\s*\n\s*(?=\p{Lu})", ".\n"), _ENDS)
-    normal = F.transform(sentences, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    marked = F.regexp_replace(F.translate(text, _END + _LINE, "  "), r"(?<=[.:;!?])\s+", f" {_END} ")
+    # A line that a capital follows can end a sentence even without a stop.
+    marked = F.regexp_replace(marked, r"\s*\n\s*(?=\p{Lu})", f" {_LINE} ")
+    normal = F.regexp_replace(F.lower(F.concat(F.lit(f"{_END} "), marked, F.lit(f" {_END}"))),
+                              f"[^a-z0-9{_END}{_LINE}]+", " ")
+    either = f"[{_END}{_LINE}]"
+    sentences = F.regexp_extract_all(
+        normal, F.lit(f"(?<={either} ){_pattern([s.split() for s in names])}(?= {either})"), F.lit(0))
+    sentences = F.transform(sentences, lambda s: F.replace(s, F.lit(f" {_LINE}"), F.lit("")))
     found = (docs.select("doc_id", text.alias("text")).filter(F.col("text").rlike(CUES))
-             .select("doc_id", F.filter(F.transform(normal, lambda s: F.element_at(known, s)),
+             .select("doc_id", F.filter(F.transform(sentences, lambda s: F.element_at(known, s)),
                                         lambda s: s.isNotNull()).alias("sentences"))
              .filter(F.size("sentences") > 0)
              .withColumn("line", F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))))

@@ -18,6 +18,31 @@ def test_licenses_in_texts(spark):
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+def test_wrapped_lines_and_more_licenses(spark):
+    free = "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU"
+    by = "as published by\nthe Free Software Foundation; either version"
+    later = "of the\nLicense, or (at your option) any later version."
+    cases = [
+        ("Released under the MIT\nLicense.", "MIT"),
+        ("A line without a stop\nReleased under the MIT\n  License\nAnother line", "MIT"),
+        ("This work is licensed under the GNU\nGeneral Public License, version 3.", "GPL-3.0"),
+        (f"{free}\nGeneral Public License {by} 2 {later}", "GPL-2.0"),
+        (f"{free}\nGeneral Public License {by} 3 {later}", "GPL-3.0"),
+        (f"{free} Lesser\nGeneral Public License {by} 2.1 {later}", "LGPL-2.1"),
+        (f"{free} Affero\nGeneral Public License {by} 3 {later}", "AGPL-3.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("Released under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("Released under AGPL-3.0.", "AGPL-3.0"), ("Released under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", "MPL-2.0"),
+        ("Licensed under the Mozilla Public License 2.0", "MPL-2.0"), ("Licensed under the ISC License.", "ISC"),
+        (licenses.SENTENCES["isc-grant"], "ISC"), ("It is not licensed under the MIT License.", None),
+        ("Licensed under the MIT License of old.", None), ("Licensed under the GPL v2 and GPL v3.", None),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = licenses.find_licenses(docs).collect()
+    assert [[r.license for r in found if r.doc_id == i] for i in range(len(cases))] == [[n] if n else [] for _, n in cases]
+
+
 def test_every_known_sentence_has_a_cue(spark):
     texts = spark.createDataFrame([(s,) for s in licenses.SENTENCES.values()], "text string")
     parts = {s for rules in licenses.LICENSES.values() for rule in rules for s in rule}
