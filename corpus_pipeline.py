@@ -23,9 +23,11 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies (80% alike); of exactly repeated rows, one."""
-    kept = near_duplicates.group_near_duplicates(docs, percent=80).filter("kept").select(F.col("doc_id").alias("kept_id"))
-    return (docs.join(kept.distinct(), docs.doc_id.eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    # An id can be missing or stand for several texts, so rows are told apart by id and text.
+    key = F.xxhash64("doc_id", "text")
+    groups = near_duplicates.group_near_duplicates(docs.select(key.alias("doc_id"), "text"), percent=80)
+    kept = groups.filter("kept").select(F.col("doc_id").alias("kept_key")).distinct()
+    return docs.join(kept, key == F.col("kept_key"), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -21,6 +21,15 @@ def test_odd_rows_pass_through_all_stages(spark, odd):
     assert pipeline.run(spark, odd).count() > 0
 
 
+def test_near_copies_without_an_id_of_their_own(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(200)) for name in "abc")
+    rows = [(None, first), (None, f"{first} more"), (None, second), (5, f"{second} more"), (5, third), (5, f"{third} more"),
+            (6, f"{first} end"), (7, "alone"), (7, "alone"), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r.text for r in pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(str(text)[:2] for text in kept) == ["", "No", "a0", "al", "b0", "c0"]
+
+
 def test_characters_that_a_cut_splits_go(spark):
     line = "é" * 150
     docs = spark.createDataFrame([(1, "a" + line, 151), (2, "bb" + line + "ü end", 157), (3, "plain", 5)],
