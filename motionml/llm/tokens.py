@@ -2,7 +2,8 @@
 
 The vocabulary is a ``tokenizers`` JSON file. Its merges are run by ``tiktoken``,
 which gives the same ids several times faster; ``tests/llm`` holds both against
-each other.
+each other. Only texts with very long runs of white space, which ``tiktoken`` can't
+split, go to ``tokenizers``.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 PART_CHARS = 1_000_000
 #: A single space between two letters always starts a new word.
 _SAFE_CUT = re.compile(r"[A-Za-z](?= [A-Za-z])")
+#: ``tiktoken`` fails on a run of a million white-space characters.
+LONG_SPACE = 500_000
+_LONG_SPACE = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 
 
 def default_vocabulary() -> str:
@@ -40,6 +44,7 @@ class Encoder:
 
     def __init__(self, path: str):
         import tiktoken
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -60,10 +65,20 @@ class Encoder:
             start = cut.end()
         yield text[start:]
 
+    @functools.cached_property
+    def _tokenizer(self):
+        from tokenizers import Tokenizer
+        return Tokenizer.from_file(self.path)
+
+    def _encode_part(self, part: str) -> list[int]:
+        if len(part) >= LONG_SPACE and _LONG_SPACE.search(part):
+            return self._tokenizer.encode(part, add_special_tokens=False).ids
+        return self._bpe.encode_ordinary(part)
+
     def encode(self, text: str) -> np.ndarray:
         """Ids as unsigned 32-bit integers; a written-out added token becomes its id."""
         pieces = self._split_added.split(text) if self.added else [text]
-        ids = [np.asarray([self.added[p]] if i % 2 else self._bpe.encode_ordinary(part), "<u4")
+        ids = [np.asarray([self.added[p]] if i % 2 else self._encode_part(part), "<u4")
                for i, p in enumerate(pieces) for part in ([p] if i % 2 else self._parts(p))]
         return ids[0] if len(ids) == 1 else np.concatenate(ids)
 

@@ -34,6 +34,11 @@ def test_ids_equal_those_of_the_vocabulary_library(reference, monkeypatch):
     assert encode(text).tolist() == expected(reference, text)
 
 
+def test_a_very_long_run_of_white_space(reference):
+    text = "before it " + " \n" * 550_000 + "after <|endoftext|> it"
+    assert tokens.encoder(tokens.default_vocabulary()).encode(text).tolist() == expected(reference, text)
+
+
 @pytest.mark.parametrize("size", [1, 5, 32, 33, 500, 513, 1000, 1023, 1024, 1025, 5000])
 def test_piece_lengths_cover_the_document(size):
     lengths = list(packing.piece_lengths(size))
