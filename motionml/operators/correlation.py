@@ -3,9 +3,9 @@
 Correlation (``correlation_matrix``)
     Pairwise-complete Pearson r for every pair of columns: each pair uses the
     rows where both cells are present. One pass over the data: every partition
-    turns its Arrow batches into numpy matrices and takes the moments of all
-    pairs with matrix products. Partial results, one array per column and task,
-    are merged in two steps; rows never leave a task.
+    turns its Arrow batches into numpy matrices and sums up the products of all
+    pairs, and what rows with gaps take from each pair. These sums, mostly one
+    number for each pair and task, are added up in two steps; rows never leave a task.
 
 Pruning (``greedy_groups``, ``CorrelationPruner``)
     Columns are visited in table order. A column's partners are the later
@@ -31,105 +31,139 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionml.functions.columns import literal_array, select_named
-from motionml.session import ship_package
+from motionml.functions.columns import ident, literal_array, select_named
+from motionml.session import ensure_checkpoint_dir, ship_package
 
-PARTIAL_SCHEMA = "i int, moments binary"
+SUMS_SCHEMA = "i int, n double, total double, products binary, places binary, gaps binary"
 MOMENT_SCHEMA = "i int, j int, n double, vx double, vy double, cxy double"
 # Sums of squares this small beside the squares they come from are rounding errors.
 ROUNDING = 1e-12
 # So many tasks' partial results are merged by one task before the last merge.
 MERGED_TASKS = 64
+# Rows that show about where each column's values lie.
+ORIGIN_ROWS = 100
 
 
-def _moments(n_cols: int):
-    """mapInPandas body: one partition's moments, one row per column with those of
-    its pairs with all later columns: count, both origins, means relative to them,
-    sums of squared deviations and of their products."""
+class _Sums:
+    """One column's sums, alone and with itself and each later column.
+
+    ``pairs`` has a row of products and, for the rows of the table where one of both cells is
+    missing, how often both are, and the sums and squared sums of either column's cells. Those
+    five rows are mostly zeros and are stored for the columns that need them only.
+    """
+
+    def __init__(self, n: float, total: float, pairs: np.ndarray):
+        self.n, self.total, self.pairs = n, total, pairs
+
+    def pack(self, i: int) -> tuple:
+        products, gaps = self.pairs[0], self.pairs[1:]
+        places = np.flatnonzero(gaps.any(axis=0)).astype(np.int32)
+        return i, self.n, self.total, products.tobytes(), places.tobytes(), gaps[:, places].tobytes()
+
+    @classmethod
+    def unpack(cls, n: float, total: float, products: bytes, places: bytes, gaps: bytes) -> _Sums:
+        products, places = np.frombuffer(products), np.frombuffer(places, np.int32)
+        pairs = np.zeros((6, len(products)))
+        pairs[0], pairs[1:, places] = products, np.frombuffer(gaps).reshape(5, -1)
+        return cls(n, total, pairs)
+
+    def add(self, other: _Sums) -> None:
+        self.n, self.total = self.n + other.n, self.total + other.total
+        self.pairs += other.pairs
+
+
+def _partition_sums(origin: np.ndarray):
+    """mapInPandas body: one partition's sums, one row for each column. Values are taken
+    relative to ``origin``, so that a large mean costs no digits."""
+    n_cols = len(origin)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Values are taken relative to each column's first one, so that a large mean costs no digits.
-        origin = np.full(n_cols, np.nan)
-        n_full, s_full, q_full = 0.0, np.zeros(n_cols), np.zeros(n_cols)
-        gram, n_pair, s_pair, q_pair = (np.zeros((n_cols, n_cols)) for _ in range(4))
+        n, total = 0, np.zeros(n_cols)
+        products, missing, moved, squares = (np.zeros((n_cols, n_cols)) for _ in range(4))
         for batch in batches:
-            if batch.empty:
-                continue
-            x = batch.to_numpy(dtype=np.float64, na_value=np.nan)
-            present = ~np.isnan(x)
-            origin = np.where(np.isnan(origin), x[present.argmax(axis=0), np.arange(n_cols)], origin)
-            x = x - origin
-            complete = present.all(axis=1)
-            full = x[complete]
-            n_full += full.shape[0]
-            s_full += full.sum(axis=0)
-            q_full += np.square(full).sum(axis=0)
-            gram += full.T @ full
-            if not complete.all():
-                mask = present[~complete].astype(np.float64)
-                part = np.where(present[~complete], x[~complete], 0.0)
-                gram += part.T @ part
-                n_pair += mask.T @ mask
-                s_pair += part.T @ mask
-                q_pair += np.square(part).T @ mask
-        origin = np.nan_to_num(origin)
-        rows = []
-        for i in range(n_cols - 1):
-            later = slice(i + 1, n_cols)
-            n = n_full + n_pair[i, later]
-            known = np.maximum(n, 1)
-            sx, sy = s_full[i] + s_pair[i, later], s_full[later] + s_pair[later, i]
-            qx, qy = q_full[i] + q_pair[i, later], q_full[later] + q_pair[later, i]
-            vx, vy = qx - sx * sx / known, qy - sy * sy / known
-            rows.append((i, np.stack([
-                n, np.full_like(n, origin[i]), origin[later], sx / known, sy / known, np.where(vx > ROUNDING * qx, vx, 0),
-                np.where(vy > ROUNDING * qy, vy, 0), gram[i, later] - sx * sy / known]).tobytes()))
-        yield pd.DataFrame(rows, columns=["i", "moments"])
+            x = batch.to_numpy(dtype=np.float64, na_value=np.nan) - origin
+            absent = np.isnan(x)
+            x[absent] = 0
+            n += len(x)
+            total += x.sum(axis=0)
+            products += x.T @ x
+            gaps = absent.any(axis=1)
+            if gaps.any():
+                x, absent = x[gaps], absent[gaps].astype(np.float64)
+                missing += absent.T @ absent
+                moved += x.T @ absent
+                squares += np.square(x).T @ absent
+        yield _rows({i: _Sums(n, total[i], np.stack([
+            products[i, i:], missing[i, i:], moved[i, i:], moved[i:, i], squares[i, i:], squares[i:, i]]))
+            for i in range(n_cols)})
 
     return run
 
 
-def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The moments of two sets of rows together. Means stay apart from their origins,
-    whose difference is exact."""
-    empty = a[0] == 0
-    a, b = np.where(empty, b, a), np.where(empty, 0, b)
-    n = a[0] + b[0]
-    share = b[0] / np.maximum(n, 1)
-    dx, dy, weight = b[1] - a[1] + (b[3] - a[3]), b[2] - a[2] + (b[4] - a[4]), a[0] * share
-    return np.stack([n, a[1], a[2], a[3] + dx * share, a[4] + dy * share, a[5] + b[5] + dx * dx * weight,
-                     a[6] + b[6] + dy * dy * weight, a[7] + b[7] + dx * dy * weight])
+def _rows(sums: dict[int, _Sums]) -> pd.DataFrame:
+    return pd.DataFrame([s.pack(i) for i, s in sums.items()],
+                        columns=["i", "n", "total", "products", "places", "gaps"])
 
 
-def _merge(batches: Iterator[pd.DataFrame]) -> dict[int, np.ndarray]:
-    """Moments by column; only one array for each column is held."""
-    merged: dict[int, np.ndarray] = {}
+def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add up the sums of each column; only one set for each is held."""
+    merged: dict[int, _Sums] = {}
     for batch in batches:
-        for i, moments in zip(batch["i"], batch["moments"]):
-            moments = np.frombuffer(moments).reshape(8, -1)
-            merged[i] = _joined(merged[i], moments) if i in merged else moments
-    return merged
+        for i, *values in batch.itertuples(index=False):
+            sums = _Sums.unpack(*values)
+            if i in merged:
+                merged[i].add(sums)
+            else:
+                merged[i] = sums
+    yield _rows(merged)
 
 
-def _merge_some(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    yield pd.DataFrame([(i, m.tobytes()) for i, m in _merge(batches).items()], columns=["i", "moments"])
+def _pair_moments(total: np.ndarray, square: np.ndarray, missing: np.ndarray):
+    """mapInPandas body: moments of a column's pairs, given each column's sum, squared sum and gaps."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i, *values in batch.itertuples(index=False):
+                sums, j = _Sums.unpack(*values), np.arange(i + 1, len(total))
+                products, both, x_moved, y_moved, x_squares, y_squares = sums.pairs[:, 1:]
+                n = sums.n - missing[i] - missing[j] + both
+                known = np.maximum(n, 1)
+                sx, sy = total[i] - x_moved, total[j] - y_moved
+                vx, vy = square[i] - x_squares - sx * sx / known, square[j] - y_squares - sy * sy / known
+                yield pd.DataFrame({"i": i, "j": j, "n": n, "vx": np.where(vx > ROUNDING * square[i], vx, 0),
+                                    "vy": np.where(vy > ROUNDING * square[j], vy, 0),
+                                    "cxy": products - sx * sy / known})
+    return run
 
 
-def _merge_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for i, (n, *_, vx, vy, cxy) in _merge(batches).items():
-        yield pd.DataFrame({"i": i, "j": np.arange(i + 1, i + 1 + len(n)), "n": n,
-                            "vx": vx, "vy": vy, "cxy": cxy})
+def _origins(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """A value amid each column's first ones; 0 for a column without any."""
+    first = np.array([list(row) for row in select_named(df, columns).limit(ORIGIN_ROWS).collect()],
+                     np.float64).reshape(-1, len(columns))
+    unseen = np.flatnonzero(np.isnan(first).all(axis=0))
+    if len(first) == ORIGIN_ROWS and len(unseen):
+        found = df.agg(*[F.first(F.col(ident(columns[i])), ignorenulls=True) for i in unseen]).first()
+        first[0, unseen] = np.array(list(found), np.float64)
+    return np.nan_to_num([np.median(c[~np.isnan(c)]) if (~np.isnan(c)).any() else 0.0 for c in first.T])
 
 
 def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Moments ``(i, j, n, vx, vy, cxy)`` of every pair i < j (0-based positions
     in ``columns``) over rows where both cells are present: their count, sums
     of squared deviations and of their products."""
-    ship_package(df.sparkSession)
-    partials = select_named(df, columns).mapInPandas(_moments(len(columns)), PARTIAL_SCHEMA)
+    spark = df.sparkSession
+    ship_package(spark)
+    ensure_checkpoint_dir(spark)
+    partials = select_named(df, columns).mapInPandas(_partition_sums(_origins(df, columns)), SUMS_SCHEMA)
     some = (partials.withColumn("tasks", F.floor(F.spark_partition_id() / MERGED_TASKS)).repartition("i", "tasks")
-            .select("i", "moments").mapInPandas(_merge_some, PARTIAL_SCHEMA))
-    return some.repartition("i").mapInPandas(_merge_all, MOMENT_SCHEMA)
+            .drop("tasks").mapInPandas(_merge, SUMS_SCHEMA))
+    # One row for each column; all pairs need each column's own sums.
+    sums = some.repartition("i").mapInPandas(_merge, SUMS_SCHEMA).checkpoint()
+    own = np.zeros((3, len(columns)))
+    for row in sums.select("i", "total", F.substring("products", 1, 8).alias("square"), F.substring("places", 1, 4)
+                           .alias("place"), "gaps").collect():
+        gaps = np.frombuffer(row.gaps)
+        own[:, row.i] = (row.total, np.frombuffer(row.square)[0], gaps[0] if row.place == bytes(4) else 0)
+    return sums.mapInPandas(_pair_moments(*own), MOMENT_SCHEMA)
 
 
 def _pearson() -> F.Column:

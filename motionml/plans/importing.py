@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from motionml.functions.columns import feature_columns
 from motionml.operators import classifier as clf
 from motionml.operators.importer import PREPARED_SCHEMA, import_files, import_lines
+from motionml.plans.storage import merge_into
 from motionml.session import ensure_checkpoint_dir, fresh_dir
 from motionml.sources.catalog import CatalogEntry, csv_columns, split_catalog
 from motionml.sources.csvfiles import file_hashes, raw_file_hashes, read_csv_lines
@@ -38,11 +39,12 @@ def import_into(store: TableStore, lines: DataFrame, catalog: list[CatalogEntry]
     features, _ = split_catalog(catalog)
     result = import_files(lines, catalog, hashes=hashes)
     store.overwrite(FILES, result.files)
-    store.overwrite(PREPARED, result.rows, meta={"features": features})
-    written = store.read(PREPARED).count()
+    counted = Observation()
+    rows = result.rows.observe(counted, F.count("*").alias("n"))
+    store.overwrite(PREPARED, rows, meta={"features": features})
     rejected = store.read(FILES).where(F.col("status") == "rejected").count()
-    log.info("imported %d rows; %d files rejected", written, rejected)
-    return written
+    log.info("imported %d rows; %d files rejected", counted.get["n"], rejected)
+    return counted.get["n"]
 
 
 def known_files(store: TableStore, table: str = PREPARED) -> DataFrame | None:
@@ -117,11 +119,6 @@ def import_in_batches(store: TableStore, lines: DataFrame, catalog: list[Catalog
     return done
 
 
-def merge_by_id(stored: DataFrame, incoming: DataFrame, key: str = "_id") -> DataFrame:
-    """Stored rows whose key no incoming row has, plus every incoming row."""
-    return stored.join(incoming.select(key).distinct(), key, "left_anti").unionByName(incoming)
-
-
 def empty_prepared(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], PREPARED_SCHEMA)
 
@@ -179,7 +176,8 @@ def import_upsert(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, fresh_dir(spark, "import_upsert"))
     store.overwrite(FILES, result.files)
     store.overwrite(INCOMING, clf.align_features(result.rows, features, stored_features))
-    store.overwrite(PREPARED, merge_by_id(stored, store.read(INCOMING)), meta={"features": stored_features})
+    store.overwrite(PREPARED, stored, meta={"features": stored_features})
+    merge_into(store, PREPARED, store.read(INCOMING))
     return store.read(PREPARED)
 
 

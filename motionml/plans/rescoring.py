@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionml.operators import classifier as clf
 from motionml.operators.importer import import_files
 from motionml.plans import importing, training
+from motionml.plans.storage import merge_into
 from motionml.session import ensure_checkpoint_dir, fresh_dir
 from motionml.sources.catalog import csv_columns, split_catalog
 from motionml.sources.connectors import append_rows
@@ -66,15 +67,16 @@ def compare_results(old: DataFrame, new: DataFrame) -> DataFrame:
                  F.count_if(label == before).alias("n_old_right"), F.count_if(label == after).alias("n_new_right")))
 
 
-def score_into(store: TableStore, incoming: DataFrame, names: list[str], model, stored: DataFrame) -> int:
-    """Score prepared rows and store them merged into the ``stored`` results, whose rows of
-    the same ``_id`` they replace. Returns the number of rows scored."""
+def score_into(store: TableStore, incoming: DataFrame, names: list[str], model) -> int:
+    """Score prepared rows and merge them into the stored results, whose rows of the same
+    ``_id`` they replace. Returns the number of rows scored."""
     aligned = clf.align_features(incoming, names, model.features)
     scored = clf.score(model.model, aligned, [*training.KEYS, clf.LABEL]).withColumn("scored_at", F.current_timestamp())
-    store.overwrite(NEW_RESULTS, scored)
-    new = store.read(NEW_RESULTS)
-    store.overwrite(RESULTS, importing.merge_by_id(stored, new))
-    return new.count()
+    counted = Observation()
+    store.overwrite(NEW_RESULTS, scored.observe(counted, F.count("*").alias("n")))
+    if counted.get["n"]:
+        merge_into(store, RESULTS, store.read(NEW_RESULTS))
+    return counted.get["n"]
 
 
 # ---------------------------------------------------------------- jobs
@@ -107,8 +109,8 @@ def score_drops_job(spark: SparkSession, folder: str) -> DataFrame:
     result = import_files(read_table(spark, folder, "csv_lines"), catalog)
     store = TableStore(spark, fresh_dir(spark, "score_drops"))
     store.overwrite(importing.FILES, result.files)
-    scored = score_into(store, result.rows, split_catalog(catalog)[0], training.stored_model(spark, folder),
-                        read_table(spark, folder, "scored_rows"))
+    store.overwrite(RESULTS, read_table(spark, folder, "scored_rows"))
+    scored = score_into(store, result.rows, split_catalog(catalog)[0], training.stored_model(spark, folder))
     log.info("scored %d rows", scored)
     return store.read(RESULTS)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from motionml.functions.columns import literal_array
@@ -28,10 +28,11 @@ STAGES = ("import", "train", "predict", "evaluate")
 def predict_into(store: TableStore, stored_model, rows: DataFrame, names: list[str]) -> tuple[int, int]:
     """Score every row without a null feature and store the scored table.
     Returns (rows written, rows left out for a null feature)."""
-    scored = training.score_rows(stored_model, rows, names)
-    store.overwrite(SCORED, scored)
-    written = store.read(SCORED).count()
-    left_out = rows.count() - written
+    counted = Observation()
+    rows = rows.observe(counted, F.count("*").alias("n"), F.count_if(clf.has_null_feature()).alias("left_out"))
+    store.overwrite(SCORED, training.score_rows(stored_model, rows, names))
+    left_out = counted.get["left_out"]
+    written = counted.get["n"] - left_out
     log.info("scored %d rows; %d rows left out for a null feature", written, left_out)
     return written, left_out
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,24 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str = "_id", order: str
     return kept.unionByName(winners)
 
 
+def merge_into(store: TableStore, name: str, rows: DataFrame, incoming: DataFrame | None = None,
+               key: str = "_id") -> list[str]:
+    """Merge ``rows`` into a stored table: each replaces all stored rows with its key.
+
+    Only the parts that hold such a key are written anew (with the new rows), in one
+    commit; their names are returned. ``incoming`` may give the keys of ``rows`` from a
+    cheaper source.
+    """
+    latest = store.latest(name)
+    keys = (rows if incoming is None else incoming).select(key).distinct()
+    part = F.regexp_extract("_metadata.file_path", "/(part-[0-9a-f]+)/[^/]*$", 1).alias("part")
+    held = store.read(name, latest).select(key, part).join(keys, key, "left_semi").select("part").distinct()
+    touched = [r.part for r in held.collect()]
+    stored = store.read(name, replace(latest, parts=touched)).join(keys, key, "left_anti")
+    store.replace_parts(name, latest, touched, stored.unionByName(rows).to(latest.schema))
+    return touched
+
+
 def _store(spark: SparkSession, label: str, fmt: str = "parquet") -> TableStore:
     return TableStore(spark, fresh_dir(spark, label), fmt)
 
@@ -67,8 +87,8 @@ def table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge score_updates into scored_rows by _id, latest incoming row winning."""
     store = _store(spark, "table_upsert")
     store.overwrite(RESULTS, read_table(spark, folder, "scored_rows"))
-    merged = upsert(store.read(RESULTS), read_table(spark, folder, "score_updates"))
-    store.overwrite(RESULTS, merged)
+    incoming = read_table(spark, folder, "score_updates")
+    merge_into(store, RESULTS, latest_per_key(incoming), incoming)
     return store.read(RESULTS)
 
 

@@ -231,8 +231,14 @@ class TableStore:
         rows = self.read(name)
         if partitions:
             rows = rows.repartition(partitions)
+        return self.replace_parts(name, previous, previous.parts, rows)
+
+    def replace_parts(self, name: str, latest: Commit, parts: Collection[str], rows: DataFrame) -> Commit:
+        """Put ``rows`` in the place of some parts of the ``latest`` version; the
+        others stay as they are. Another write since then is an error."""
         part = self._write_part(name, rows)
-        return self._commit(name, [part], previous.schema, dict(previous.meta), previous)
+        kept = [p for p in latest.parts if p not in parts]
+        return self._commit(name, kept + [part], latest.schema, dict(latest.meta), latest)
 
     def append_with(self, name: str, df: DataFrame, sidecars: dict[str, DataFrame],
                     meta: dict | None = None, replace: bool = False) -> Commit:

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from motionml.functions.metrics import accuracy_percent
 from motionml.operators import classifier as clf
 from motionml.plans.importing import import_arrivals
-from motionml.plans.storage import upsert
+from motionml.plans.storage import latest_per_key, merge_into, upsert
 from motionml.sources.catalog import CatalogEntry
 from motionml.sources.csvfiles import number_lines
 from motionml.sources.store import TableStore
@@ -103,14 +103,15 @@ def merged_results(base: DataFrame, store: TableStore) -> DataFrame:
 
 
 def compact_results(base_name: str, store: TableStore) -> None:
-    """Fold the update log into the base table: store the merged table as the new
-    base, then take the folded updates out of the log. Updates that arrive
+    """Fold the update log into the base table: merge it into the base's parts that it
+    changes, then take the folded updates out of the log. Updates that arrive
     meanwhile stay in it. Applying an update twice gives the same rows, so
     stopping between the two commits loses nothing."""
     log = store.latest(UPDATES)
     if log is None:
         return
-    store.overwrite(base_name, upsert(store.read(base_name), store.read(UPDATES, log)))
+    updates = store.read(UPDATES, log)
+    merge_into(store, base_name, latest_per_key(updates), updates)
     store.remove_parts(UPDATES, log.parts)
 
 

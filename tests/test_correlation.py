@@ -83,3 +83,25 @@ def test_pruning_stores_the_reduced_table(spark):
     kept = prune_into(store, df, ["a", "b", "c"]).collect()
     assert [(r["name"], r["kept"]) for r in kept] == [("a", False), ("b", True), ("c", True)]
     assert sorted(store.read(REDUCED).collect()) == sorted(df.drop("a").collect())
+
+
+def test_partial_sums_hold_one_number_a_pair_where_no_cell_is_missing():
+    size, rng = 200, np.random.default_rng(5)
+    whole = rng.normal(size=(300, size))
+    gaps = whole.copy()
+    gaps[7, 3] = np.nan
+
+    def n_bytes(table):
+        sums = next(corr._partition_sums(np.zeros(size))(iter([pd.DataFrame(table)])))
+        return sum(len(v) for column in ("products", "places", "gaps") for v in sums[column])
+    assert n_bytes(whole) == 8 * size * (size + 1) / 2
+    assert n_bytes(gaps) < 1.1 * n_bytes(whole)
+
+
+def test_columns_that_are_empty_or_start_late(spark):
+    late = [None] * 150 + [1e9 + i % 7 for i in range(50)]
+    df = spark.createDataFrame([(v, float(i % 7), None) for i, v in enumerate(late)], "a double, b double, c double")
+    got = {(r["col_a"], r["col_b"]): r["r"] for r in corr.correlation_matrix(df, ["a", "b", "c"]).collect()}
+    want = np.corrcoef([v - 1e9 for v in late[150:]], [i % 7 for i in range(150, 200)])[0, 1]
+    assert got == {("a", "b"): pytest.approx(want, abs=1e-9), ("a", "c"): None, ("b", "c"): None}
+    assert corr.correlation_matrix(df.where("b < 0"), ["a", "b"]).first()["r"] is None

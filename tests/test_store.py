@@ -5,7 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from motionml.plans.storage import latest_per_key, upsert
+from motionml.plans.storage import latest_per_key, merge_into, upsert
 from motionml.session import fresh_dir
 from motionml.sources.store import MissingTableError, TableStore
 
@@ -71,6 +71,35 @@ def test_latest_incoming_row_wins_and_ties_fail(spark):
         latest_per_key(tied, order="at").collect()
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "json"])
+def test_a_merge_writes_only_the_parts_that_it_changes(spark, fmt):
+    store = TableStore(spark, fresh_dir(spark, "t"), fmt)
+    for i in range(10):
+        store.append("t", rows(spark, [(f"k{i}", i, [0.5], T0), (f"k{i}", i, [0.5], T0), (f"other{i}", 0, None, T0)]),
+                     meta={"known": 1})
+    before, stored = store.latest("t"), store.read("t")
+    incoming = rows(spark, [("k4", 40, None, T0), ("new", 41, [1.0], T0)])
+    want = sorted(map(tuple, upsert(stored, incoming, order="at").collect()), key=repr)
+    assert merge_into(store, "t", incoming) == [before.parts[4]]
+    after = store.latest("t")
+    assert after.parts[:-1] == before.parts[:4] + before.parts[5:]
+    assert after.meta["known"] == 1 and after.schema == before.schema
+    assert sorted(map(tuple, store.read("t").collect()), key=repr) == want and len(want) == 30
+    assert merge_into(store, "t", incoming) == [after.parts[-1]]  # again: nothing changes
+    assert sorted(map(tuple, store.read("t").collect()), key=repr) == want
+    assert merge_into(store, "t", rows(spark, [("fresh", 1, None, T0)])) == []
+
+
+def test_a_merge_notices_another_writer(spark, monkeypatch):
+    store = TableStore(spark, fresh_dir(spark, "t"))
+    store.overwrite("t", rows(spark, [("k1", 1, None, T0)]))
+    old = store.latest("t")
+    store.append("t", rows(spark, [("k2", 2, None, T0)]))
+    monkeypatch.setattr(store, "latest", lambda name: old)
+    with pytest.raises(FileExistsError):
+        merge_into(store, "t", rows(spark, [("k2", 3, None, T0)]))
+
+
 def test_compaction_keeps_rows_and_metadata(spark):
     store = TableStore(spark, fresh_dir(spark, "t"))
     for i in range(4):
