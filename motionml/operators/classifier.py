@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from motionml.functions.columns import ColumnError, double_array, ident, literal_array
 from motionml.functions.splits import split_side
+from motionml.session import fresh_dir
 
 # Settings of the kept model: at most 30 iterations, L2 penalty weight 0.1,
 # binary threshold 0.55, probabilities in a column named "probability".
@@ -156,9 +157,23 @@ class HoldoutResult:
         return None if self.n_test == 0 else self.n_right / self.n_test
 
 
-def fit_with_holdout(rows: DataFrame, label: str = LABEL, key: str = "_id",
-                     settings: dict | None = None, learner: Estimator | None = None) -> HoldoutResult:
-    """Hash split of the usable rows, fit on the train side, accuracy on the test side.
+def store_vectors(rows: DataFrame, label: str = LABEL, key: str = "_id", **extra: Column) -> DataFrame:
+    """The usable rows as training vectors with their side of the hash split, stored once.
+
+    Every count, fit and test then reads this narrow table, never the wide one again.
+    ``extra`` columns are stored beside them.
+    """
+    spark = rows.sparkSession
+    named = usable(rows.withColumns({"split": split_side(key), **extra}), label)
+    data = training_frame(named, label, extra=["split", *extra])
+    path = fresh_dir(spark, "training-vectors")
+    data.write.parquet(path)
+    return spark.read.schema(data.schema).parquet(path)
+
+
+def fit_and_test(vectors: DataFrame, label: str = LABEL, settings: dict | None = None,
+                 learner: Estimator | None = None) -> HoldoutResult:
+    """Fit on the train side of :func:`store_vectors`, accuracy on its test side.
 
     ``learner`` may be any classifier, used with its own settings; by default
     logistic regression is fitted with ``settings``.
@@ -168,17 +183,18 @@ def fit_with_holdout(rows: DataFrame, label: str = LABEL, key: str = "_id",
         learner = lr.copy({lr.getParam(k): v for k, v in (settings or KEPT_SETTINGS).items()})
     else:
         learner = learner.copy({learner.featuresCol: VECTOR, learner.labelCol: label})
-    data = training_frame(usable(rows, label).select(split_side(key).alias("split"), "features", label),
-                          label, extra=["split"])
-    train = data.where(F.col("split") == "train").drop("split")
-    n_train = train.count()
-    _require_rows(n_train)
-    model = learner.fit(train)
-    counts = (model.transform(data.where(F.col("split") == "test"))
-              .agg(F.count(F.lit(1)).alias("n_test"),
-                   F.count_if(F.col("prediction") == F.col(label)).alias("n_right"))
-              .collect()[0])
-    return HoldoutResult(model, int(n_train), int(counts["n_test"]), int(counts["n_right"]))
+    sizes = dict(vectors.groupBy("split").count().collect())
+    _require_rows(sizes.get("train", 0))
+    model = learner.fit(vectors.where(F.col("split") == "train").select(VECTOR, label))
+    right = (model.transform(vectors.where(F.col("split") == "test"))
+             .agg(F.count_if(F.col("prediction") == F.col(label))).first()[0])
+    return HoldoutResult(model, sizes["train"], sizes.get("test", 0), right)
+
+
+def fit_with_holdout(rows: DataFrame, label: str = LABEL, key: str = "_id",
+                     settings: dict | None = None, learner: Estimator | None = None) -> HoldoutResult:
+    """Hash split of the usable rows, fit on the train side, accuracy on the test side."""
+    return fit_and_test(store_vectors(rows, label, key), label, settings, learner)
 
 
 def gate_passes(accuracy: float | None, threshold: float = GATE_THRESHOLD) -> bool:

@@ -10,10 +10,10 @@ from multiprocessing.pool import ThreadPool
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionml.functions.splits import hash_bucket, split_side
+from motionml.functions.splits import hash_bucket
 from motionml.operators import classifier as clf
 from motionml.plans.training import FEATURE_TYPE, model_store, packed_readings
 from motionml.session import ensure_checkpoint_dir
@@ -46,7 +46,8 @@ def choose_learner(rows: DataFrame, names: list[str], learners: dict[str, Estima
     does, an earlier stored model stays.
     """
     spark = rows.sparkSession
-    results = {name: clf.fit_with_holdout(rows, learner=learner) for name, learner in learners.items()}
+    vectors = clf.store_vectors(rows)
+    results = {name: clf.fit_and_test(vectors, learner=learner) for name, learner in learners.items()}
     passed = [name for name, result in results.items() if clf.gate_passes(result.accuracy)]
     chosen = max(passed, key=lambda name: results[name].accuracy, default=None)
     if chosen:
@@ -58,37 +59,33 @@ def choose_learner(rows: DataFrame, names: list[str], learners: dict[str, Estima
         "learner string, n_test bigint, accuracy double, passed boolean, chosen boolean")
 
 
-def cross_validate(train: DataFrame, fold: Column, folds: int, settings: list[dict]) -> tuple[int, list[int]]:
-    """Training rows, and how many of them each setting predicts right when fitted on the other folds."""
-    data = clf.training_frame(clf.usable(train).withColumn("fold", fold), extra=["fold"]).persist()
-    try:
-        sizes = dict(data.groupBy("fold").count().collect())
-        if not sizes:
-            raise clf.NoTrainingRows("no training row has a label and no null feature; nothing to fit")
-
-        def right(task: tuple[int, int]) -> int:
-            setting, held = settings[task[0]], task[1]
-            if len(sizes) == 1:  # no other fold to fit on
-                return 0
-            model = clf.logistic_regression(base=setting).fit(data.where(F.col("fold") != held).drop("fold"))
-            tested = model.transform(data.where(F.col("fold") == held))
-            return tested.agg(F.count_if(F.col("prediction") == F.col(clf.LABEL))).first()[0]
-
-        tasks = [(i, held) for i, held in product(range(len(settings)), range(folds)) if held in sizes]
-        counts = _at_once(train.sparkSession, right, tasks)
-    finally:
-        data.unpersist()
+def cross_validate(train: DataFrame, settings: list[dict]) -> tuple[int, list[int]]:
+    """Training vectors with a ``fold``: how many there are, and how many of them each setting
+    predicts right when fitted on the other folds."""
+    sizes = dict(train.groupBy("fold").count().collect())
+    if not sizes:
+        raise clf.NoTrainingRows("no training row has a label and no null feature; nothing to fit")
+
+    def right(task: tuple[int, int]) -> int:
+        setting, held = settings[task[0]], task[1]
+        if len(sizes) == 1:  # no other fold to fit on
+            return 0
+        model = clf.logistic_regression(base=setting).fit(train.where(F.col("fold") != held).drop("fold"))
+        tested = model.transform(train.where(F.col("fold") == held))
+        return tested.agg(F.count_if(F.col("prediction") == F.col(clf.LABEL))).first()[0]
+
+    tasks = list(product(range(len(settings)), sizes))
+    counts = _at_once(train.sparkSession, right, tasks)
     return sum(sizes.values()), [sum(n for (i, _), n in zip(tasks, counts) if i == s) for s in range(len(settings))]
 
 
 def tune(rows: DataFrame, names: list[str], settings: list[dict], store: ModelStore) -> DataFrame:
     """Choose ``regParam`` and ``maxIter`` by cross-validation on the training rows, refit on
     all of them and test once; the model is stored when it passes the gate."""
-    fold = hash_bucket("_id", "fold", TUNING_FOLDS)
-    train = rows.where(split_side("_id") == "train")
-    n_train, right = cross_validate(train, fold, TUNING_FOLDS, settings)
+    vectors = clf.store_vectors(rows, fold=hash_bucket("_id", "fold", TUNING_FOLDS))
+    n_train, right = cross_validate(vectors.where(F.col("split") == "train").drop("split"), settings)
     best = max(range(len(settings)), key=lambda i: (right[i], settings[i]["regParam"], -settings[i]["maxIter"]))
-    result = clf.fit_with_holdout(rows, settings=settings[best])
+    result = clf.fit_and_test(vectors, settings=settings[best])
     if clf.gate_passes(result.accuracy):
         _save(store, TUNED_MODEL, result, names)
     return rows.sparkSession.createDataFrame(

@@ -117,17 +117,18 @@ def verify_lines(lines: DataFrame, stored_model, label: str = "activity") -> Dat
     line_ok = ((F.size("cells") == len(names) + 1) & (F.col("label_at") > 0) & numbers_ok
                & ((F.col("label_cell") == "") | (F.col("label_cell").rlike(csvfiles.WHOLE_RE)
                                                  & F.col("label_cell").try_cast("int").isNotNull())))
-    checked = data.withColumn("ok", line_ok)
-    good_files = checked.groupBy("path").agg(F.bool_and("ok").alias("file_ok")).where("file_ok")
-    rows = (checked.join(good_files, "path", "left_semi")
-            .where(F.col("label_cell") != "")
-            .select(F.col("values").cast("array<float>").cast("array<double>").alias("features"),
-                    F.col("label_cell").try_cast("int").alias(label)))
-    scored = clf.score(stored_model.model, rows, [label])
-    counts = scored.agg(F.count(F.lit(1)).alias("n_rows"),
-                        F.count_if(F.col("prediction") == F.col(label).cast("double")).alias("n_right"))
-    return counts.select("n_rows", "n_right",
-                         F.try_divide(F.col("n_right").cast("double"), F.col("n_rows").cast("double")).alias("accuracy"))
+    # Every line is scored in the pass that parses it (a line that can't be, as zeros), and only
+    # then are the totals of files with a bad line left out.
+    ok, given = F.coalesce(line_ok, F.lit(False)), F.col("label_cell") != ""
+    zeros = F.array_repeat(F.lit(0.0), len(names))
+    rows = data.select("path", ok.alias("ok"), F.when(given, F.col("label_cell").try_cast("int")).alias(label),
+                       F.when(ok, F.col("values").try_cast("array<float>").cast("array<double>")).otherwise(zeros)
+                       .alias("features"))
+    files = (clf.score(stored_model.model, rows, ["path", "ok", label]).groupBy("path")
+             .agg(F.count_if(~F.col("ok")).alias("n_bad"), F.count(label).alias("n_rows"),
+                  F.count_if(F.col("prediction") == F.col(label).cast("double")).alias("n_right")))
+    counts = files.where("n_bad = 0").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("n_rows", "n_right")])
+    return counts.withColumn("accuracy", F.try_divide(F.col("n_right").cast("double"), F.col("n_rows").cast("double")))
 
 
 def verify_model_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionml.functions.columns import ident
 from motionml.session import fresh_dir
 from motionml.sources.folder import read_table
 from motionml.sources.store import TableStore
@@ -60,7 +61,8 @@ def merge_into(store: TableStore, name: str, rows: DataFrame, incoming: DataFram
     held = store.read(name, latest).select(key, part).join(keys, key, "left_semi").select("part").distinct()
     touched = [r.part for r in held.collect()]
     stored = store.read(name, replace(latest, parts=touched)).join(keys, key, "left_anti")
-    store.replace_parts(name, latest, touched, stored.unionByName(rows).to(latest.schema))
+    rows = rows.select(*[F.col(ident(column)).cast(kind).alias(column) for column, kind in stored.dtypes])
+    store.replace_parts(name, latest, touched, stored.unionByName(rows))
     return touched
 
 

@@ -10,11 +10,11 @@ Everything here is a DataFrame program that scales with the number of lines:
 * per-file facts (header check, validity, size) are partial aggregations, so a
   huge file never sits in one task;
 * the position of a line among its file's data lines comes from a small table of
-  runs of consecutive line numbers, one row per block of a file, so the lines
+  bitmaps of line numbers, one row per block of a file, so the lines
   themselves are not shuffled for it and a huge file never sits in one task;
 * the MD5 of a file's bytes is the only inherently sequential step: lines are
   hash-partitioned by path, sorted, and streamed through an incremental MD5 in
-  a Pandas iterator, holding one batch at a time, never a whole file.
+  an Arrow iterator, holding one batch at a time, never a whole file.
 """
 
 from __future__ import annotations
@@ -22,7 +22,10 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +40,10 @@ WHOLE_RE = r"^[+-]?[0-9]+$"
 QUOTED_CELL_RE = r',((?:"[^"]*+(?:"|$)|[^",]++)*+)'
 # Anything that a plain number cell doesn't hold.
 UNUSUAL_RE = r"[^0-9eE+\-.,]"
-BLOCK_LINES = 1 << 14
+# Two bits for each cell, and a sign that stays free.
+CELLS_PER_LONG = 31
+# Line numbers in one bitmap; Spark's bitmaps hold no more.
+BLOCK_LINES = 1 << 15
 
 
 def prepared_lines(lines: DataFrame) -> DataFrame:
@@ -127,26 +133,30 @@ def label_value(cells: Column, n_features: int) -> Column:
 
 # ---------------------------------------------------------------- file facts
 
-def _md5_stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Incremental MD5 and byte count per path over rows sorted by (path, line_no)."""
-    out_path, out_len, out_md5 = [], [], []
-    current, digest, size = None, None, 0
+def _md5_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Incremental MD5 and byte count per path over rows sorted by (path, line_no).
+
+    A batch's lines lie one after the other in memory, so each file takes one update for each batch.
+    """
+    done, current, digest, size = [], None, None, 0
+    nothing, newline = (pa.scalar(b, pa.large_binary()) for b in (b"", b"\n"))
     for batch in batches:
-        for path, text in zip(batch["path"], batch["text"]):
+        lines = pc.binary_join_element_wise(batch.column(1).cast(pa.large_binary()), nothing, newline)
+        offsets = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset:]
+        data, start = memoryview(lines.buffers()[2] or b""), 0
+        files = pc.run_end_encode(batch.column(0))
+        for path, end in zip(files.values.to_pylist(), files.run_ends.to_pylist()):
             if path != current:
-                if current is not None:
-                    out_path.append(current), out_len.append(size), out_md5.append(digest.hexdigest())
+                if digest:
+                    done.append((current, size, digest.hexdigest()))
                 current, digest, size = path, hashlib.md5(), 0
-            data = text.encode("utf-8") + b"\n"
-            digest.update(data)
-            size += len(data)
-        if len(out_path) >= 4096:
-            yield pd.DataFrame({"path": out_path, "n_bytes": out_len, "md5": out_md5})
-            out_path, out_len, out_md5 = [], [], []
-    if current is not None:
-        out_path.append(current), out_len.append(size), out_md5.append(digest.hexdigest())
-    if out_path:
-        yield pd.DataFrame({"path": out_path, "n_bytes": out_len, "md5": out_md5})
+            digest.update(data[offsets[start]:offsets[end]])
+            size, start = size + int(offsets[end] - offsets[start]), end
+    if digest:
+        done.append((current, size, digest.hexdigest()))
+    columns = zip(*done) if done else [[]] * 3
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string()))],
+                                     names=["path", "n_bytes", "md5"])
 
 
 def file_hashes(lines: DataFrame) -> DataFrame:
@@ -159,7 +169,7 @@ def file_hashes(lines: DataFrame) -> DataFrame:
     ordered = (lines.select("path", "line_no", "text")
                     .repartition("path")
                     .sortWithinPartitions("path", "line_no"))
-    return ordered.mapInPandas(_md5_stream, "path string, n_bytes bigint, md5 string")
+    return ordered.select("path", "text").mapInArrow(_md5_stream, "path string, n_bytes bigint, md5 string")
 
 
 def with_row_ordinals(data_lines: DataFrame, block_lines: int = BLOCK_LINES,
@@ -167,29 +177,26 @@ def with_row_ordinals(data_lines: DataFrame, block_lines: int = BLOCK_LINES,
     """Add ``row``: the 0-based position of each line among its file's lines in
     ``data_lines`` (ordered by ``line_no``, which is unique in a file).
 
-    Only line numbers are shuffled, not lines: each block of ``block_lines`` numbers
-    becomes one row with its runs of consecutive numbers, mostly a single one, and a
-    line's position follows from its run. ``files`` (one row per ``path``) keeps its
-    files only and adds its columns, in the same join.
+    Only line numbers are shuffled, not lines, as bitmaps: a bit for each of the
+    ``block_lines`` numbers of a block. A line's position is the number of lines in the
+    blocks and bits before its own. ``files`` (one row per ``path``) keeps its files only
+    and adds its columns, in the same join.
     """
     block = F.floor(F.col("line_no") / F.lit(block_lines)).alias("_block")
-    blocks = (data_lines.select("path", "line_no", block).groupBy("path", "_block")
-              .agg(F.sort_array(F.collect_list("line_no")).alias("_lines")))
+    place = F.pmod(F.col("line_no"), F.lit(block_lines))
+    blocks = (data_lines.select("path", block, place.alias("_place")).groupBy("path", "_block")
+              .agg(F.bitmap_construct_agg("_place").alias("_lines")))
     earlier = Window.partitionBy("path").orderBy("_block") \
                     .rowsBetween(Window.unboundedPreceding, -1)
-    placed = F.transform("_lines", lambda line, i: F.struct(
-        line.alias("start"), i.alias("before"), F.get("_lines", i - 1).alias("previous")))
-    runs = F.filter(placed, lambda r: r["previous"].isNull() | (r["previous"] != r["start"] - 1))
-    blocks = (blocks.select("path", "_block", F.size("_lines").alias("_n"), runs.alias("_runs"))
-              .select("path", "_block", "_runs", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum(F.bitmap_count("_lines")).over(earlier), F.lit(0)))
     added = []
     if files is not None:
         blocks, added = blocks.join(files, "path"), [c for c in files.columns if c != "path"]
-    run = F.element_at(F.filter("_runs", lambda r: r["start"] <= F.col("line_no")), -1)
-    return (data_lines.select("*", block).join(blocks, ["path", "_block"])
-            .select(*data_lines.columns, *added, "_offset", run.alias("_run"))
-            .withColumn("row", F.expr("cast(_offset + _run.before + line_no - _run.start AS bigint)"))
-            .drop("_offset", "_run"))
+    row = F.expr("""_offset + bitmap_count(substring(_lines, 1, cast(_place div 8 AS int)))
+        + bit_count(cast(conv(hex(substring(_lines, cast(_place div 8 AS int) + 1, 1)), 16, 10) AS int)
+                    & (shiftleft(1, cast(_place % 8 AS int)) - 1))""")
+    return (data_lines.select("*", block, place.alias("_place")).join(blocks, ["path", "_block"])
+            .select(*data_lines.columns, *added, row.cast("bigint").alias("row")))
 
 
 def header_check(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -248,28 +255,30 @@ def infer_types(lines: DataFrame, width: int) -> DataFrame:
 
     'int' when every non-empty cell is a whole number within 32 bits, else
     'double' when every such cell is a plain or exponent-form number or NaN,
-    else 'string'. Names come from the header of the first file by path.
+    else 'string'. Names come from the widest header, of several the first by path.
     """
-    spark = lines.sparkSession
-    prepared = prepared_lines(lines)
-    cells = F.slice(split_cells("body"), 1, width)
-    exploded = (prepared.where("is_data")
-                .select(F.posexplode(cells).alias("pos", "cell"))
-                .where(F.col("cell") != ""))
-    is_int = F.col("cell").rlike(WHOLE_RE) & F.col("cell").try_cast("int").isNotNull()
-    is_num = F.col("cell").rlike(NUMBER_RE) | (F.col("cell") == "NaN")
-    kinds = exploded.groupBy((F.col("pos") + 1).alias("position")).agg(
-        F.bool_and(is_int).alias("all_int"), F.bool_and(is_num).alias("all_num"))
-    headers = (prepared.where("is_header")
-               .select("path", F.posexplode(F.slice(F.split("body", ",", -1), 1, width)).alias("pos", "name"))
-               .groupBy((F.col("pos") + 1).alias("position"))
-               .agg(F.min_by("name", "path").alias("name")))
-    positions = spark.range(1, width + 1).select(F.col("id").cast("int").alias("position"))
-    return (positions.join(kinds, "position", "left").join(headers, "position", "left")
-            .select("position", "name",
-                    F.when(F.coalesce("all_int", F.lit(True)), F.lit("int"))
-                     .when(F.col("all_num"), F.lit("double"))
-                     .otherwise(F.lit("string")).alias("type")))
+    def kind(cell: Column) -> Column:
+        whole = cell.rlike(WHOLE_RE) & cell.try_cast("int").isNotNull()
+        return F.when((cell == "") | whole, "3").when(cell.rlike(NUMBER_RE) | (cell == "NaN"), "2").otherwise("0")
+
+    # Each line packs its cells' kinds into a few longs, two bits a cell (can be a number, can be
+    # an int). These are merged by AND, so a line never becomes a row for each cell.
+    firsts = range(1, width + 1, CELLS_PER_LONG)
+    kinds = F.array_join(F.transform(F.slice(split_cells("body"), 1, width), kind), "")
+    header = F.when(F.col("is_header"), F.split("body", ",", -1))
+    prepared = prepared_lines(lines).select(
+        F.when(F.col("is_data"), F.rpad(kinds, CELLS_PER_LONG * len(firsts), "3")).alias("kinds"),
+        header.alias("header"), F.struct(-F.least(F.size(header), F.lit(width)), "path").alias("widest_first"))
+    merged = prepared.agg(
+        F.min_by("header", F.when(F.col("header").isNotNull(), F.col("widest_first"))).alias("header"),
+        *[F.bit_and(F.conv(F.substring("kinds", first, CELLS_PER_LONG), 4, 10).cast("bigint")).alias(f"from_{first}")
+          for first in firsts])
+    digits = F.concat(*[F.lpad(F.conv(F.col(f"from_{first}").cast("string"), 10, 4), CELLS_PER_LONG, "0")
+                        for first in firsts])
+    kind_at = F.substring("digits", F.col("position"), F.lit(1))
+    return (merged.select("header", digits.alias("digits"), F.explode(F.sequence(F.lit(1), F.lit(width))).alias("position"))
+            .select("position", F.get("header", F.col("position") - 1).alias("name"),
+                    F.when(kind_at == "2", "double").when(kind_at == "0", "string").otherwise("int").alias("type")))
 
 
 # ---------------------------------------------------------------- raw files

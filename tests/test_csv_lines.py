@@ -164,3 +164,18 @@ def test_only_decimal_numbers_are_typed(spark):
     odd, plain = csvfiles.scan_typed(lines, 10).orderBy("line_no").collect()
     assert repr(odd["features"]) == repr([None, None, None, float("nan"), -150.0, 0.5, None, 2.0, None, None])
     assert plain["features"] == [1.0] * 10 and (odd["activity"], plain["activity"]) == (4, 5)
+
+
+def test_types_fit_every_cell_of_a_position(spark):
+    # Made-up files with 65 columns, so that kinds take more than one long.
+    kinds = {"1": "int", "-7": "int", "": "int", "3000000000": "double", ".5e1": "double", "NaN": "double", "x": "string"}
+    files = {"b.csv": ["h0"] + ["1"], "a.csv": [",".join(f"c{i}" for i in range(65))], "c.csv": ["h0,h1", "", "2,2\r"]}
+    texts = list(kinds)
+    files["a.csv"] += [",".join(texts[(i + k) % 7 if i % 3 else i % 7] for i in range(65 - k)) for k in range(3)]
+    found = csvfiles.infer_types(lines_frame(spark, files), 65).orderBy("position").collect()
+    rank = ["int", "double", "string"]
+    columns = [[line.rstrip("\r").split(",")[i] for lines in files.values() for line in lines[1:]
+                if i < len(line.rstrip("\r").split(","))] for i in range(65)]
+    assert [(r.position, r.name) for r in found] == [(i + 1, f"c{i}") for i in range(65)]
+    assert [r.type for r in found] == [max((kinds.get(c, "int") for c in column), key=rank.index) for column in columns]
+    assert {r.type for r in csvfiles.infer_types(lines_frame(spark, {"a.csv": ["x,y"]}), 2).collect()} == {"int"}

@@ -128,12 +128,12 @@ def test_updates_that_arrive_while_compacting_stay(spark, sf001, monkeypatch):
     store.overwrite("base", base)
     late = F.pmod(F.hash("_id"), F.lit(2)) == 0
     store.append(jobs.UPDATES, updates.where(~late))
-    overwrite = store.overwrite
+    replace_parts = store.replace_parts
 
-    def overwrite_slowly(*args):
-        overwrite(*args)
+    def replace_slowly(*args):
+        replace_parts(*args)
         store.append(jobs.UPDATES, updates.where(late))
-    monkeypatch.setattr(store, "overwrite", overwrite_slowly)
+    monkeypatch.setattr(store, "replace_parts", replace_slowly)
     jobs.compact_results("base", store)
     merged, want = jobs.merged_results(store.read("base"), store), upsert(base, updates)
     assert content(merged, merged.columns) == content(want, want.columns)
