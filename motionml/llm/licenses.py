@@ -87,6 +87,17 @@ SENTENCES = {
     "isc-notice": "Licensed under the ISC License.",
     "bsd-notice": "Licensed under the BSD License.",
     "by-sa-notice": "Licensed under CC BY-SA 4.0.",
+    "mit-title": "MIT License",
+    "mit-the-title": "The MIT License",
+    "isc-title": "ISC License",
+    "bsd2-title": "BSD 2-Clause License",
+    "bsd3-title": "BSD 3-Clause License",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "mpl2-title": "Mozilla Public License Version 2.0",
+    "by-title": "Creative Commons Attribution 4.0 International Public License",
+    "by-sa-title": "Creative Commons Attribution-ShareAlike 4.0 International Public License",
+    "by-nc-title": "Creative Commons Attribution-NonCommercial 4.0 International Public License",
+    "spdx": "SPDX-License-Identifier:",
     "reserved": "All rights reserved.",
 }
 #: Short notices are one of these starts and a licence's name.
@@ -119,21 +130,27 @@ NAMES = {
 }
 #: Licences by SPDX-like name: sequences of identifiers, any of which shows the licence.
 LICENSES = {
-    "MIT": [["mit-notice"], ["mit-licensed"], ["mit-grant", "mit-keep"]],
-    "Apache-2.0": [["apache-notice"], ["apache-header", "apache-comply"]],
+    "MIT": [["mit-title"], ["mit-the-title"], ["mit-notice"], ["mit-licensed"], ["mit-grant", "mit-keep"]],
+    "Apache-2.0": [["apache-title"], ["apache-notice"], ["apache-header", "apache-comply"]],
     "GPL-2.0": [["gpl2-notice"], ["gpl2-title"], ["gpl2-terms"], ["gpl2-only"], ["gpl-terms", "version-2"]],
     "GPL-3.0": [["gpl3-notice"], ["gpl3-title"], ["gpl-free", "gpl3-terms"], ["gpl-terms", "version-3"]],
     "LGPL-2.1": [["lgpl21-notice"], ["lgpl21-title"], ["lgpl21-terms"], ["lgpl-terms", "version-2.1"]],
     "LGPL-3.0": [["lgpl3-notice"], ["lgpl3-title"], ["lgpl3-terms"], ["lgpl-terms", "version-3"]],
     "AGPL-3.0": [["agpl3-notice"], ["agpl3-title"], ["agpl3-terms"], ["agpl-terms", "version-3"]],
-    "MPL-2.0": [["mpl2-notice"], ["mpl2-header"]],
-    "ISC": [["isc-notice"], ["isc-grant"], ["isc-and-grant"]],
-    "CC-BY-SA-4.0": [["by-sa-notice"], ["by-sa-long"]],
-    "CC-BY-NC-4.0": [["by-nc-notice"], ["by-nc-long"]],
-    "CC-BY-4.0": [["by-notice"], ["by-long"]],
-    "BSD": [["bsd-notice"], ["bsd-grant", "bsd-source"]],
+    "MPL-2.0": [["mpl2-title"], ["mpl2-notice"], ["mpl2-header"]],
+    "ISC": [["isc-title"], ["isc-notice"], ["isc-grant"], ["isc-and-grant"]],
+    "CC-BY-SA-4.0": [["by-sa-title"], ["by-sa-notice"], ["by-sa-long"]],
+    "CC-BY-NC-4.0": [["by-nc-title"], ["by-nc-notice"], ["by-nc-long"]],
+    "CC-BY-4.0": [["by-title"], ["by-notice"], ["by-long"]],
+    "BSD": [["bsd2-title"], ["bsd3-title"], ["bsd-notice"], ["bsd-grant", "bsd-source"]],
     "all rights reserved": [["reserved"]],
 }
+#: What source files name after "SPDX-License-Identifier:", by licence.
+TAGS = {"MIT": ["MIT"], "Apache-2.0": ["Apache-2.0"], "MPL-2.0": ["MPL-2.0"], "ISC": ["ISC"],
+        "BSD": ["BSD-2-Clause", "BSD-3-Clause"], "CC-BY-4.0": ["CC-BY-4.0"], "CC-BY-SA-4.0": ["CC-BY-SA-4.0"],
+        "CC-BY-NC-4.0": ["CC-BY-NC-4.0"]} | {
+    name: [name, f"{name}+", f"{name}-only", f"{name}-or-later"]
+    for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")}
 #: Every known sentence has one of these, so texts without them need no splitting.
 CUES = "(?i)licen[cs]e|permission|copyright|permitted|rights reserved|redistribut|free software|(?:released|distributed)\\s+under|mozilla"
 #: Marks in a normal text: a sentence ends here, or may end here.
@@ -161,17 +178,23 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """One row for each licence that a text shows: ``doc_id``, ``license``, ``sentences``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Line breaks
-    count as spaces, as licences are often wrapped, and before a capital also as the end
-    of a sentence; case and punctuation make no difference. ``sentences`` lists the identifiers of all known sentences in the
-    text, in order. Null and empty texts show none; repeated rows are returned each.
+    count as spaces, as licences are often wrapped, and unless a small letter follows also as
+    the end of a sentence; case and punctuation make no difference. ``sentences`` lists the identifiers of all known sentences in the
+    text, in order. Null and empty texts show none; repeated rows are returned each. The time
+    grows with a text's length alone, however long it is and whatever it repeats.
     """
     names = {_normal(f"{start} {name}"): key for key, names in NAMES.items() for name in names for start in STARTS}
     names |= {_normal(text): name for name, text in SENTENCES.items()}
+    names |= {_normal(tag): f"tag-{name}" for name, tags in TAGS.items() for tag in tags}
     known = F.create_map(*(F.lit(x) for item in names.items() for x in item))
     text = F.col("text").cast("string")
-    marked = F.regexp_replace(F.translate(text, _END + _LINE, "  "), r"(?<=[.:;!?])\s+", f" {_END} ")
-    # A line that a capital follows can end a sentence even without a stop.
-    marked = F.regexp_replace(marked, r"\s*\n\s*(?=\p{Lu})", f" {_LINE} ")
+    # A tag in a source file's comment is a sentence wherever it stands.
+    marked = F.regexp_replace(F.translate(text, _END + _LINE, "  "), r"(?i)(SPDX-License-Identifier:)\s*([\w.+-]+)",
+                              f" {_END} $1 {_END} $2 {_END} ")
+    marked = F.regexp_replace(marked, r"(?<=[.:;!?])\s+", f" {_END} ")
+    # A line can end a sentence even without a stop, unless a small letter or the text's end follows.
+    # Each run of white space is looked at once, from its start.
+    marked = F.regexp_replace(marked, r"(?<!\s)[^\S\n]*+\n\s*+(?=\P{Ll}|https?:)", f" {_LINE} ")
     normal = F.regexp_replace(F.lower(F.concat(F.lit(f"{_END} "), marked, F.lit(f" {_END}"))),
                               f"[^a-z0-9{_END}{_LINE}]+", " ")
     either = f"[{_END}{_LINE}]"
@@ -183,8 +206,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
                                         lambda s: s.isNotNull()).alias("sentences"))
              .filter(F.size("sentences") > 0)
              .withColumn("line", F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))))
-    shown = [F.when(F.greatest(*([F.col("line").contains(f" {' '.join(rule)} ") for rule in rules] * 2)), name)
-             for name, rules in LICENSES.items()]
+    rules = {name: [*found, ["spdx", f"tag-{name}"]] for name, found in LICENSES.items()}
+    shown = [F.when(F.greatest(*(F.col("line").contains(f" {' '.join(rule)} ") for rule in ways)), name)
+             for name, ways in rules.items()]
     return found.select("doc_id", F.explode(F.array_compact(F.array(*shown))).alias("license"), "sentences")
 
 

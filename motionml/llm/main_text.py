@@ -7,7 +7,9 @@ has text and is no list of links.
 
 from __future__ import annotations
 
+import functools
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 from itertools import groupby
 
@@ -32,14 +34,14 @@ SIDE_WORDS = set("ad ads advert advertisement adverts advertising sponsor sponso
 COMMENT_WORDS = set("comment comments disqus respond reply replies".split())
 #: Names that only say which parts a page has.
 _LAYOUT = re.compile(r"(?<![a-z0-9])(?:has|no|with|without)[-_]\S*|comments?[-_](?:open|closed)")
-#: More text than a site's name and motto before a comment section: the article.
-ARTICLE_CHARS = 140
 #: Elements that start a block of text of their own.
 BLOCKS = set("address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure "
              "footer form h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th "
              "thead tr ul".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PARAGRAPHS = {"p", "pre", "li", "dd", "td", "blockquote"} | HEADINGS
+#: Text that stands in these, outside headings and links, is part of an article and no site's name.
+ARTICLE_TEXT = PARAGRAPHS - HEADINGS | {"article", "main"}
 #: All that a head can hold; anything else ends it.
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,22 +56,19 @@ COLUMN_CHARS = 300
 
 
 class Element:
-    __slots__ = ("name", "parent", "inside", "dropped", "score", "chars", "linked")
+    __slots__ = ("name", "parent", "inside", "dropped", "score", "chars", "linked", "container")
 
     def __init__(self, name: str, parent: Element | None, dropped: bool = False):
         self.name, self.parent, self.dropped = name, parent, dropped
         self.inside: list[Element | str] = []
         self.score, self.chars, self.linked = 0.0, 0, 0
+        # Parts of a table pass their points on to what holds the table.
+        self.container = parent.container if parent and name in _TABLE else self
 
 
-def _unwanted(name: str, attributes: list[tuple[str, str | None]], parent: Element) -> bool:
-    if name in DROPPED:
+def _unwanted(name: str, attributes: list[tuple[str, str | None]], in_article: bool) -> bool:
+    if name in DROPPED or name == "header" and not in_article:  # an article's own header holds its title
         return True
-    if name == "header":  # an article's own header holds its title
-        while parent and parent.name not in ("article", "main"):
-            parent = parent.parent
-        if not parent:
-            return True
     for key, value in attributes:
         value = (value or "").lower()
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value in DROPPED_ROLES:
@@ -99,16 +98,22 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("", None)
+        self.open = [self.root]
+        #: Where the open elements of each name lie in ``open``, so that no tag searches the whole tree.
+        self.places: dict[str, list[int]] = defaultdict(list)
         self.marked: dict[Element, tuple[set[str], set[str]]] = {}
 
+    def _innermost(self, names: set[str]) -> int:
+        return max((places[-1] for name in names if (places := self.places.get(name))), default=0)
+
     def _close_to(self, names: set[str], stop: set[str]) -> None:
         """Close the innermost open element of these names, and all in it."""
-        place = self.at
-        while place.parent and place.name not in stop:
-            if place.name in names:
-                self.at = place.parent
-                return
-            place = place.parent
+        place = self._innermost(names)
+        if place and place >= self._innermost(stop):
+            for element in self.open[place:]:
+                self.places[element.name].pop()
+            del self.open[place:]
+            self.at = self.open[-1]
 
     def handle_starttag(self, name, attributes):
         if name == "body" or self.at.name == "head" and name not in IN_HEAD:
@@ -119,13 +124,16 @@ class _Tree(HTMLParser):
             self._close_to(HEADINGS, BLOCKS - HEADINGS)
         if name in _ENDS:
             self._close_to(_ENDS[name], _HOLDERS)
-        dropped = self.at.dropped or _unwanted(name, attributes, self.at)
+        in_article = bool(self.places.get("article") or self.places.get("main"))
+        dropped = self.at.dropped or _unwanted(name, attributes, in_article)
         element = Element(name, self.at, dropped)
         if not dropped and any(marks := _marks(name, attributes)):
             self.marked[element] = marks
         self.at.inside.append(element)
         if name not in VOID:
             self.at = element
+            self.places[name].append(len(self.open))
+            self.open.append(element)
 
     def handle_startendtag(self, name, attributes):
         self.handle_starttag(name, attributes)
@@ -136,7 +144,7 @@ class _Tree(HTMLParser):
 
     def handle_data(self, data):
         if self.at.name == "head" and data.strip():
-            self.at = self.at.parent
+            self._close_to({"head"}, set())
         if not self.at.dropped:
             self.at.inside.append(data)
 
@@ -149,26 +157,68 @@ def _elements(root: Element) -> list[Element]:
     return found
 
 
+@functools.lru_cache(maxsize=16)
+def _words(text: str) -> set[str]:
+    return set(re.split(r"[^a-z0-9]+", text.lower()))
+
+
+def _first_blocks(root: Element, wanted: set[Element]) -> dict[Element, str]:
+    """The first block of text in each of these elements, found in one walk over the page."""
+    found, waiting, open_block = {}, [], []
+    left: list = [root] if wanted else []
+    while left:
+        item = left.pop()
+        if isinstance(item, str):
+            open_block.append(item)
+        elif isinstance(item, Element):
+            if not item.dropped:
+                border = [(None,)] if item.name in BLOCKS else []
+                left += border + ([(item,)] if item in wanted else []) + item.inside[::-1]
+                left += ([(item, True)] if item in wanted else []) + border
+        elif len(item) == 2:
+            waiting.append(item[0])
+        elif item[0] is None or waiting and waiting[-1] is item[0]:
+            text = " ".join("".join(open_block).split())
+            if text:
+                found.update(dict.fromkeys(waiting, text))
+                waiting.clear()
+            elif item[0]:
+                waiting.pop()  # it ends without any text
+            if item[0] is None:
+                open_block = []
+    return found
+
+
 def _drop_sides(tree: _Tree) -> None:
     """Drop the marked elements that stand beside the article, but none that it stands in."""
     spans: dict[Element, tuple[int, ...]] = {}  # characters of prose and of links, before the start and the end
-    prose = linked = links = 0
+    prose = linked = 0
+    first_text = None  # where the text of an article begins, as characters of prose before it
+    inside = dict.fromkeys(("link", "heading", "marked", "text"), 0)
     left: list = [tree.root] if tree.marked else []
     while left:
         item = left.pop()
         if isinstance(item, str):
-            if links:
+            if inside["link"]:
                 linked += len(item.strip())
-            else:
+            elif item.strip():
+                if first_text is None and inside["text"] and not inside["heading"] and not inside["marked"]:
+                    first_text = prose
                 prose += len(item.strip())
         elif isinstance(item, tuple):  # the end of an element
-            links -= item[0].name == "a"
-            spans[item[0]] += prose, linked
+            element, kinds = item
+            spans[element] += prose, linked
+            for kind in kinds:
+                inside[kind] -= 1
         elif not item.dropped:
-            if item in tree.marked or item.name in ("a", "article", "main"):
-                links += item.name == "a"
+            kinds = [kind for kind, holds in (("link", item.name == "a"), ("heading", item.name in HEADINGS),
+                                              ("marked", item in tree.marked), ("text", item.name in ARTICLE_TEXT))
+                     if holds]
+            if kinds:
+                for kind in kinds:
+                    inside[kind] += 1
                 spans[item] = prose, linked
-                left.append((item,))
+                left.append((item, kinds))
             left += item.inside[::-1]
 
     around, clear = set(), []
@@ -183,17 +233,19 @@ def _drop_sides(tree: _Tree) -> None:
                 place = place.parent
             clear += [span] if free else []
 
+    titles = _first_blocks(tree.root, {element for element, (_, topic) in tree.marked.items() if topic})
     sides, gone, reached = {}, 0, 0
     for element, (marks, topic) in tree.marked.items():
         start, links_before, end, links_after = spans[element]
         if topic:  # a section's id often repeats its heading
-            title = set(re.split(r"[^a-z0-9]+", "".join(_blocks([element])[:1]).lower()))
+            title = _words(titles.get(element, ""))
             if (element.name != "section" and not topic <= title) or 3 * (links_after - links_before) > end - start:
                 marks = marks | topic & SIDE_WORDS
-        comments = not marks.isdisjoint(COMMENT_WORDS)
+        # Comments follow a text, however short it is.
+        comments = not marks.isdisjoint(COMMENT_WORDS) and first_text is not None and start > first_text
         # Beside an article that is marked as such, even a long element is a side element.
         share = 0.9 if clear and not any(a[0] <= start and end <= a[2] for a in clear) else 0.5
-        most = end - start > share * prose and not (comments and start >= ARTICLE_CHARS)
+        most = end - start > share * prose and not comments
         if marks and element not in around and not most:
             sides[element] = comments
             gone += max(0, end - max(start, reached))
@@ -204,12 +256,6 @@ def _drop_sides(tree: _Tree) -> None:
         element.dropped = comments or not few
 
 
-def _container(element: Element) -> Element:
-    while element.parent and element.name in _TABLE:
-        element = element.parent
-    return element
-
-
 def _score(elements: list[Element]) -> None:
     """Points by container, and each element's characters and linked characters."""
     for element in reversed(elements):  # children first
@@ -224,10 +270,10 @@ def _score(elements: list[Element]) -> None:
         if element.chars and (element.name in PARAGRAPHS or direct):
             commas = sum(x.count(",") for x in own)
             points = (1 + commas + min(element.chars // 100, 3)) * (1 - element.linked / element.chars)
-            nearest = _container(element if direct else element.parent)
+            nearest = (element if direct else element.parent).container
             nearest.score += points
             if nearest.parent:
-                _container(nearest.parent).score += points / 2
+                nearest.parent.container.score += points / 2
         if element.parent:
             element.parent.chars += element.chars
             element.parent.linked += element.linked
@@ -320,7 +366,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are dropped. A
     null or empty page, or one without an article, has an empty text. Repeated rows
-    are returned each.
+    are returned each. The time grows with a page's length alone, also where its tags
+    are broken.
     """
     ship_package(pages.sparkSession)
 

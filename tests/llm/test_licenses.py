@@ -1,3 +1,6 @@
+import random
+import time
+
 from motionml.llm import licenses
 
 
@@ -43,6 +46,46 @@ def test_wrapped_lines_and_more_licenses(spark):
     assert [[r.license for r in found if r.doc_id == i] for i in range(len(cases))] == [[n] if n else [] for _, n in cases]
 
 
+def test_titles_and_tags(spark):
+    cases = [
+        ("MIT License\n\nCopyright (c) 2020 A Person", "MIT"), ("// SPDX-License-Identifier: MIT\n\npackage main", "MIT"),
+        ("# a script\n# SPDX-License-Identifier: GPL-2.0-or-later\nimport x", "GPL-2.0"), ("SPDX-License-Identifier:", None),
+        ("                Apache License\n          Version 2.0, January 2004\n   http://", "Apache-2.0"),
+        ("Mozilla Public License Version 2.0\n==================\n\n1. Definitions", "MPL-2.0"),
+        ("Mozilla Public License Version 2.0\n\nDefinitions", "MPL-2.0"), ("A licence from MIT. MIT. Yes.", None),
+        ("Creative Commons Attribution 4.0 International Public License\nBy exercising", "CC-BY-4.0"),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = licenses.find_licenses(docs).collect()
+    assert [[r.license for r in found if r.doc_id == i] for i in range(len(cases))] == [[n] if n else [] for _, n in cases]
+
+
+def test_sentences_in_any_order_and_shape(spark):
+    # Texts are made of known sentences and others, so the licences follow from the sentences drawn.
+    rng, rows, want = random.Random(7), [], set()
+    parts = sorted({s for rules in licenses.LICENSES.values() for rule in rules for s in rule})
+    for i in range(300):
+        drawn = [rng.choice([*rng.choice(list(licenses.LICENSES.values()))[-1], rng.choice(parts)]) for _ in range(6)]
+        text = ""
+        for name in drawn:
+            sentence = licenses.SENTENCES[name].rstrip(".:;")
+            sentence = rng.choice([str, str.upper, str.lower])(sentence).replace(" ", rng.choice([" ", "  ", "\t"]))
+            text += rng.choice(["", "Something else. ", "a b c! "]) + sentence + rng.choice([". ", ";\n", "!\n\n", ": "])
+        rows.append((i, text))
+        line = f" {' '.join(drawn)} "
+        want |= {(i, name) for name, rules in licenses.LICENSES.items() for r in rules if f" {' '.join(r)} " in line}
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == want and len(want) > 300
+
+
+def test_long_runs_of_line_breaks(spark):
+    texts = ["license" + "\n" * 1_000_000 + "x", "license" + " \n" * 500_000, "license. " * 100_000 + "All rights reserved"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    start = time.monotonic()
+    assert [r.doc_id for r in licenses.find_licenses(docs).collect()] == [2]
+    assert time.monotonic() - start < 60
+
+
 def test_every_known_sentence_has_a_cue(spark):
     texts = spark.createDataFrame([(s,) for s in licenses.SENTENCES.values()], "text string")
     parts = {s for rules in licenses.LICENSES.values() for rule in rules for s in rule}

@@ -1,4 +1,5 @@
 import re
+import time
 
 from motionml.llm import main_text as m
 from motionml.llm import url_filter as u
@@ -72,6 +73,32 @@ def test_all_parts_of_an_unmarked_article():
     assert m.main_text(f"<body>{column}</body>") == " ".join([TEXT] * 9)
 
 
+def test_comments_after_a_short_article():
+    comment = "I had to read this twice, but now I see what it is about, and I will tell my friends."
+    for page in ("<body><h1>Site</h1><div><p>{}</p></div><div class=comments><p>{}</p></div>",
+                 "<article>{}<section id=comments><h3>One comment</h3><p>{}</p></section></article>",
+                 "<main><h1></h1><p>{}</p></main><ol class=comment-list><li>{}</ol>"):
+        assert m.main_text(page.format("Short.", comment)) in ("Short.", "Site\n\nShort."), page
+    # Without any other text, what is called a comment is the text.
+    assert comment in m.main_text(f"<body><h1>Site</h1><div class=comment><p>{comment}</p></div>")
+
+
+def test_broken_pages_take_linear_time():
+    many = 50_000
+    pages = ['<div id="share-1 x">' * many + "deep", '<div id="share-1 x">a' * many, "<div>" * many + "</p></table></b>" * many,
+             "<main>" + "<header>" * many + "x", "<table>" * many + "x", "<table>a" * many, "<td><ul>" + "<div>" * many + "<td>a" * many,
+             "<p>" + "<b>" * many + "</i><p>" * many, "<li><div>" * many + "</li>" * many, '<a id="share-x">' * many + "x",
+             "<i>" + "<div>" * many + "</i>" * many]
+    for page in pages:
+        start = time.monotonic()
+        m.main_text(page)
+        assert time.monotonic() - start < 10, page[:30]
+
+
+def test_no_pages(spark):
+    assert m.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_pages_table(spark, odd):
     rows = {r.page_id: r for r in m.page_texts(spark, odd).collect()}
     pages = spark.read.parquet(f"{odd}/pages.parquet").collect()
