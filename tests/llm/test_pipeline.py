@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 
 from motionml.llm import decontamination
@@ -37,3 +39,18 @@ def test_characters_that_a_cut_splits_go(spark):
     # The first byte of "ü" continues the repeated line.
     rows = {r.doc_id: r for r in pipeline.cut_repeated_text(spark, docs, "").collect()}
     assert (rows[1].text, rows[2].text, rows[3].text) == ("a", "bb end", "plain") and rows[1].n_chars == 1
+    # Replacement and reserved characters that stood in the text stay.
+    odd = docs.withColumn("text", F.concat(F.lit("\uFFFD\uFDD0b"), "text", F.lit("\uFFFD")))
+    rows = {r.doc_id: r.text for r in pipeline.cut_repeated_text(spark, odd, "").collect()}
+    assert rows == {1: "\uFFFD\uFDD0ba\uFFFD", 2: "\uFFFD\uFDD0bbb end\uFFFD", 3: "\uFFFD\uFDD0bplain\uFFFD"}
+
+
+def test_an_empty_table_and_more_columns(spark, small, tmp_path):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    names = ["kept", "kept_key", "kept_rows", "doc", "cut", "component_id", "node", "rows"]
+    wide = docs.limit(40).select("*", *(F.lit(i).alias(name) for i, name in enumerate(names)))
+    for rows, name in ((wide.limit(0), "none"), (wide, "wide")):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.read.parquet(f"{small}/benchmark.parquet").write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+    assert pipeline.run(spark, f"{tmp_path}/none").count() == 0
+    assert pipeline.run(spark, f"{tmp_path}/wide").count() > 0
