@@ -243,7 +243,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     labelled = (sketches.select("doc_id", "node", "n_shingles").join(groups, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
-    names = labelled.groupBy("component").agg(F.min("doc_id").alias("first_id"))
+    # Written first, so that Spark can split a large group's rows in the join.
+    names = labelled.groupBy("component").agg(F.min("doc_id").alias("first_id")).checkpoint()
     return (labelled.join(names, "component", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))

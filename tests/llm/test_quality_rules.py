@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from motionml.llm import quality_rules as q
 
 PROSE = "A plain sentence that says one thing. Another follows it, with other words and more to say."
@@ -51,6 +53,24 @@ def test_the_order_changes_no_verdict(spark, small, monkeypatch):
     assert verdicts[0] == verdicts[1]
 
 
+def test_the_cascade_keeps_the_same_rows(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").withColumn("n_words", F.lit("x"))
+    want = q.judge(docs).filter("kept").select("doc.*")
+    found = q.passing(docs)
+    assert found.columns == docs.columns and found.count() > 0
+    assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
+
+
+def test_costly_rules_come_last_and_see_few_texts(spark):
+    rows = [(PROSE + "# " * 50,)] * 300 + [(" ".join(f"{PROSE}{i}" for i in range(60)),)] * 100
+    docs = spark.createDataFrame(rows, "text string")
+    order = q.rule_order(docs, q.BASE_RULES | q.RULES)
+    assert order.index("symbols") < order.index("repeated words")
+    # A rule that would fail on the rejected texts never meets them.
+    fails = {"fails": lambda t: F.when(t.n_symbols > 9, F.raise_error(F.lit("seen"))).otherwise(F.lit(False)).cast("boolean")}
+    assert docs.filter(q._passes([q.RULES["symbols"], fails["fails"]])).count() == 100
+
+
 def test_verdicts_agree_with_labels(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
