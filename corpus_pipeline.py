@@ -18,7 +18,7 @@ from motionml.sources.folder import read_table
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules; null and empty texts don't, repeated rows are judged each."""
-    return quality_rules.judge(docs).filter("kept").select("doc.*")
+    return quality_rules.passing(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
