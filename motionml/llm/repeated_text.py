@@ -12,12 +12,14 @@ that every string with this anchor must contain, ``rest`` that of all bytes that
 the strings with this anchor span together.
 
 1. Sampled splitters range-partition the anchored suffixes by their tokens; each
-   partition sorts its suffixes and compares neighbours. Equal in both tokens: all
-   strings of this anchor are repeated. Different in the first: none is.
+   partition sorts its suffixes by multikey quicksort and compares neighbours. Equal
+   in both tokens: all strings of this anchor are repeated. Different in the first:
+   none is.
 2. What is left, suffixes that part after the first token, lies where repeated
    passages begin and end. For these few, and for the first and last suffix of each
-   partition, whose neighbours lie elsewhere, every single string is compared by
-   the same sort.
+   partition, the suffixes at every single start are sorted the same way by their
+   bytes, eight to a token. Where a partition ends, its outer suffixes are compared
+   with those of all others.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,10 @@ WINDOW = 64
 SEED_BYTES = 8
 #: Starts handled at once, which bounds the memory that a very long text takes.
 PART = 1 << 20
+#: Rows that a task sorts, about: anchored suffixes of 32 bytes, and suffixes of ``length`` bytes.
+SUFFIXES_PER_TASK = 4_000_000
+STRINGS_PER_TASK = 400_000
+STRINGS_PER_BATCH = 20_000
 
 
 def anchored_suffixes(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -63,6 +70,33 @@ def anchored_suffixes(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ..
     return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 4
 
 
+def sort_suffixes(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Order suffixes by their tokens, and tell which differ from the one before.
+
+    Multikey quicksort: all are sorted by the first token, and only those that tie go on
+    to the next one, each group of ties within its own place.
+    """
+    order = np.argsort(tokens[0])
+    values = tokens[0][order]
+    new = np.r_[True, values[1:] != values[:-1]]
+    for token in tokens[1:]:
+        tied = np.flatnonzero(~(new & np.r_[new[1:], True]))
+        if not len(tied):
+            break
+        values = token[order[tied]]
+        within = np.lexsort((values, np.cumsum(new)[tied]))
+        order[tied] = order[tied[within]]
+        values = values[within]
+        new[tied] |= np.r_[True, values[1:] != values[:-1]]
+    return order, new
+
+
+def _in_ranges(rows: DataFrame, count: int, most: int, *columns: str) -> DataFrame:
+    """Range-partition ``count`` rows so that a task gets about ``most`` of them, whatever the table's size."""
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, count // most + 1)
+    return rows.repartitionByRange(parts, *columns)
+
+
 def _columns(batches, count: int) -> list[np.ndarray]:
     """A partition's columns as arrays; a partition holds a bounded share of the rows."""
     parts = [[c.to_numpy(zero_copy_only=False) for c in batch.columns] for batch in batches]
@@ -92,10 +126,9 @@ def _compare_suffixes(batches):
     lead, rest, key, at = _columns(batches, 4)
     if not len(lead):
         return
-    order = np.lexsort((at, key, rest, lead))
-    lead, rest, key, at = lead[order], rest[order], key[order], at[order]
+    order, new_run = sort_suffixes([lead, rest])
+    lead, key, at = lead[order], key[order], at[order]
     new_lead = np.r_[True, lead[1:] != lead[:-1]]
-    new_run = new_lead | np.r_[True, rest[1:] != rest[:-1]]
     run = np.cumsum(new_run) - 1
     repeated = np.bincount(run)[run] > 1
     lead_run = np.cumsum(new_lead) - 1
@@ -106,10 +139,18 @@ def _compare_suffixes(batches):
     yield _record(["key", "mark"], key[found], (at * 4 + repeated + 2 * further)[found])
 
 
+def _string_record(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    strings, key, start = map(np.concatenate, zip(*held))
+    ends = np.arange(len(strings) + 1, dtype=np.int32) * np.int32(strings.shape[1])
+    return _record(["string", "key", "start"],
+                   pa.Array.from_buffers(pa.binary(), len(strings), [None, pa.py_buffer(ends), pa.py_buffer(strings)]),
+                   key, start)
+
+
 def _string_rows(length: int):
     def rows(batches):
+        held, size = [], 0
         for batch in batches:
-            out = [[], [], []]
             texts = batch.column(1).field("text").cast(pa.string())
             for key, text, marks in zip(batch.column(0).to_pylist(), texts, batch.column(2)):
                 marks = marks.values.to_numpy()
@@ -119,32 +160,33 @@ def _string_rows(length: int):
                 first, count = at // WINDOW, at % WINDOW + 1
                 starts = np.unique(np.repeat(first - np.r_[0, np.cumsum(count)[:-1]], count)
                                    + np.arange(count.sum()))
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
-                for begin in range(0, len(data), PART):
-                    here = starts[(starts >= begin) & (starts < begin + PART)] - begin
-                    if len(here):
-                        part = Substrings(data[begin:begin + PART + length - 1])
-                        out[0].append(part.of(here, here + length).view(np.int64))
-                        out[1].append(np.full(len(here), key))
-                        out[2].append(here + begin)
-            if out[0]:
-                yield _record(["string", "key", "start"], *(np.concatenate(c).astype(np.int64) for c in out))
+                strings = sliding_window_view(np.frombuffer(text.as_py().encode(), np.uint8), length)
+                for begin in range(0, len(starts), STRINGS_PER_BATCH):
+                    here = starts[begin:begin + STRINGS_PER_BATCH]
+                    held.append((strings[here], np.full(len(here), key), here))
+                    size += len(here)
+                    if size >= STRINGS_PER_BATCH:
+                        yield _string_record(held)
+                        held, size = [], 0
+        if held:
+            yield _string_record(held)
     return rows
 
 
 def _compare_strings(batches):
-    """Emit strings equal to a neighbour, and a partition's first and last as ``open``."""
-    string, key, start = _columns(batches, 3)
-    if not len(string):
+    """Emit where strings equal to a neighbour start, and a partition's first and last with the string itself."""
+    parts = [(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(batch.num_rows, -1),
+              batch.column(1).to_numpy(), batch.column(2).to_numpy()) for batch in batches if batch.num_rows]
+    if not parts:
         return
-    order = np.lexsort((start, key, string))
-    string, key, start = string[order], key[order], start[order]
-    same = string[1:] == string[:-1]
-    repeated = np.r_[False, same] | np.r_[same, False]
-    ends = np.unique([0, len(string) - 1])
-    yield _record(["string", "key", "start", "open"],
-                  *(np.r_[c[repeated], c[ends]] for c in (string, key, start)),
-                  np.r_[np.zeros(repeated.sum(), bool), np.ones(len(ends), bool)])
+    strings, key, start = map(np.concatenate, zip(*parts))
+    del parts
+    whole = np.pad(strings, ((0, 0), (0, -strings.shape[1] % 8))).view(">u8")
+    order, new = sort_suffixes([token.astype(np.uint64) for token in whole.T])
+    repeated = order[~(new & np.r_[new[1:], True])]
+    yield _record(["string", "key", "start"], pa.nulls(len(repeated), pa.binary()), key[repeated], start[repeated])
+    ends = order[np.unique([0, len(order) - 1])]
+    yield _string_record([(strings[ends], key[ends], start[ends])])
 
 
 def _cut(length: int):
@@ -179,7 +221,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     passage go, the first included. Null and empty texts have no bytes; equal texts
     of at least ``length`` bytes go whole; shorter texts stay whole.
 
-    Strings are compared by 64-bit fingerprints, anchored suffixes by two of them.
+    Anchored suffixes are compared by two 64-bit fingerprints, single strings by their bytes.
+    The texts are read once more at first, to count how many tasks the sorting needs.
     """
     if length < WINDOW + SEED_BYTES:
         raise ValueError(f"length must be at least {WINDOW + SEED_BYTES}")
@@ -193,21 +236,24 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     suffixes = (rows.select("key", text).filter(F.octet_length("text") >= length)
                 .mapInArrow(_suffix_rows(length), "lead long, rest long, key long, at long"))
-    marks = (suffixes.repartitionByRange("lead", "rest", "key")
+    n_bytes = rows.select(text).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    marks = (_in_ranges(suffixes, 2 * n_bytes // WINDOW, SUFFIXES_PER_TASK, "lead", "rest", "key")
              .mapInArrow(_compare_suffixes, "key long, mark long")
              .groupBy("key").agg(F.collect_set("mark").alias("marks")).checkpoint())
+    n_strings = marks.select(F.explode("marks").alias("mark")).filter("mark & 2 > 0").agg(
+        F.sum(F.expr(f"(mark >> 2) % {WINDOW} + 1"))).first()[0] or 0
     marked = rows.join(marks, "key", "left")
 
     # The whole row goes in, so that this join and the last one share one shuffle of the texts.
     strings = (marked.filter(F.exists("marks", lambda m: m.bitwiseAND(2) > 0))
                .select("key", "doc", "marks")
-               .mapInArrow(_string_rows(length), "string long, key long, start long")
-               .repartitionByRange("string", "key", "start")
-               .mapInArrow(_compare_strings, "string long, key long, start long, open boolean"))
-    across = (strings.filter("open").groupBy("string")
+               .mapInArrow(_string_rows(length), "string binary, key long, start long"))
+    strings = (_in_ranges(strings, n_strings, STRINGS_PER_TASK, "string", "key", "start")
+               .mapInArrow(_compare_strings, "string binary, key long, start long"))
+    across = (strings.filter("string is not null").groupBy("string")
               .agg(F.collect_set(F.struct("key", "start")).alias("same"))
               .filter(F.size("same") > 1).select(F.explode("same").alias("s")).select("s.*"))
-    starts = (strings.filter("not open").select("key", "start").union(across)
+    starts = (strings.filter("string is null").select("key", "start").union(across)
               .groupBy("key").agg(F.collect_set("start").alias("starts")))
     return (marked.join(starts, "key", "left")
             .select("doc", _cut(length)(text, "marks", "starts").alias("cut")))

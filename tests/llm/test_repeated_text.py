@@ -2,6 +2,8 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+
 from motionml.llm import repeated_text
 
 SCHEMA = "doc_id long, text string, key string, marks int, cut int, doc int"
@@ -52,6 +54,33 @@ def test_long_texts_are_handled_in_parts(spark, monkeypatch):
     assert len(set(suffixes[0][0].tolist()) & set(suffixes[1][0].tolist())) > 40
 
 
+def test_suffixes_are_ordered_by_all_their_tokens():
+    rng = np.random.default_rng(6)
+    tokens = list(rng.integers(0, 3, (5, 400)).astype(np.uint64))
+    order, new = repeated_text.sort_suffixes(tokens)
+    rows = list(zip(*(t.tolist() for t in tokens)))
+    assert [rows[i] for i in order] == sorted(rows)
+    assert new.tolist() == [i == 0 or rows[order[i]] != rows[order[i - 1]] for i in range(len(rows))]
+
+
+def test_strings_that_differ_in_one_byte_are_told_apart():
+    text = bytes(range(97, 117)) * 11
+    other = text[:207] + b"#" + text[208:]
+    held = [(np.frombuffer(t[8:208], np.uint8)[None], np.array([key]), np.array([8]))
+            for key, t in enumerate([text, other, text])]
+    rows = [r for b in repeated_text._compare_strings([repeated_text._string_record(held)]) for r in b.to_pylist()]
+    assert sorted(r["key"] for r in rows if r["string"] is None) == [0, 2]
+
+
+def test_many_small_tasks_compare_across_their_borders(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "SUFFIXES_PER_TASK", 4)
+    monkeypatch.setattr(repeated_text, "STRINGS_PER_TASK", 30)
+    rng = random.Random(7)
+    prose = "".join(rng.choice("abcdefgh ") for _ in range(900))
+    texts = [prose, "1" + prose[100:420] + "2", "3" + prose[300:501] + "4", "5" + prose[600:799] + "6", prose[:450]]
+    assert found(spark, texts) == brute_force(texts)
+
+
 def test_no_documents(spark):
     assert repeated_text.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
