@@ -17,9 +17,9 @@ the strings with this anchor span together.
    none is.
 2. What is left, suffixes that part after the first token, lies where repeated
    passages begin and end. For these few, and for the first and last suffix of each
-   partition, the suffixes at every single start are sorted the same way by their
-   bytes, eight to a token. Where a partition ends, its outer suffixes are compared
-   with those of all others.
+   partition, the suffixes at every single start are sorted the same way, with one
+   token for either half of their first ``length`` bytes. Where a partition ends, its
+   outer suffixes are compared with those of all others.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +40,8 @@ WINDOW = 64
 SEED_BYTES = 8
 #: Starts handled at once, which bounds the memory that a very long text takes.
 PART = 1 << 20
-#: Rows that a task sorts, about: anchored suffixes of 32 bytes, and suffixes of ``length`` bytes.
-SUFFIXES_PER_TASK = 4_000_000
-STRINGS_PER_TASK = 400_000
-STRINGS_PER_BATCH = 20_000
+#: About so many suffixes, of 32 bytes each, are sorted by one task.
+SUFFIXES_PER_TASK = 2_000_000
 
 
 def anchored_suffixes(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -91,10 +88,10 @@ def sort_suffixes(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
-def _in_ranges(rows: DataFrame, count: int, most: int, *columns: str) -> DataFrame:
-    """Range-partition ``count`` rows so that a task gets about ``most`` of them, whatever the table's size."""
-    parts = max(rows.sparkSession.sparkContext.defaultParallelism, count // most + 1)
-    return rows.repartitionByRange(parts, *columns)
+def _in_ranges(suffixes: DataFrame, count: int) -> DataFrame:
+    """Range-partition ``count`` suffixes so that no task's share grows with the table."""
+    parts = max(suffixes.sparkSession.sparkContext.defaultParallelism, count // SUFFIXES_PER_TASK + 1)
+    return suffixes.repartitionByRange(parts, *suffixes.columns)
 
 
 def _columns(batches, count: int) -> list[np.ndarray]:
@@ -139,18 +136,10 @@ def _compare_suffixes(batches):
     yield _record(["key", "mark"], key[found], (at * 4 + repeated + 2 * further)[found])
 
 
-def _string_record(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    strings, key, start = map(np.concatenate, zip(*held))
-    ends = np.arange(len(strings) + 1, dtype=np.int32) * np.int32(strings.shape[1])
-    return _record(["string", "key", "start"],
-                   pa.Array.from_buffers(pa.binary(), len(strings), [None, pa.py_buffer(ends), pa.py_buffer(strings)]),
-                   key, start)
-
-
 def _string_rows(length: int):
     def rows(batches):
-        held, size = [], 0
         for batch in batches:
+            out = [[], [], [], []]
             texts = batch.column(1).field("text").cast(pa.string())
             for key, text, marks in zip(batch.column(0).to_pylist(), texts, batch.column(2)):
                 marks = marks.values.to_numpy()
@@ -160,33 +149,31 @@ def _string_rows(length: int):
                 first, count = at // WINDOW, at % WINDOW + 1
                 starts = np.unique(np.repeat(first - np.r_[0, np.cumsum(count)[:-1]], count)
                                    + np.arange(count.sum()))
-                strings = sliding_window_view(np.frombuffer(text.as_py().encode(), np.uint8), length)
-                for begin in range(0, len(starts), STRINGS_PER_BATCH):
-                    here = starts[begin:begin + STRINGS_PER_BATCH]
-                    held.append((strings[here], np.full(len(here), key), here))
-                    size += len(here)
-                    if size >= STRINGS_PER_BATCH:
-                        yield _string_record(held)
-                        held, size = [], 0
-        if held:
-            yield _string_record(held)
+                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                for begin in range(0, len(data), PART):
+                    here = starts[(starts >= begin) & (starts < begin + PART)] - begin
+                    if len(here):
+                        part = Substrings(data[begin:begin + PART + length - 1])
+                        half = here + length // 2
+                        for column, values in zip(out, (part.of(here, half).view(np.int64),
+                                                        part.of(half, here + length).view(np.int64),
+                                                        np.full(len(here), key), here + begin)):
+                            column.append(values)
+            if out[0]:
+                yield _record(["lead", "rest", "key", "start"], *(np.concatenate(c).astype(np.int64) for c in out))
     return rows
 
 
 def _compare_strings(batches):
-    """Emit where strings equal to a neighbour start, and a partition's first and last with the string itself."""
-    parts = [(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(batch.num_rows, -1),
-              batch.column(1).to_numpy(), batch.column(2).to_numpy()) for batch in batches if batch.num_rows]
-    if not parts:
+    """Emit strings equal to a neighbour, and a partition's first and last as ``open``."""
+    columns = _columns(batches, 4)
+    if not len(columns[0]):
         return
-    strings, key, start = map(np.concatenate, zip(*parts))
-    del parts
-    whole = np.pad(strings, ((0, 0), (0, -strings.shape[1] % 8))).view(">u8")
-    order, new = sort_suffixes([token.astype(np.uint64) for token in whole.T])
+    order, new = sort_suffixes(columns[:2])
     repeated = order[~(new & np.r_[new[1:], True])]
-    yield _record(["string", "key", "start"], pa.nulls(len(repeated), pa.binary()), key[repeated], start[repeated])
     ends = order[np.unique([0, len(order) - 1])]
-    yield _string_record([(strings[ends], key[ends], start[ends])])
+    yield _record(["lead", "rest", "key", "start", "open"], *(np.r_[c[repeated], c[ends]] for c in columns),
+                  np.r_[np.zeros(len(repeated), bool), np.ones(len(ends), bool)])
 
 
 def _cut(length: int):
@@ -221,7 +208,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     passage go, the first included. Null and empty texts have no bytes; equal texts
     of at least ``length`` bytes go whole; shorter texts stay whole.
 
-    Anchored suffixes are compared by two 64-bit fingerprints, single strings by their bytes.
+    Strings are compared by two 64-bit fingerprints, each of another part.
     The texts are read once more at first, to count how many tasks the sorting needs.
     """
     if length < WINDOW + SEED_BYTES:
@@ -237,7 +224,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     suffixes = (rows.select("key", text).filter(F.octet_length("text") >= length)
                 .mapInArrow(_suffix_rows(length), "lead long, rest long, key long, at long"))
     n_bytes = rows.select(text).agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    marks = (_in_ranges(suffixes, 2 * n_bytes // WINDOW, SUFFIXES_PER_TASK, "lead", "rest", "key")
+    marks = (_in_ranges(suffixes, 2 * n_bytes // WINDOW)
              .mapInArrow(_compare_suffixes, "key long, mark long")
              .groupBy("key").agg(F.collect_set("mark").alias("marks")).checkpoint())
     n_strings = marks.select(F.explode("marks").alias("mark")).filter("mark & 2 > 0").agg(
@@ -247,13 +234,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # The whole row goes in, so that this join and the last one share one shuffle of the texts.
     strings = (marked.filter(F.exists("marks", lambda m: m.bitwiseAND(2) > 0))
                .select("key", "doc", "marks")
-               .mapInArrow(_string_rows(length), "string binary, key long, start long"))
-    strings = (_in_ranges(strings, n_strings, STRINGS_PER_TASK, "string", "key", "start")
-               .mapInArrow(_compare_strings, "string binary, key long, start long"))
-    across = (strings.filter("string is not null").groupBy("string")
+               .mapInArrow(_string_rows(length), "lead long, rest long, key long, start long"))
+    strings = _in_ranges(strings, n_strings).mapInArrow(
+        _compare_strings, "lead long, rest long, key long, start long, open boolean")
+    across = (strings.filter("open").groupBy("lead", "rest")
               .agg(F.collect_set(F.struct("key", "start")).alias("same"))
               .filter(F.size("same") > 1).select(F.explode("same").alias("s")).select("s.*"))
-    starts = (strings.filter("string is null").select("key", "start").union(across)
+    starts = (strings.filter("not open").select("key", "start").union(across)
               .groupBy("key").agg(F.collect_set("start").alias("starts")))
     return (marked.join(starts, "key", "left")
             .select("doc", _cut(length)(text, "marks", "starts").alias("cut")))

@@ -63,18 +63,15 @@ def test_suffixes_are_ordered_by_all_their_tokens():
     assert new.tolist() == [i == 0 or rows[order[i]] != rows[order[i - 1]] for i in range(len(rows))]
 
 
-def test_strings_that_differ_in_one_byte_are_told_apart():
-    text = bytes(range(97, 117)) * 11
-    other = text[:207] + b"#" + text[208:]
-    held = [(np.frombuffer(t[8:208], np.uint8)[None], np.array([key]), np.array([8]))
-            for key, t in enumerate([text, other, text])]
-    rows = [r for b in repeated_text._compare_strings([repeated_text._string_record(held)]) for r in b.to_pylist()]
-    assert sorted(r["key"] for r in rows if r["string"] is None) == [0, 2]
+def test_strings_with_one_equal_fingerprint_are_told_apart():
+    lead, rest = [5, 5, 5, 6], [1, 2, 1, 2]
+    batch = repeated_text._record(["lead", "rest", "key", "start"], lead, rest, [0, 1, 2, 3], [0, 0, 0, 0])
+    rows = [r for b in repeated_text._compare_strings([batch]) for r in b.to_pylist()]
+    assert sorted(r["key"] for r in rows if not r["open"]) == [0, 2]
 
 
 def test_many_small_tasks_compare_across_their_borders(spark, monkeypatch):
-    monkeypatch.setattr(repeated_text, "SUFFIXES_PER_TASK", 4)
-    monkeypatch.setattr(repeated_text, "STRINGS_PER_TASK", 30)
+    monkeypatch.setattr(repeated_text, "SUFFIXES_PER_TASK", 20)
     rng = random.Random(7)
     prose = "".join(rng.choice("abcdefgh ") for _ in range(900))
     texts = [prose, "1" + prose[100:420] + "2", "3" + prose[300:501] + "4", "5" + prose[600:799] + "6", prose[:450]]
