@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motionml.session import ensure_checkpoint_dir
@@ -17,8 +17,6 @@ from motionml.sources.folder import read_table
 
 #: Each column is quantised to 2**BITS levels.
 BITS = 4
-#: The levels' borders are quantiles of about so many rows; they move the cuts, never a row's presence.
-SAMPLE_ROWS = 10_000
 
 
 def hilbert_index(cell: tuple[int, ...], bits: int = BITS) -> int:
@@ -48,21 +46,37 @@ def hilbert_index(cell: tuple[int, ...], bits: int = BITS) -> int:
     return place
 
 
+def _ranked(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Add ``before``, the sum of ``n`` over the earlier rows of a group, and ``total``, the sum over all of them."""
+    # Ranges of the whole order deal even one large group to many partitions.
+    # They are written once, as the sums and the ranking must see the same ranges.
+    ranged = rows.repartitionByRange(*group, *order).withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = (ranged.groupBy(*group, "part").agg(F.sum("n").alias("rows"))
+             .select(*group, "part", _sum_before("rows", Window.partitionBy(*group).orderBy("part")).alias("start"),
+                     F.sum("rows").over(Window.partitionBy(*group)).alias("total")))
+    inside = _sum_before("n", Window.partitionBy(*group, "part").orderBy(*order))
+    return ranged.join(parts, [*group, "part"]).withColumn("before", F.col("start") + inside)
+
+
+def _sum_before(column: str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
 def _levels(docs: DataFrame, columns: list[str]) -> list[Column]:
     """For each column, how many borders a value lies above; nulls are level 0.
 
-    The borders come from one sample: every row has the same chance, whatever it holds, so
-    that about ``SAMPLE_ROWS`` rows reach the driver at any size.
+    The borders are the exact quantiles of all values that are not null. Every distinct
+    value is counted and ranked once, and only the borders reach the driver.
     """
-    rows, count = docs.select(*map(_quoted, columns)), docs.count()
-    chance = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(2**40)) * count < SAMPLE_ROWS * 2**40
-    sample, levels = rows.filter(chance).limit(2 * SAMPLE_ROWS).collect(), []
-    for i, column in enumerate(columns):
-        values = sorted(row[i] for row in sample if row[i] is not None)
-        borders = sorted({values[len(values) * k // 2**BITS] for k in range(1, 2**BITS)}) if values else []
-        above = [F.coalesce(_quoted(column) > F.lit(b), F.lit(False)).cast("int") for b in borders]
-        levels.append(sum(above, F.lit(0)))
-    return levels
+    values = [f"v{i}" for i in range(len(columns))]
+    counted = (docs.select(*(_quoted(c).alias(v) for c, v in zip(columns, values)))
+               .groupingSets([[v] for v in values], *values)
+               .agg(F.grouping_id().alias("column"), F.count("*").alias("n"))
+               .where(" or ".join(f"{v} is not null" for v in values)))
+    is_border = f"exists(sequence(1, {2**BITS - 1}), k -> total * k div {2**BITS} between before and before + n - 1)"
+    borders = _ranked(counted, ["column"], values).where(is_border).select(*values).collect()
+    return [sum((F.coalesce(_quoted(column) > F.lit(row[i]), F.lit(False)).cast("int")
+                 for row in borders if row[i] is not None), F.lit(0)) for i, column in enumerate(columns)]
 
 
 def _quoted(column: str) -> Column:
@@ -81,20 +95,12 @@ def shard_along_curve(docs: DataFrame, columns: list[str], shards: int, tie: lis
     ensure_checkpoint_dir(docs.sparkSession)
     places = [hilbert_index(cell) for cell in product(range(2**BITS), repeat=len(columns))]
     cell = sum((level * 2**(BITS * i) for i, level in enumerate(reversed(_levels(docs, columns)))), F.lit(0))
-    rows = docs.select(F.get(F.lit(places), cell).alias("cell"), F.struct("*").alias("row"))
+    rows = docs.select(F.get(F.lit(places), cell).alias("cell"), F.struct("*").alias("row"), F.lit(1).alias("n"))
     order = ["cell", *(f"row.`{c}`" for c in [*tie, *(c for c in docs.columns if c not in tie)])]
-    # Sampled ranges of the whole order deal even one hot cell to many partitions.
-    # They are written once, as the count and the numbering must see the same ranges.
-    ranged = rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (ranged.groupBy("part").count()
-             .select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"),
-                     F.sum("count").over(Window.partitionBy()).alias("rows")))
-    place = F.col("before") + F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
-    first = F.expr(f"(shard * rows + {shards - 1}) div {shards}")
-    return (ranged.join(parts, "part").withColumn("place", place)
-            .withColumn("shard", F.expr(f"cast(place * {shards} div rows as int)"))
-            .withColumn("slot", F.col("place") - first)
+    first = F.expr(f"(shard * total + {shards - 1}) div {shards}")
+    return (_ranked(rows, [], order)
+            .withColumn("shard", F.expr(f"cast(before * {shards} div total as int)"))
+            .withColumn("slot", F.col("before") - first)
             .select(*(F.col(f"row.`{c}`") for c in docs.columns if c not in ("shard", "slot")), "shard", "slot"))
 
 

@@ -48,6 +48,22 @@ def test_rows_lie_along_the_curve(spark):
     assert [(r.x, r.y, r.id) for r in found] == want
 
 
+def test_levels_are_exact_quantiles_of_all_rows(spark):
+    # Made-up rows: each x and y occurs once, so every level holds a sixteenth of the rows.
+    n = 24_000
+    docs = spark.range(n).selectExpr("id as x", f"cast(id * 7919 % {n} as string) as y")
+    rank = {y: i for i, y in enumerate(sorted(map(str, range(n))))}
+
+    def level(place):
+        return sum(place > n * k // 16 for k in range(1, 16))
+
+    want = sorted(((x, str(x * 7919 % n)) for x in range(n)),
+                  key=lambda r: (hilbert_index((level(r[0]), level(rank[r[1]]))), r))
+    for parts in (1, 6):
+        found = sorted(shard_along_curve(docs.repartition(parts), ["x", "y"], 1, []).collect(), key=lambda r: r.slot)
+        assert [(r.x, r.y) for r in found] == want
+
+
 def test_all_documents_are_dealt_out(spark, odd):
     texts = spark.read.parquet(f"{odd}/documents.parquet").collect()
     rows = sharded_documents(spark, odd).collect()
